@@ -27,13 +27,15 @@ POLLUTANT_ALIASES = {
 
 
 def first_write_wins(rows: DataFrame, order: list[str] = ORDER) -> DataFrame:
-    """One row per key holding the value of its earliest delivery."""
-    return rows.groupBy(*KEY).agg(F.min_by("value", F.struct(*order)).alias("value"))
+    """One row per key holding its earliest delivery (value and the delivery's order columns)."""
+    best = F.min_by(F.struct("value", *order), F.struct(*order))
+    return rows.groupBy(*KEY).agg(best.alias("w")).select(*KEY, "w.*")
 
 
 def last_write_wins(rows: DataFrame, order: list[str] = ORDER) -> DataFrame:
-    """One row per key holding the value of its latest delivery."""
-    return rows.groupBy(*KEY).agg(F.max_by("value", F.struct(*order)).alias("value"))
+    """One row per key holding its latest delivery (value and the delivery's order columns)."""
+    best = F.max_by(F.struct("value", *order), F.struct(*order))
+    return rows.groupBy(*KEY).agg(best.alias("w")).select(*KEY, "w.*")
 
 
 def with_month(rows: DataFrame) -> DataFrame:
@@ -41,27 +43,46 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", F.trunc(F.to_date("ts"), "month"))
 
 
-def insert_new(table: DataFrame, rows: DataFrame, order: list[str] = ORDER) -> DataFrame:
+def insert_new(table: DataFrame, rows: DataFrame, origin: str) -> DataFrame:
     """The rows a first-write-wins insert adds: keys absent from ``table``, earliest delivery each.
 
     Joining on the month as well lets partition pruning read only the months
-    the batch falls in.
+    the batch falls in. Each row records its ``origin`` and delivery order.
     """
-    batch = with_month(first_write_wins(rows, order))
+    batch = with_month(first_write_wins(rows)).withColumn("origin", F.lit(origin))
     return batch.join(with_month(table).select("month", *KEY), ["month", *KEY], "left_anti")
 
 
-def upsert(table: DataFrame, rows: DataFrame, order: list[str] = ORDER) -> tuple[DataFrame, DataFrame]:
-    """A last-write-wins merge: ``(new contents of the touched months, touched months)``.
+def _touched(table: DataFrame, batch: DataFrame) -> DataFrame:
+    months = batch.select("month").distinct()
+    return with_month(table).join(months, "month", "left_semi")
+
 
-    Only months the batch touches are read and returned; other months stay
-    as they are.
+def upsert(table: DataFrame, rows: DataFrame, origin: str) -> DataFrame:
+    """A last-write-wins merge: the new contents of the months the batch touches.
+
+    Other months are neither read nor returned, so writing the result with
+    dynamic partition overwrite leaves them as they are.
     """
-    batch = with_month(last_write_wins(rows, order))
-    months = batch.select("month").distinct()
-    current = with_month(table).join(months, "month", "left_semi")
+    batch = with_month(last_write_wins(rows)).withColumn("origin", F.lit(origin))
+    current = _touched(table, batch)
     kept = current.join(batch.select("month", *KEY), ["month", *KEY], "left_anti")
-    return kept.unionByName(batch.select(*kept.columns)), months
+    return kept.unionByName(batch.select(*kept.columns))
+
+
+def merge_polls(table: DataFrame, rows: DataFrame, origin: str = "poll") -> DataFrame:
+    """Insert poll deliveries first-write-wins; the new contents of the touched months.
+
+    A key loaded before the polls keeps its value. Among poll deliveries of a
+    key (stored or new) the smallest ``(fetch_seq, pos)`` wins, so the table
+    is the same whichever batches the polls arrive in.
+    """
+    batch = with_month(first_write_wins(rows)).withColumn("origin", F.lit(origin))
+    current = _touched(table, batch)
+    both = current.unionByName(batch.select(*current.columns))
+    rank = F.struct((F.col("origin") == F.lit(origin)).alias("later_load"), *[F.col(c) for c in ORDER])
+    best = both.groupBy("month", *KEY).agg(F.min_by(F.struct("value", "origin", *ORDER), rank).alias("w"))
+    return best.select("month", *KEY, "w.*").select(*current.columns)
 
 
 def rename_pollutants(table: DataFrame, aliases: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
@@ -74,15 +95,16 @@ def rename_pollutants(table: DataFrame, aliases: dict[str, str] | None = None) -
     aliases = aliases or POLLUTANT_ALIASES
     mapping = F.create_map(*[F.lit(x) for pair in aliases.items() for x in pair])
     renamed = F.coalesce(F.element_at(mapping, F.col("pollutant")), F.col("pollutant"))
-    tagged = table.select("station", renamed.alias("pollutant"), "ts", "value",
+    carried = [c for c in table.columns if c not in KEY]
+    tagged = table.select("station", renamed.alias("pollutant"), "ts", *carried,
                           F.col("pollutant").alias("original"),
                           (renamed != F.col("pollutant")).alias("was_renamed"))
     ranked = tagged.groupBy(*KEY).agg(
-        F.min_by(F.struct("value", "original", "was_renamed"), F.col("was_renamed")).alias("keep"),
+        F.min_by(F.struct(*carried), F.col("was_renamed")).alias("keep"),
         F.count(F.lit(1)).alias("rows"),
         F.collect_list(F.when(F.col("was_renamed"), F.struct("original", "value"))).alias("renamed_rows"),
     )
-    result = ranked.select(*KEY, F.col("keep.value").alias("value"))
+    result = ranked.select(*KEY, "keep.*")
     dropped = ranked.where((F.col("rows") > 1)).select(
         *KEY, F.explode("renamed_rows").alias("r")).select(
         "station", F.col("r.original").alias("pollutant"), "ts", F.col("r.value").alias("value"),

@@ -20,7 +20,8 @@ from airweave.operators import registry as R
 from airweave.operators import validation as V
 from airweave.plans import device_jobs as D
 from airweave.functions.numeric import round_half_away
-from airweave.plans.warehouse import append_new, create_tables
+from airweave.plans.warehouse import append_new
+from airweave.plans.warehouse import create_tables as create_tables_at
 from airweave.session import checkpoint_root, configure, work_dir
 from airweave.sources import messages as M
 from airweave.sources.tables import scan_tables
@@ -176,7 +177,7 @@ def _registry_after(t: dict[str, DataFrame], messages: DataFrame,
 
 def _registry_job(spark: SparkSession, root: str, kinds: tuple[str, ...]):
     t = _tables(spark, root, "device_messages", "node_registry", "sensor_versions")
-    warehouse = create_tables(spark, work_dir(spark, "registry"))
+    warehouse = create_tables_at(spark, work_dir(spark, "registry"))
     D.seed_registry(spark, warehouse, t["node_registry"], t["sensor_versions"])
     D.apply_registry_job(spark, warehouse, t["device_messages"], kinds)
     return D.read_registry(spark, warehouse)
@@ -283,7 +284,7 @@ def _ingested(t: dict[str, DataFrame]):
 
 
 def _log_job(spark: SparkSession, root: str, t: dict[str, DataFrame]):
-    warehouse = create_tables(spark, work_dir(spark, "device-log"))
+    warehouse = create_tables_at(spark, work_dir(spark, "device-log"))
     D.seed_registry(spark, warehouse, t["node_registry"], t["sensor_versions"])
     D.message_log_job(spark, warehouse, t["device_messages"])
     return warehouse
@@ -309,7 +310,7 @@ def _ingest_output(spark: SparkSession, warehouse) -> DataFrame:
 def append_packets(spark: SparkSession, root: str) -> DataFrame:
     """The packet table after appending accepted deliveries to the stored headers."""
     t = _tables(spark, root, "device_messages", *STORED)
-    warehouse = create_tables(spark, work_dir(spark, "packets"))
+    warehouse = create_tables_at(spark, work_dir(spark, "packets"))
     stored = t["packet_headers"].withColumn("sensor_date", F.to_date("sensor_ts"))
     append_new(spark, warehouse, "packet", stored, ["sensor_date", "id"])
     D.seed_registry(spark, warehouse, t["node_registry"], t["sensor_versions"])
@@ -325,7 +326,7 @@ def append_packets(spark: SparkSession, root: str) -> DataFrame:
 def upsert_readings(spark: SparkSession, root: str) -> DataFrame:
     """Stored readings plus the new ones, one row per (packet, slot); the newer row wins."""
     t = _tables(spark, root, "device_messages", *STORED)
-    warehouse = create_tables(spark, work_dir(spark, "readings"))
+    warehouse = create_tables_at(spark, work_dir(spark, "readings"))
     D.seed_registry(spark, warehouse, t["node_registry"], t["sensor_versions"])
     dates = t["packet_headers"].select(F.col("id").alias("packet_id"), F.to_date("sensor_ts").alias("sensor_date"))
     stored = t["packet_readings"].join(dates, "packet_id", "left").select(
@@ -464,3 +465,15 @@ def cascade_delete_nodes(spark: SparkSession, root: str, names: tuple[str, ...]
 
     t = _tables(spark, root, *STORED)
     return cascade_delete(spark, t, list(names), work_dir(spark, "cascade"))
+
+
+def create_tables(spark: SparkSession, root: str, reset: bool = False) -> DataFrame:
+    """Create the stored tables in a fresh folder, load the stored registry, and describe them."""
+    from airweave.plans.warehouse import describe_tables
+
+    t = _tables(spark, root, "node_registry", "sensor_versions")
+    folder = work_dir(spark, "tables")
+    warehouse = create_tables_at(spark, folder, reset)
+    D.seed_registry(spark, warehouse, t["node_registry"], t["sensor_versions"])
+    create_tables_at(spark, folder)
+    return describe_tables(spark, warehouse)

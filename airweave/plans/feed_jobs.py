@@ -20,22 +20,30 @@ from airweave.sources import observations as O
 
 
 def _table(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(spark, "observation").select(*FD.KEY, "value")
+    return warehouse.read(spark, "observation").drop("month")
 
 
-def insert_observations_job(spark: SparkSession, warehouse: Warehouse, rows: DataFrame) -> None:
+def insert_observations_job(spark: SparkSession, warehouse: Warehouse, rows: DataFrame,
+                            origin: str = "bulletin") -> None:
     """First write wins: append the keys the table does not hold, each with its earliest value."""
-    new = FD.insert_new(_table(spark, warehouse), rows).checkpoint(eager=True)
+    new = FD.insert_new(_table(spark, warehouse), rows, origin).checkpoint(eager=True)
     warehouse.write(new, "observation", "append")
 
 
-def upsert_observations_job(spark: SparkSession, warehouse: Warehouse, rows: DataFrame) -> None:
+def upsert_observations_job(spark: SparkSession, warehouse: Warehouse, rows: DataFrame,
+                            origin: str = "observation_backfill") -> None:
     """Last write wins: replace the months the batch touches with their merged contents."""
-    merged, _ = FD.upsert(_table(spark, warehouse), rows)
+    merged = FD.upsert(_table(spark, warehouse), rows, origin)
     # Materialised first: the merge reads the very partitions it replaces.
     warehouse.write(merged.checkpoint(eager=True), "observation", "overwrite")
 
 
+def merge_polls_job(spark: SparkSession, warehouse: Warehouse, pairs: DataFrame) -> None:
+    """Merge poll pairs first-write-wins, rewriting only the months they touch."""
+    merged = FD.merge_polls(_table(spark, warehouse), pairs)
+    warehouse.write(merged.checkpoint(eager=True), "observation", "overwrite")
+
+
 def backfill_fetches(rows: DataFrame, days: int = B.BACKFILL_DAYS) -> DataFrame:
     """Backfill fetches with ``kept``: false from the first fetch without data lines onwards."""
     fetches = B.fetch_summary(rows).where(F.col("span_days") == days)
@@ -57,21 +65,21 @@ def refresh_lines(rows: DataFrame) -> DataFrame:
 
 
 def load_bulletins_job(spark: SparkSession, warehouse: Warehouse, lines: DataFrame, tz: str = "UTC",
-                       hour24: str = "same_day") -> None:
+                       hour24: str = "same_day", origin: str = "bulletin") -> None:
     accepted, rejects = B.normalize_bulletin(lines, tz, hour24)
-    insert_observations_job(spark, warehouse, accepted)
+    insert_observations_job(spark, warehouse, accepted, origin)
     quarantine(spark, warehouse, "bulletin",
                rejects.withColumn("key", F.concat_ws(":", "fetch_seq", "pos")), "key")
 
 
 def backfill_bulletins_job(spark: SparkSession, warehouse: Warehouse, rows: DataFrame, **options) -> None:
     """Load the bulletin backfill, stopping at the first empty window; first write wins."""
-    load_bulletins_job(spark, warehouse, backfill_lines(rows), **options)
+    load_bulletins_job(spark, warehouse, backfill_lines(rows), origin="bulletin_backfill", **options)
 
 
 def refresh_bulletins_job(spark: SparkSession, warehouse: Warehouse, rows: DataFrame, **options) -> None:
     """Add the weekly refreshes; keys already stored keep their value (a stored -1 stays)."""
-    load_bulletins_job(spark, warehouse, refresh_lines(rows), **options)
+    load_bulletins_job(spark, warehouse, refresh_lines(rows), origin="bulletin_refresh", **options)
 
 
 def _pairs(responses: DataFrame, catalogue: DataFrame, warehouse: Warehouse, spark: SparkSession) -> DataFrame:
@@ -102,7 +110,7 @@ def poll_observations_job(spark: SparkSession, warehouse: Warehouse, responses:
                           catalogue: DataFrame) -> None:
     """Apply polls of the latest observations: new keys only, first write wins."""
     pairs = _pairs(responses.where(F.col("mode") == "poll"), catalogue, warehouse, spark)
-    insert_observations_job(spark, warehouse, pairs)
+    merge_polls_job(spark, warehouse, pairs)
 
 
 def rename_pollutants_job(spark: SparkSession, warehouse: Warehouse) -> None:

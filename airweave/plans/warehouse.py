@@ -25,7 +25,8 @@ TABLE_DDL = {
     "packet": "id BIGINT, node_id BIGINT, insert_ts TIMESTAMP, sensor_ts TIMESTAMP, attrs STRING, "
               "p DOUBLE, t DOUBLE, rh DOUBLE, sensor_date DATE",
     "packet_data": "packet_id BIGINT, sensor_id BIGINT, r1 DOUBLE, r2 BIGINT, volt DOUBLE, sensor_date DATE",
-    "observation": "station STRING, pollutant STRING, ts TIMESTAMP, value BIGINT, month DATE",
+    "observation": "station STRING, pollutant STRING, ts TIMESTAMP, value BIGINT, origin STRING, "
+                   "fetch_seq BIGINT, pos BIGINT, month DATE",
     "quarantine": "source STRING, record_key STRING, reason STRING, detail STRING, batch STRING",
 }
 PARTITIONS = {"packet": ["sensor_date"], "packet_data": ["sensor_date"], "observation": ["month"],
@@ -88,3 +89,16 @@ def quarantine(spark: SparkSession, warehouse: Warehouse, source: str, rejects:
         F.lit(batch).alias("batch"),
     ).dropDuplicates(["record_key"])
     append_new(spark, warehouse, "quarantine", rows, ["source", "record_key"])
+
+
+def describe_tables(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """One row per stored table: its columns, partition columns and current row count."""
+    from functools import reduce
+
+    rows = []
+    for table, ddl in TABLE_DDL.items():
+        frame = warehouse.read(spark, table)
+        rows.append(frame.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(table).alias("table_name"), F.lit(", ".join(frame.columns)).alias("columns"),
+            F.lit(", ".join(PARTITIONS.get(table, []))).alias("partitioned_by"), "rows"))
+    return reduce(lambda a, b: a.unionByName(b), rows)

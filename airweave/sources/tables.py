@@ -40,3 +40,14 @@ def register_views(spark: SparkSession, root: str, *names: str) -> None:
     """Expose tables as temporary views for SQL users."""
     for name, frame in scan_tables(spark, root, *names).items():
         frame.createOrReplaceTempView(name)
+
+
+def stream_path(root: str, name: str) -> str:
+    """A path a file stream source accepts for table ``name``.
+
+    A folder is used as it is; a single ``name.parquet`` file is addressed
+    through a glob that matches exactly that file, since a stream source
+    lists a folder or a pattern.
+    """
+    path = table_path(root, name)
+    return f"{root.rstrip('/')}/{name}.[p]arquet" if path.endswith(".parquet") else path
