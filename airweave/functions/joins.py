@@ -1,21 +1,17 @@
-"""Joins against dimension tables whose size is checked before broadcasting."""
+"""How joins against dimension tables are sized.
 
-from __future__ import annotations
+Dimension sides (nodes, sensor versions, the datastream catalogue, one node's
+version history) are joined without a broadcast hint. Spark then broadcasts a
+side only behind two size checks: at planning time when its estimated size
+(from the Parquet files it scans) is under
+``spark.sql.autoBroadcastJoinThreshold``, and at run time when adaptive
+execution measures the materialised side under
+``spark.sql.adaptive.autoBroadcastJoinThreshold``. Beyond those bounds the join
+stays a shuffle join, where adaptive skew handling splits oversized partitions
+(a hot node's packets). Explicit ``broadcast`` hints are kept only for frames
+whose size is bounded by construction, such as one row per partition or per
+fetch.
+"""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# A dimension is shipped to every task only when it holds at most this many rows.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(frame: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``frame`` for broadcast when a count proves it small, else leave the plan alone.
-
-    Beyond the bound the join stays a shuffle join, where adaptive execution
-    splits skewed partitions. ``frame`` should be cheap to count (a scan or a
-    materialised table).
-    """
-    if frame.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(frame)
-    return frame
+# Largest side, in bytes, that either check lets Spark broadcast.
+BROADCAST_THRESHOLD_BYTES = 64 * 1024 * 1024

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airweave.functions import json as J
-from airweave.functions.joins import broadcast_if_small
 from airweave.functions.numeric import epoch_ms_to_second, round_half_away
 from airweave.operators.registry import bindable_at, node_id, version_id
 from airweave.sources.messages import SLOT_PATTERN, body_detail, body_reason, once_per_seq, with_body
@@ -24,10 +23,6 @@ HEADER_KEYS = ["timestamp", "node_id", "P", "T", "RH"]
 # Key suffixes of per-slot values.
 SLOT_SUFFIXES = ("_R1", "_R2", "_Voltage")
 
-# A node lookup row carries one node's version history; ship it to every task
-# only while the registry is at most this many nodes.
-NODE_LOOKUP_BROADCAST_ROWS = 500_000
-
 
 def packet_messages(messages: DataFrame) -> DataFrame:
     """Packet messages once per seq, with the parsed body ``m`` and a body ``reason``."""
@@ -104,7 +99,7 @@ def node_lookup(nodes: DataFrame, versions: DataFrame) -> DataFrame:
 
 def bind_packets(packets: DataFrame, lookup: DataFrame) -> DataFrame:
     """Attach node id, known flag and the versions fitted at each packet's seq."""
-    lookup = broadcast_if_small(lookup, NODE_LOOKUP_BROADCAST_ROWS)
+    lookup = lookup
     named = packets.withColumn("node_name", J.string_value(F.col("m").getItem("node_id")))
     bound = named.join(lookup, "node_name", "left")
     seq = F.col("seq")
@@ -141,35 +136,47 @@ def ingest_reason() -> Column:
     )
 
 
-def ingest(messages: DataFrame, nodes: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Packets -> ``(headers, readings, rejects)`` against the registry history.
+def ingest_table(messages: DataFrame, nodes: DataFrame, versions: DataFrame) -> DataFrame:
+    """One row per packet seq: its ``reason`` (NULL when accepted), header fields and readings.
 
     ``nodes`` and ``versions`` are the registry after the whole message log;
     a version's validity range on ``seq`` decides which packets it receives,
-    and its label is the one it ends with. Headers carry ``id = seq``;
-    readings one row per fitted slot.
+    and its label is the one it ends with. ``readings`` holds one struct per
+    fitted slot of an accepted packet. Materialise this once and split it
+    with :func:`split_ingest`.
     """
     bound = bind_packets(packet_messages(messages), node_lookup(nodes, versions))
     checked = bound.withColumn("reason", ingest_reason())
-    accepted = checked.where(F.col("reason").isNull())
     m = F.col("m")
     _, sensor_ts, p, t, rh = header_columns(m)
-    headers = accepted.select(
-        F.col("seq").alias("id"), "node_id", "node_name", F.col("received_at").alias("insert_ts"), sensor_ts,
-        F.to_json(residual_attrs(m)).alias("attrs"), p, t, rh, "fitted", "m",
-    )
-    readings = headers.select(
-        F.col("id").alias("packet_id"), "node_name", "sensor_ts", "m", F.explode("fitted").alias("v")
-    ).select(
-        "packet_id", "node_name", "sensor_ts",
-        F.col("v.slot").alias("slot"), F.col("v.sensor_id").alias("sensor_id"),
-        F.col("v.description").alias("sensor_description"),
-        J.number_as_double(_slot_value(m, F.col("v.digits"), "_R1")).alias("r1"),
-        round_half_away(J.number_as_decimal(_slot_value(m, F.col("v.digits"), "_R2"))).alias("r2"),
-        J.number_as_double(_slot_value(m, F.col("v.digits"), "_Voltage")).alias("volt"),
-    )
-    rejects = checked.where(F.col("reason").isNotNull()).select(
-        "seq", "kind", "node_name", "reason",
+    readings = F.transform(F.col("fitted"), lambda v: F.struct(
+        v["slot"].alias("slot"), v["sensor_id"].alias("sensor_id"), v["description"].alias("sensor_description"),
+        J.number_as_double(_slot_value(m, v["digits"], "_R1")).alias("r1"),
+        round_half_away(J.number_as_decimal(_slot_value(m, v["digits"], "_R2"))).alias("r2"),
+        J.number_as_double(_slot_value(m, v["digits"], "_Voltage")).alias("volt"),
+    ))
+    accepted = F.col("reason").isNull()
+    return checked.select(
+        "seq", "kind", "node_id", "node_name", "received_at", "reason",
         F.when(F.col("body_reason").isNotNull(), body_detail(F.col("body"))).alias("detail"),
+        F.when(accepted, sensor_ts).alias("sensor_ts"),
+        F.when(accepted, F.to_json(residual_attrs(m))).alias("attrs"),
+        F.when(accepted, p).alias("p"), F.when(accepted, t).alias("t"), F.when(accepted, rh).alias("rh"),
+        F.when(accepted, readings).alias("readings"),
     )
-    return headers.drop("fitted", "m"), readings, rejects
+
+
+def split_ingest(table: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(headers, readings, rejects)`` of an :func:`ingest_table`."""
+    accepted = table.where(F.col("reason").isNull())
+    headers = accepted.select(F.col("seq").alias("id"), "node_id", "node_name",
+                              F.col("received_at").alias("insert_ts"), "sensor_ts", "attrs", "p", "t", "rh")
+    readings = accepted.select(F.col("seq").alias("packet_id"), "node_name", "sensor_ts",
+                               F.explode("readings").alias("r")).select("packet_id", "node_name", "sensor_ts", "r.*")
+    rejects = table.where(F.col("reason").isNotNull()).select("seq", "kind", "node_name", "reason", "detail")
+    return headers, readings, rejects
+
+
+def ingest(messages: DataFrame, nodes: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Packets -> ``(headers, readings, rejects)`` against the registry history (headers keyed ``id = seq``)."""
+    return split_ingest(ingest_table(messages, nodes, versions))

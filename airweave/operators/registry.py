@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airweave.functions import json as J
-from airweave.functions.joins import broadcast_if_small
 from airweave.operators.validation import coordinate_reason, round_coordinate
 from airweave.schemas import SENSOR_HISTORY
 from airweave.sources.messages import parse_control
@@ -44,7 +43,7 @@ def initial_nodes(node_registry: DataFrame) -> DataFrame:
 
 def initial_versions(sensor_versions: DataFrame, node_registry: DataFrame) -> DataFrame:
     """Stored sensor versions as history rows; retired ones (active NULL) become false."""
-    names = broadcast_if_small(node_registry.select(F.col("id").alias("node_id"), "node_name"))
+    names = node_registry.select(F.col("id").alias("node_id"), "node_name")
     return sensor_versions.join(names, "node_id", "left").select(
         "node_id", "node_name", F.col("name").alias("slot"), F.col("id").alias("stored_id"),
         F.lit(None).cast("bigint").alias("valid_from_seq"), F.lit(None).cast("bigint").alias("valid_to_seq"),
@@ -84,7 +83,7 @@ def validate_control(control: DataFrame, known_nodes: DataFrame,
     )
     known = known_nodes.where(F.col("node_name").isNotNull()).select("node_name").distinct().withColumn(
         "in_state", F.lit(True))
-    lookup = broadcast_if_small(known.join(registered, "node_name", "full"))
+    lookup = known.join(registered, "node_name", "full")
     control = control.join(lookup, "node_name", "left")
     node_known = F.coalesce(F.col("in_state"), F.lit(False)) | F.coalesce(
         F.col("registered_from") < F.col("seq"), F.lit(False))

@@ -21,12 +21,12 @@ REQUIRED_COLUMNS = {
     "packet_readings": ["packet_id", "sensor_id", "r1", "r2", "volt"],
 }
 
-# Unique keys per stored table: (key columns, optional row filter).
+# Unique keys per stored table: (key columns, optional SQL row filter).
 UNIQUE_KEYS = [
     ("node_registry", ["id"], None),
-    ("node_registry", ["node_name"], F.col("node_name").isNotNull()),
+    ("node_registry", ["node_name"], "node_name IS NOT NULL"),
     ("sensor_versions", ["id"], None),
-    ("sensor_versions", ["node_id", "name"], F.col("active") == F.lit(True)),
+    ("sensor_versions", ["node_id", "name"], "active = true"),
     ("packet_headers", ["id"], None),
     ("packet_readings", ["id"], None),
     ("packet_readings", ["packet_id", "sensor_id"], None),
@@ -111,9 +111,8 @@ def node_geography(nodes: DataFrame) -> DataFrame:
 
 def active_sensors(sensors: DataFrame, nodes: DataFrame) -> DataFrame:
     """Sensor versions currently fitted (``active`` true; NULL and false are not)."""
-    from airweave.functions.joins import broadcast_if_small
-
-    names = broadcast_if_small(nodes.select(F.col("id").alias("node_id"), "node_name"))
+    
+    names = nodes.select(F.col("id").alias("node_id"), "node_name")
     return (
         sensors.where(F.col("active") == F.lit(True))
         .join(names, "node_id", "left")

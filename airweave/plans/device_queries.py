@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airweave.functions import json as J
-from airweave.functions.joins import broadcast_if_small
 from airweave.operators import packets as P
 from airweave.operators import readings as RD
 from airweave.operators import registry as R
 from airweave.operators import validation as V
 from airweave.plans import device_jobs as D
 from airweave.functions.numeric import round_half_away
-from airweave.plans.warehouse import append_new
+from airweave.plans.warehouse import Warehouse, append_new
 from airweave.plans.warehouse import create_tables as create_tables_at
 from airweave.session import checkpoint_root, configure, work_dir
 from airweave.sources import messages as M
@@ -177,7 +176,7 @@ def _registry_after(t: dict[str, DataFrame], messages: DataFrame,
 
 def _registry_job(spark: SparkSession, root: str, kinds: tuple[str, ...]):
     t = _tables(spark, root, "device_messages", "node_registry", "sensor_versions")
-    warehouse = create_tables_at(spark, work_dir(spark, "registry"))
+    warehouse = Warehouse(work_dir(spark, "registry"))
     D.seed_registry(spark, warehouse, t["node_registry"], t["sensor_versions"])
     D.apply_registry_job(spark, warehouse, t["device_messages"], kinds)
     return D.read_registry(spark, warehouse)
@@ -219,10 +218,10 @@ def sensors_to_retire(spark: SparkSession, root: str) -> DataFrame:
     control = M.parse_control(t["device_messages"])
     slots = control.where((F.col("kind") == "replace") & F.col("m").isNotNull()).select(
         "seq", "node_name", F.explode("slots.slot").alias("slot"))
-    nodes = broadcast_if_small(t["node_registry"].where(F.col("node_name").isNotNull()).select(
-        F.col("id").alias("node_id"), "node_name"))
-    fitted = broadcast_if_small(t["sensor_versions"].where(F.col("active") == F.lit(True)).select(
-        "node_id", F.col("name").alias("slot"), F.col("id").alias("sensor_id"), "description"))
+    nodes = t["node_registry"].where(F.col("node_name").isNotNull()).select(
+        F.col("id").alias("node_id"), "node_name")
+    fitted = t["sensor_versions"].where(F.col("active") == F.lit(True)).select(
+        "node_id", F.col("name").alias("slot"), F.col("id").alias("sensor_id"), "description")
     return slots.join(nodes, "node_name").join(fitted, ["node_id", "slot"]).select(
         "seq", "node_name", "sensor_id", "slot", "description")
 
@@ -238,7 +237,7 @@ def resolve_nodes(spark: SparkSession, root: str) -> DataFrame:
         F.min("seq").alias("registered_from"))
     stored = t["node_registry"].where(F.col("node_name").isNotNull()).groupBy("node_name").agg(
         F.min("id").alias("stored_id"))
-    lookup = broadcast_if_small(stored.join(first_valid, "node_name", "full"))
+    lookup = stored.join(first_valid, "node_name", "full")
     out = packets.join(lookup, "node_name", "left")
     known = F.col("stored_id").isNotNull() | F.coalesce(F.col("registered_from") < F.col("seq"), F.lit(False))
     return out.select("seq", "node_name", "stored_id", known.alias("known"))
@@ -284,7 +283,7 @@ def _ingested(t: dict[str, DataFrame]):
 
 
 def _log_job(spark: SparkSession, root: str, t: dict[str, DataFrame]):
-    warehouse = create_tables_at(spark, work_dir(spark, "device-log"))
+    warehouse = Warehouse(work_dir(spark, "device-log"))
     D.seed_registry(spark, warehouse, t["node_registry"], t["sensor_versions"])
     D.message_log_job(spark, warehouse, t["device_messages"])
     return warehouse
@@ -300,9 +299,9 @@ def ingest_packets(spark: SparkSession, root: str) -> DataFrame:
 def _ingest_output(spark: SparkSession, warehouse) -> DataFrame:
     readings = warehouse.read(spark, "packet_data")
     packets = warehouse.read(spark, "packet").select(F.col("id").alias("packet_id"), "node_id", "sensor_ts")
-    sensors = broadcast_if_small(warehouse.read(spark, "sensor").select(
-        F.col("id").alias("sensor_id"), F.col("name").alias("slot"), F.col("description").alias("sensor_description")))
-    nodes = broadcast_if_small(warehouse.read(spark, "node").select(F.col("id").alias("node_id"), "node_name"))
+    sensors = warehouse.read(spark, "sensor").select(
+        F.col("id").alias("sensor_id"), F.col("name").alias("slot"), F.col("description").alias("sensor_description"))
+    nodes = warehouse.read(spark, "node").select(F.col("id").alias("node_id"), "node_name")
     return readings.join(packets, "packet_id").join(sensors, "sensor_id", "left").join(nodes, "node_id", "left").select(
         F.col("packet_id").alias("seq"), "node_name", "sensor_ts", "slot", "sensor_description", "r1", "r2", "volt")
 
@@ -310,7 +309,7 @@ def _ingest_output(spark: SparkSession, warehouse) -> DataFrame:
 def append_packets(spark: SparkSession, root: str) -> DataFrame:
     """The packet table after appending accepted deliveries to the stored headers."""
     t = _tables(spark, root, "device_messages", *STORED)
-    warehouse = create_tables_at(spark, work_dir(spark, "packets"))
+    warehouse = Warehouse(work_dir(spark, "packets"))
     stored = t["packet_headers"].withColumn("sensor_date", F.to_date("sensor_ts"))
     append_new(spark, warehouse, "packet", stored, ["sensor_date", "id"])
     D.seed_registry(spark, warehouse, t["node_registry"], t["sensor_versions"])
@@ -319,14 +318,14 @@ def append_packets(spark: SparkSession, root: str) -> DataFrame:
     names = t["node_registry"].select(F.col("id").alias("node_id"), "node_name").unionByName(
         warehouse.read(spark, "node").where(F.col("stored_id").isNull()).select(F.col("id").alias("node_id"),
                                                                                 "node_name"))
-    return warehouse.read(spark, "packet").join(broadcast_if_small(names), "node_id", "left").select(
+    return warehouse.read(spark, "packet").join(names, "node_id", "left").select(
         "id", "node_name", "sensor_ts", "insert_ts", "p", "t", "rh", "attrs")
 
 
 def upsert_readings(spark: SparkSession, root: str) -> DataFrame:
     """Stored readings plus the new ones, one row per (packet, slot); the newer row wins."""
     t = _tables(spark, root, "device_messages", *STORED)
-    warehouse = create_tables_at(spark, work_dir(spark, "readings"))
+    warehouse = Warehouse(work_dir(spark, "readings"))
     D.seed_registry(spark, warehouse, t["node_registry"], t["sensor_versions"])
     dates = t["packet_headers"].select(F.col("id").alias("packet_id"), F.to_date("sensor_ts").alias("sensor_date"))
     stored = t["packet_readings"].join(dates, "packet_id", "left").select(
@@ -334,8 +333,8 @@ def upsert_readings(spark: SparkSession, root: str) -> DataFrame:
     append_new(spark, warehouse, "packet_data", stored, ["sensor_date", "packet_id", "sensor_id"])
     D.apply_registry_job(spark, warehouse, t["device_messages"])
     D.ingest_packets_job(spark, warehouse, t["device_messages"])
-    slots = broadcast_if_small(warehouse.read(spark, "sensor").select(F.col("id").alias("sensor_id"),
-                                                                      F.col("name").alias("slot")))
+    slots = warehouse.read(spark, "sensor").select(F.col("id").alias("sensor_id"),
+                                                                      F.col("name").alias("slot"))
     rows = warehouse.read(spark, "packet_data").join(slots, "sensor_id", "left")
     keyed = rows.where(F.col("slot").isNotNull()).groupBy("packet_id", "slot").agg(
         F.max_by(F.struct("r1", "r2", "volt"), "sensor_id").alias("r")).select(

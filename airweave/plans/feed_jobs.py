@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airweave.functions.joins import broadcast_if_small
 from airweave.operators import feeds as FD
 from airweave.plans.warehouse import Warehouse, quarantine
 from airweave.sources import bulletins as B
@@ -56,12 +55,12 @@ def backfill_fetches(rows: DataFrame, days: int = B.BACKFILL_DAYS) -> DataFrame:
 def backfill_lines(rows: DataFrame) -> DataFrame:
     """Bulletin lines of the backfill fetches before the first empty one."""
     kept = backfill_fetches(rows).where("kept").select("fetch_seq")
-    return rows.join(broadcast_if_small(kept), "fetch_seq", "left_semi")
+    return rows.join(kept, "fetch_seq", "left_semi")
 
 
 def refresh_lines(rows: DataFrame) -> DataFrame:
     refresh = B.fetch_summary(rows).where(F.col("span_days") == B.REFRESH_DAYS).select("fetch_seq")
-    return rows.join(broadcast_if_small(refresh), "fetch_seq", "left_semi")
+    return rows.join(refresh, "fetch_seq", "left_semi")
 
 
 def load_bulletins_job(spark: SparkSession, warehouse: Warehouse, lines: DataFrame, tz: str = "UTC",
@@ -119,7 +118,7 @@ def rename_pollutants_job(spark: SparkSession, warehouse: Warehouse) -> None:
     italian = F.col("pollutant").isin(*FD.POLLUTANT_ALIASES)
     months = table.where(italian).select("month").distinct()
     # Materialised first: the renamed months replace the partitions they are read from.
-    touched = table.join(broadcast_if_small(months), "month", "left_semi").checkpoint(eager=True)
+    touched = table.join(months, "month", "left_semi").checkpoint(eager=True)
     renamed, dropped = FD.rename_pollutants(touched.drop("month"))
     warehouse.write(FD.with_month(renamed), "observation", "overwrite")
     quarantine(spark, warehouse, "rename", dropped.withColumn(

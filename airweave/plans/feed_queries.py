@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airweave.operators import feeds as FD
 from airweave.plans import feed_jobs as FJ
-from airweave.plans.warehouse import Warehouse, create_tables
+from airweave.plans.warehouse import Warehouse
 from airweave.session import checkpoint_root, configure, work_dir
 from airweave.sources import bulletins as B
 from airweave.sources import observations as O
@@ -29,7 +29,7 @@ def _tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]
 
 
 def _warehouse(spark: SparkSession, name: str) -> Warehouse:
-    return create_tables(spark, work_dir(spark, name))
+    return Warehouse(work_dir(spark, name))
 
 
 def _observation(spark: SparkSession, warehouse: Warehouse) -> DataFrame:

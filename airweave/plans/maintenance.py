@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airweave.functions.joins import broadcast_if_small
 
 
 def cascade_plan(tables: dict[str, DataFrame], names: list[str]) -> dict[str, DataFrame]:
@@ -18,10 +17,10 @@ def cascade_plan(tables: dict[str, DataFrame], names: list[str]) -> dict[str, Da
     """
     nodes, sensors = tables["node_registry"], tables["sensor_versions"]
     headers, readings = tables["packet_headers"], tables["packet_readings"]
-    doomed_nodes = broadcast_if_small(nodes.where(F.col("node_name").isin(*names)).select(
-        F.col("id").alias("node_id")).distinct())
-    doomed_sensors = broadcast_if_small(sensors.join(doomed_nodes, "node_id", "left_semi").select(
-        F.col("id").alias("sensor_id")))
+    doomed_nodes = nodes.where(F.col("node_name").isin(*names)).select(
+        F.col("id").alias("node_id")).distinct()
+    doomed_sensors = sensors.join(doomed_nodes, "node_id", "left_semi").select(
+        F.col("id").alias("sensor_id"))
     doomed_packets = headers.join(doomed_nodes, "node_id", "left_semi").select(F.col("id").alias("packet_id"))
     return {
         "node_registry": nodes.join(doomed_nodes.withColumnRenamed("node_id", "id"), "id", "left_anti"),

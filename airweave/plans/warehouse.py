@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 # Stored layouts, as Spark DDL.
 TABLE_DDL = {
@@ -43,7 +44,11 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{table}"
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.schema(TABLE_DDL[table]).parquet(self.path(table))
+        """The table's rows; a table never written yet reads as empty."""
+        try:
+            return spark.read.schema(TABLE_DDL[table]).parquet(self.path(table))
+        except AnalysisException:
+            return self.empty(spark, table)
 
     def empty(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.createDataFrame([], TABLE_DDL[table])

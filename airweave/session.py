@@ -11,6 +11,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from airweave.functions.joins import BROADCAST_THRESHOLD_BYTES
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -21,6 +23,9 @@ SESSION_SETTINGS = {
     # Lets the yearly 10,000-row backfill cap run as a partial limit per task.
     "spark.sql.optimizer.windowGroupLimitThreshold": "20000",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Size checks before a dimension side is broadcast (see airweave.functions.joins).
+    "spark.sql.autoBroadcastJoinThreshold": str(BROADCAST_THRESHOLD_BYTES),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(BROADCAST_THRESHOLD_BYTES),
 }
 
 

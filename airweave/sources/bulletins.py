@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airweave.functions.joins import broadcast_if_small
 from airweave.functions.numeric import round_half_away
 
 MISSING_TEXT = "n.d."
@@ -116,7 +115,7 @@ def read_bulletin_csv(spark: SparkSession, path: str, encoding: str = "windows-1
         named = named.withColumn("fetch_seq", F.regexp_extract("file_path", r"([0-9]+)\.csv$", 1).cast("bigint"))
     numbered = named.withColumn("row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
     starts = numbered.groupBy("file_path").agg(F.min("row_id").alias("first_id"))
-    return numbered.join(broadcast_if_small(starts), "file_path").select(
+    return numbered.join(starts, "file_path").select(
         F.col("fetch_seq").cast("bigint").alias("fetch_seq"),
         (F.col("row_id") - F.col("first_id") + 1).alias("pos"),
         *CSV_HEADER.values(),

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airweave.functions import json as J
-from airweave.functions.joins import broadcast_if_small
 from airweave.functions.numeric import round_half_away, round_to_second
 
 # The service returns at most this many pairs per request, without paging.
@@ -70,7 +69,7 @@ def flatten_observations(responses: DataFrame) -> DataFrame:
 
 def label_datastreams(pairs: DataFrame, catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Attach station and pollutant through the datastream catalogue; uncatalogued pairs are rejected."""
-    labels = broadcast_if_small(catalogue.select("datastream_id", "station", "pollutant"))
+    labels = catalogue.select("datastream_id", "station", "pollutant")
     joined = pairs.join(labels.withColumn("catalogued", F.lit(True)), "datastream_id", "left")
     labelled = joined.where(F.col("catalogued").isNotNull()).drop("catalogued")
     rejects = joined.where(F.col("catalogued").isNull()).select(
