@@ -1,9 +1,13 @@
-"""Column expressions over JSON text, through Spark's VARIANT type.
+"""SQL expressions over JSON text, through Spark's VARIANT type.
 
 Bodies are parsed once with ``try_parse_json`` (bad JSON gives NULL, never an
 error) and cast to ``map<string, variant>`` so keys stay case-sensitive and
 values keep their JSON types. A JSON number is told apart from numeric text by
 the variant's own type, so ``"12"`` is never read as 12.
+
+The helpers take and return Spark SQL expression text: a rule made of many
+small functions becomes one expression, built and analysed in a single step.
+:func:`col` turns the text into a Column.
 """
 
 from __future__ import annotations
@@ -11,76 +15,70 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+# Variant type names of JSON numbers (decimals appear as DECIMAL(p,s)).
+_NUMBER_TYPES = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT')"
+
+
+def col(sql: str) -> Column:
+    """A Column from SQL expression text."""
+    return F.expr(sql)
+
 
+def quote(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def parse_variant(text: Column) -> Column:
+
+def parse_variant(text: str) -> str:
     """JSON text to VARIANT; NULL text or invalid JSON gives NULL."""
-    return F.try_parse_json(text)
+    return f"try_parse_json({text})"
 
 
-def as_object(variant: Column) -> Column:
+def as_object(variant: str) -> str:
     """The variant as ``map<string, variant>`` when it is a JSON object, else NULL."""
-    return F.try_variant_get(variant, "$", "map<string,variant>")
+    return f"try_variant_get({variant}, '$', 'map<string,variant>')"
 
 
-def parse_object(text: Column) -> Column:
+def parse_object(text: str) -> str:
     """JSON text to ``map<string, variant>``; not an object (or not JSON) gives NULL."""
     return as_object(parse_variant(text))
 
 
-def json_type(value: Column) -> Column:
-    """The variant's type name (``BIGINT``, ``DECIMAL(3,1)``, ``STRING``, ``VOID``, ...)."""
-    return F.schema_of_variant(value)
+def field(obj: str, key: str) -> str:
+    """Top-level field of a parsed object map (case-sensitive); absent gives NULL."""
+    return f"{obj}[{quote(key)}]"
 
 
-def is_number(value: Column) -> Column:
-    """True when the variant holds a JSON number; NULL input gives false."""
-    kind = json_type(value)
-    return F.coalesce(kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL"), F.lit(False))
+def has_key(obj: str, key: str) -> str:
+    return f"coalesce(map_contains_key({obj}, {quote(key)}), false)"
 
 
-def is_string(value: Column) -> Column:
-    return F.coalesce(json_type(value) == "STRING", F.lit(False))
+def is_number(value: str) -> str:
+    """True when the variant holds a JSON number; NULL input gives false."""
+    kind = f"schema_of_variant({value})"
+    return f"coalesce({kind} IN {_NUMBER_TYPES} OR startswith({kind}, 'DECIMAL'), false)"
 
 
-def is_object(value: Column) -> Column:
-    return F.coalesce(json_type(value).startswith("OBJECT"), F.lit(False))
+def is_string(value: str) -> str:
+    return f"coalesce(schema_of_variant({value}) = 'STRING', false)"
 
 
-def number_as_double(value: Column) -> Column:
+def number_as_double(value: str) -> str:
     """A JSON number as DOUBLE; JSON null, text or anything else gives NULL."""
-    return F.when(is_number(value), F.try_variant_get(value, "$", "double"))
+    return f"CASE WHEN {is_number(value)} THEN try_variant_get({value}, '$', 'double') END"
 
 
-def number_as_decimal(value: Column, scale: int = 10) -> Column:
+def number_as_decimal(value: str, scale: int = 10) -> str:
     """A JSON number as an exact ``decimal(38, scale)``; other values give NULL."""
-    return F.when(is_number(value), F.try_variant_get(value, "$", f"decimal(38,{scale})"))
+    return f"CASE WHEN {is_number(value)} THEN try_variant_get({value}, '$', 'decimal(38,{scale})') END"
 
 
-def string_value(value: Column) -> Column:
+def string_value(value: str) -> str:
     """A JSON string without its quotes; other JSON values give NULL."""
-    return F.when(is_string(value), F.try_variant_get(value, "$", "string"))
+    return f"CASE WHEN {is_string(value)} THEN try_variant_get({value}, '$', 'string') END"
 
 
-def value_as_text(value: Column) -> Column:
+def value_as_text(value: str) -> str:
     """A JSON string without quotes, any other non-null JSON value as its JSON text."""
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), F.lit(None).cast("string"))
-        .when(is_string(value), F.try_variant_get(value, "$", "string"))
-        .otherwise(F.to_json(value))
-    )
-
-
-def field(obj: Column, key: str) -> Column:
-    """Top-level field of a parsed object map (case-sensitive); absent gives NULL."""
-    return obj.getItem(key)
-
-
-def has_key(obj: Column, key: str) -> Column:
-    return F.coalesce(F.map_contains_key(obj, F.lit(key)), F.lit(False))
-
-
-def object_to_json(obj: Column) -> Column:
-    """Serialise a ``map<string, variant>`` back to JSON text, types kept."""
-    return F.to_json(obj)
+    return (f"CASE WHEN {value} IS NULL OR is_variant_null({value}) THEN CAST(NULL AS STRING) "
+            f"WHEN {is_string(value)} THEN try_variant_get({value}, '$', 'string') ELSE to_json({value}) END")

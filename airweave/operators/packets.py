@@ -1,77 +1,77 @@
 """Packet ingest: headers, free attributes, binding to fitted sensors, readings.
 
 A packet binds to the sensor versions fitted on its node **when it arrived**
-(by ``seq``), whatever its device time. Each node's version history is
-shipped with the node lookup as one small array, so a packet is checked
-against its fitted slots and fanned out to readings inside the task that
-holds it: a bad packet is rejected whole without a shuffle, and the hot node
-costs no more than any other.
+(by ``seq``), whatever its device time. Each node's version history travels
+with the node lookup as one small array, so a packet is checked against its
+fitted slots and fanned out to readings inside the task that holds it: a bad
+packet is rejected whole without a shuffle, and the hot node costs no more
+than any other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airweave.functions import json as J
-from airweave.functions.numeric import epoch_ms_to_second, round_half_away
-from airweave.operators.registry import bindable_at, node_id, version_id
-from airweave.sources.messages import SLOT_PATTERN, body_detail, body_reason, once_per_seq, with_body
+from airweave.operators.registry import bindable_at_sql, node_id_sql, version_id_sql
+from airweave.sources.messages import BODY_DETAIL, BODY_REASON, SLOT_PATTERN_SQL, once_per_seq, with_body
 
 # Header keys that never go to the packet's free attributes (case-sensitive).
 HEADER_KEYS = ["timestamp", "node_id", "P", "T", "RH"]
-# Key suffixes of per-slot values.
-SLOT_SUFFIXES = ("_R1", "_R2", "_Voltage")
 
+# Keys kept as free attributes: not a slot (prefix S or a slot suffix) and not a header key.
+RESIDUAL_ATTRS = ("map_filter(m, (k, v) -> NOT (startswith(k, 'S') OR endswith(k, '_R1') OR endswith(k, '_R2') "
+                  "OR endswith(k, '_Voltage') OR k IN (" + ", ".join(J.quote(k) for k in HEADER_KEYS) + ")))")
 
-def packet_messages(messages: DataFrame) -> DataFrame:
-    """Packet messages once per seq, with the parsed body ``m`` and a body ``reason``."""
-    packets = with_body(once_per_seq(messages, ("packet",)))
-    return packets.withColumn("body_reason", body_reason(F.col("body"), F.col("m")))
+NODE_NAME = J.string_value(J.field("m", "node_id"))
+# Device time: epoch milliseconds rounded half up to a whole second, UTC.
+SENSOR_TS = f"timestamp_seconds(floor(({J.number_as_decimal(J.field('m', 'timestamp'), 6)} + 500) / 1000))"
+HEADER_VALUES = {name: J.number_as_double(J.field("m", key)) for name, key in (("p", "P"), ("t", "T"), ("rh", "RH"))}
+# Why a packet object has no usable header, or NULL.
+HEADER_REASON = (f"CASE WHEN {NODE_NAME} IS NULL THEN 'missing key' "
+                 f"WHEN NOT {J.is_number(J.field('m', 'timestamp'))} THEN 'missing key' "
+                 f"WHEN NOT ({J.has_key('m', 'P')} AND {J.has_key('m', 'T')} AND {J.has_key('m', 'RH')}) "
+                 f"THEN 'missing key' END")
 
 
-def is_residual_key(key: Column) -> Column:
-    """Keys kept as free attributes: not a slot (prefix ``S`` or a slot suffix) and not a header key."""
-    return ~(key.startswith("S") | key.endswith("_R1") | key.endswith("_R2") | key.endswith("_Voltage")
-             | key.isin(*HEADER_KEYS))
+def slot_value(digits: str, suffix: str) -> str:
+    """The packet value of one slot measure, such as ``S3_R2``."""
+    return f"element_at(m, concat('S', {digits}, {J.quote(suffix)}))"
 
 
-def residual_attrs(obj: Column) -> Column:
-    """The packet's free attributes as a map (values and JSON types unchanged)."""
-    return F.map_filter(obj, lambda k, v: is_residual_key(k))
+# Every fitted slot has numeric S{k}_R1, S{k}_R2 and S{k}_Voltage.
+SLOTS_COMPLETE = ("forall(fitted, v -> " + " AND ".join(
+    J.is_number(slot_value("v.digits", suffix)) for suffix in ("_R1", "_R2", "_Voltage")) + ")")
 
+# First failing rule of packet ingest: invalid body, unknown node, missing key.
+INGEST_REASON = (f"CASE WHEN body_reason IS NOT NULL THEN body_reason WHEN NOT known THEN 'unknown node' "
+                 f"WHEN ({HEADER_REASON}) IS NOT NULL THEN 'missing key' "
+                 f"WHEN NOT {SLOTS_COMPLETE} THEN 'missing key' END")
 
-def header_columns(m: Column) -> list[Column]:
-    """Node name, device time (epoch ms rounded half up to a second) and P, T, RH as doubles."""
-    return [
-        J.string_value(m.getItem("node_id")).alias("node_name"),
-        epoch_ms_to_second(J.number_as_decimal(m.getItem("timestamp"), 6)).alias("sensor_ts"),
-        J.number_as_double(m.getItem("P")).alias("p"),
-        J.number_as_double(m.getItem("T")).alias("t"),
-        J.number_as_double(m.getItem("RH")).alias("rh"),
-    ]
+# One struct per fitted slot: label as it ends, r1, r2 rounded half away from zero, volt.
+READINGS = ("transform(fitted, v -> named_struct('slot', v.slot, 'sensor_id', v.sensor_id, "
+            "'sensor_description', v.description, "
+            f"'r1', {J.number_as_double(slot_value('v.digits', '_R1'))}, "
+            f"'r2', try_cast(round({J.number_as_decimal(slot_value('v.digits', '_R2'))}, 0) AS BIGINT), "
+            f"'volt', {J.number_as_double(slot_value('v.digits', '_Voltage'))}))")
 
 
-def header_reason(m: Column) -> Column:
-    """Why a packet object has no usable header, or NULL."""
-    return (
-        F.when(J.string_value(m.getItem("node_id")).isNull(), F.lit("missing key"))
-        .when(~J.is_number(m.getItem("timestamp")), F.lit("missing key"))
-        .when(~(J.has_key(m, "P") & J.has_key(m, "T") & J.has_key(m, "RH")), F.lit("missing key"))
-    )
+def packet_messages(messages: DataFrame) -> DataFrame:
+    """Packet messages once per seq, with the parsed body ``m`` and a body ``reason``."""
+    return with_body(once_per_seq(messages, ("packet",))).withColumn("body_reason", J.col(BODY_REASON))
 
 
 def extract_packet_headers(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each packet's node name, device time and P, T, RH, and the packets without them."""
-    packets = packet_messages(messages)
-    reason = F.coalesce(F.col("body_reason"), header_reason(F.col("m")))
-    node_name, sensor_ts, p, t, rh = header_columns(F.col("m"))
-    good = packets.where(reason.isNull()).select(
-        "seq", node_name, sensor_ts, F.col("received_at").alias("insert_ts"), p, t, rh)
-    rejects = packets.where(reason.isNotNull()).select(
-        "seq", "kind", reason.alias("reason"),
-        F.when(F.col("body_reason").isNotNull(), body_detail(F.col("body"))).otherwise(
-            F.lit("node_id, timestamp, P, T or RH missing")).alias("detail"))
+    packets = packet_messages(messages).withColumn("reason", J.col(f"coalesce(body_reason, {HEADER_REASON})"))
+    good = packets.where("reason IS NULL").selectExpr(
+        "seq", f"{NODE_NAME} AS node_name", f"{SENSOR_TS} AS sensor_ts", "received_at AS insert_ts",
+        *[f"{sql} AS {name}" for name, sql in HEADER_VALUES.items()])
+    rejects = packets.where("reason IS NOT NULL").selectExpr(
+        "seq", "kind", "reason",
+        f"CASE WHEN body_reason IS NOT NULL THEN {BODY_DETAIL} ELSE 'node_id, timestamp, P, T or RH missing' END "
+        "AS detail")
     return good, rejects
 
 
@@ -79,61 +79,27 @@ def node_lookup(nodes: DataFrame, versions: DataFrame) -> DataFrame:
     """One row per named node: its id, when it became known and its version history.
 
     ``known_from`` is NULL for stored nodes (always known) and otherwise the
-    seq of the first valid registration.
+    seq of the first valid registration. The history array holds one node's
+    versions, bounded by the replacements that node has had.
     """
-    history = versions.where(F.col("node_name").isNotNull()).select(
+    history = versions.where("node_name IS NOT NULL").selectExpr(
         "node_name",
-        F.struct(
-            F.col("slot"),
-            F.regexp_extract("slot", SLOT_PATTERN, 1).alias("digits"),
-            version_id(F.col("node_name"), F.col("slot"), F.col("stored_id"), F.col("valid_from_seq")).alias("sensor_id"),
-            "stored_id", "valid_from_seq", "valid_to_seq", "active", "description",
-        ).alias("v"),
+        f"named_struct('slot', slot, 'digits', regexp_extract(slot, {SLOT_PATTERN_SQL}, 1), "
+        f"'sensor_id', {version_id_sql()}, 'stored_id', stored_id, 'valid_from_seq', valid_from_seq, "
+        "'valid_to_seq', valid_to_seq, 'active', active, 'description', description) AS v",
     ).groupBy("node_name").agg(F.collect_list("v").alias("versions"))
-    named = nodes.where(F.col("node_name").isNotNull()).select(
-        "node_name", node_id(F.col("node_name"), F.col("stored_id")).alias("node_id"),
-        F.when(F.col("stored_id").isNull(), F.col("first_seq")).alias("known_from"),
-    )
+    named = nodes.where("node_name IS NOT NULL").selectExpr(
+        "node_name", f"{node_id_sql()} AS node_id", "CASE WHEN stored_id IS NULL THEN first_seq END AS known_from")
     return named.join(history, "node_name", "left")
 
 
 def bind_packets(packets: DataFrame, lookup: DataFrame) -> DataFrame:
     """Attach node id, known flag and the versions fitted at each packet's seq."""
-    lookup = lookup
-    named = packets.withColumn("node_name", J.string_value(F.col("m").getItem("node_id")))
-    bound = named.join(lookup, "node_name", "left")
-    seq = F.col("seq")
-    fitted = F.filter(
-        F.coalesce(F.col("versions"), F.array()),
-        lambda v: bindable_at(seq, v["valid_from_seq"], v["valid_to_seq"], v["active"]),
-    )
-    known = F.col("node_id").isNotNull() & (F.col("known_from").isNull() | (F.col("known_from") < seq))
-    return bound.withColumn("known", known).withColumn("fitted", fitted).drop("versions")
-
-
-def _slot_value(m: Column, digits: Column, suffix: str) -> Column:
-    return F.element_at(m, F.concat(F.lit("S"), digits, F.lit(suffix)))
-
-
-def slots_complete(m: Column, fitted: Column) -> Column:
-    """True when every fitted slot has numeric ``S{k}_R1``, ``S{k}_R2`` and ``S{k}_Voltage``."""
-    return F.forall(
-        fitted,
-        lambda v: J.is_number(_slot_value(m, v["digits"], "_R1"))
-        & J.is_number(_slot_value(m, v["digits"], "_R2"))
-        & J.is_number(_slot_value(m, v["digits"], "_Voltage")),
-    )
-
-
-def ingest_reason() -> Column:
-    """First failing rule of packet ingest: invalid body, unknown node, missing key."""
-    m = F.col("m")
-    return (
-        F.when(F.col("body_reason").isNotNull(), F.col("body_reason"))
-        .when(~F.col("known"), F.lit("unknown node"))
-        .when(header_reason(m).isNotNull(), F.lit("missing key"))
-        .when(~slots_complete(m, F.col("fitted")), F.lit("missing key"))
-    )
+    named = packets.withColumn("node_name", J.col(NODE_NAME))
+    return named.join(lookup, "node_name", "left").selectExpr(
+        "*", "node_id IS NOT NULL AND (known_from IS NULL OR known_from < seq) AS known",
+        f"filter(coalesce(versions, array()), v -> {bindable_at_sql('seq', 'v')}) AS fitted",
+    ).drop("versions")
 
 
 def ingest_table(messages: DataFrame, nodes: DataFrame, versions: DataFrame) -> DataFrame:
@@ -145,35 +111,27 @@ def ingest_table(messages: DataFrame, nodes: DataFrame, versions: DataFrame) ->
     fitted slot of an accepted packet. Materialise this once and split it
     with :func:`split_ingest`.
     """
-    bound = bind_packets(packet_messages(messages), node_lookup(nodes, versions))
-    checked = bound.withColumn("reason", ingest_reason())
-    m = F.col("m")
-    _, sensor_ts, p, t, rh = header_columns(m)
-    readings = F.transform(F.col("fitted"), lambda v: F.struct(
-        v["slot"].alias("slot"), v["sensor_id"].alias("sensor_id"), v["description"].alias("sensor_description"),
-        J.number_as_double(_slot_value(m, v["digits"], "_R1")).alias("r1"),
-        round_half_away(J.number_as_decimal(_slot_value(m, v["digits"], "_R2"))).alias("r2"),
-        J.number_as_double(_slot_value(m, v["digits"], "_Voltage")).alias("volt"),
-    ))
-    accepted = F.col("reason").isNull()
-    return checked.select(
+    checked = bind_packets(packet_messages(messages), node_lookup(nodes, versions)).withColumn(
+        "reason", J.col(INGEST_REASON))
+    accepted = "reason IS NULL"
+    return checked.selectExpr(
         "seq", "kind", "node_id", "node_name", "received_at", "reason",
-        F.when(F.col("body_reason").isNotNull(), body_detail(F.col("body"))).alias("detail"),
-        F.when(accepted, sensor_ts).alias("sensor_ts"),
-        F.when(accepted, F.to_json(residual_attrs(m))).alias("attrs"),
-        F.when(accepted, p).alias("p"), F.when(accepted, t).alias("t"), F.when(accepted, rh).alias("rh"),
-        F.when(accepted, readings).alias("readings"),
+        f"CASE WHEN body_reason IS NOT NULL THEN {BODY_DETAIL} END AS detail",
+        f"CASE WHEN {accepted} THEN {SENSOR_TS} END AS sensor_ts",
+        f"CASE WHEN {accepted} THEN to_json({RESIDUAL_ATTRS}) END AS attrs",
+        *[f"CASE WHEN {accepted} THEN {sql} END AS {name}" for name, sql in HEADER_VALUES.items()],
+        f"CASE WHEN {accepted} THEN {READINGS} END AS readings",
     )
 
 
 def split_ingest(table: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(headers, readings, rejects)`` of an :func:`ingest_table`."""
-    accepted = table.where(F.col("reason").isNull())
-    headers = accepted.select(F.col("seq").alias("id"), "node_id", "node_name",
-                              F.col("received_at").alias("insert_ts"), "sensor_ts", "attrs", "p", "t", "rh")
-    readings = accepted.select(F.col("seq").alias("packet_id"), "node_name", "sensor_ts",
-                               F.explode("readings").alias("r")).select("packet_id", "node_name", "sensor_ts", "r.*")
-    rejects = table.where(F.col("reason").isNotNull()).select("seq", "kind", "node_name", "reason", "detail")
+    accepted = table.where("reason IS NULL")
+    headers = accepted.selectExpr("seq AS id", "node_id", "node_name", "received_at AS insert_ts", "sensor_ts",
+                                  "attrs", "p", "t", "rh")
+    readings = accepted.selectExpr("seq AS packet_id", "node_name", "sensor_ts", "explode(readings) AS r") \
+        .selectExpr("packet_id", "node_name", "sensor_ts", "r.*")
+    rejects = table.where("reason IS NOT NULL").select("seq", "kind", "node_name", "reason", "detail")
     return headers, readings, rejects
 
 

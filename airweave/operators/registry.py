@@ -18,42 +18,58 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airweave.functions import json as J
-from airweave.operators.validation import coordinate_reason, round_coordinate
+from airweave.operators.validation import coordinate_reason_sql, round_coordinate_sql
 from airweave.schemas import SENSOR_HISTORY
 from airweave.sources.messages import parse_control
 
 ACTIVE_SINCE = "active since"
+HISTORY_COLUMNS = SENSOR_HISTORY.fieldNames()
+SLOT_KEY = ["node_name", "slot"]
 
 
 # ---------------------------------------------------------------- state
 
 def initial_nodes(node_registry: DataFrame) -> DataFrame:
     """Stored nodes as registry state: no registration applied yet."""
-    return node_registry.select(
-        "node_name", F.col("id").alias("stored_id"), "description",
-        F.coalesce("active", F.lit(True)).alias("active"), "lat", "lon",
-        F.coalesce("attrs", F.lit("{}")).alias("attrs"),
-        F.lit(None).cast("bigint").alias("first_seq"), F.lit(None).cast("bigint").alias("last_seq"),
+    return node_registry.selectExpr(
+        "node_name", "id AS stored_id", "description", "coalesce(active, true) AS active", "lat", "lon",
+        "coalesce(attrs, '{}') AS attrs", "CAST(NULL AS BIGINT) AS first_seq", "CAST(NULL AS BIGINT) AS last_seq",
     )
 
 
 def initial_versions(sensor_versions: DataFrame, node_registry: DataFrame) -> DataFrame:
     """Stored sensor versions as history rows; retired ones (active NULL) become false."""
-    names = node_registry.select(F.col("id").alias("node_id"), "node_name")
-    return sensor_versions.join(names, "node_id", "left").select(
-        "node_id", "node_name", F.col("name").alias("slot"), F.col("id").alias("stored_id"),
-        F.lit(None).cast("bigint").alias("valid_from_seq"), F.lit(None).cast("bigint").alias("valid_to_seq"),
-        "description", F.coalesce(F.col("active"), F.lit(False)).alias("active"), "attrs",
-        F.lit(None).cast("bigint").alias("last_seq"),
+    names = node_registry.selectExpr("id AS node_id", "node_name")
+    return sensor_versions.join(names, "node_id", "left").selectExpr(
+        "node_id", "node_name", "name AS slot", "id AS stored_id", "CAST(NULL AS BIGINT) AS valid_from_seq",
+        "CAST(NULL AS BIGINT) AS valid_to_seq", "description", "coalesce(active, false) AS active", "attrs",
+        "CAST(NULL AS BIGINT) AS last_seq",
     )
 
 
 # ----------------------------------------------------------- validation
 
+_REGISTER_REASON = f"""CASE
+  WHEN m IS NULL THEN 'invalid body'
+  WHEN bad_slot_keys > 0 THEN 'bad slot key'
+  WHEN ({coordinate_reason_sql('lat4', 'lon4')}) IS NOT NULL THEN 'bad coordinates'
+  WHEN node_name IS NULL OR NOT has_description THEN 'missing key'
+  WHEN size(slots) > 0 AND attrs_obj IS NULL THEN 'missing key'
+END"""
+
+_REPLACE_REASON = """CASE
+  WHEN m IS NULL THEN 'invalid body'
+  WHEN bad_slot_keys > 0 THEN 'bad slot key'
+  WHEN NOT (coalesce(in_state, false) OR coalesce(registered_from < seq, false)) THEN 'unknown node'
+  WHEN size(slots) = 0 THEN 'no slots'
+  WHEN attrs_obj IS NULL THEN 'missing key'
+END"""
+
+
 def validate_control(control: DataFrame, known_nodes: DataFrame,
                      kinds: tuple[str, ...] = ("register", "replace")) -> DataFrame:
     """Attach ``reason`` (NULL when the message applies) to parsed control messages.
@@ -64,90 +80,62 @@ def validate_control(control: DataFrame, known_nodes: DataFrame,
     applies: invalid body, bad slot key, unknown node, bad coordinates, no
     slots, missing key.
     """
-    control = control.where(F.col("kind").isin(*kinds))
-    lat4 = round_coordinate(F.col("lat_exact"), 9)
-    lon4 = round_coordinate(F.col("lon_exact"), 9)
-    control = control.withColumn("lat4", lat4).withColumn("lon4", lon4)
-    is_reg = F.col("kind") == "register"
-    register_reason = (
-        F.when(F.col("m").isNull(), F.lit("invalid body"))
-        .when(F.col("bad_slot_keys") > 0, F.lit("bad slot key"))
-        .when(coordinate_reason(F.col("lat4"), F.col("lon4")).isNotNull(), F.lit("bad coordinates"))
-        .when(F.col("node_name").isNull() | ~F.col("has_description"), F.lit("missing key"))
-        .when((F.size("slots") > 0) & F.col("attrs_obj").isNull(), F.lit("missing key"))
-    )
-    control = control.withColumn("pre_reason", F.when(is_reg, register_reason))
-    registered = (
-        control.where(is_reg & F.col("pre_reason").isNull())
-        .groupBy("node_name").agg(F.min("seq").alias("registered_from"))
-    )
-    known = known_nodes.where(F.col("node_name").isNotNull()).select("node_name").distinct().withColumn(
-        "in_state", F.lit(True))
+    control = control.where(F.col("kind").isin(*kinds)).selectExpr(
+        "*", f"{round_coordinate_sql('lat_exact', 9)} AS lat4", f"{round_coordinate_sql('lon_exact', 9)} AS lon4")
+    control = control.withColumn("pre_reason", J.col(f"CASE WHEN kind = 'register' THEN {_REGISTER_REASON} END"))
+    registered = (control.where("kind = 'register' AND pre_reason IS NULL")
+                  .groupBy("node_name").agg(F.min("seq").alias("registered_from")))
+    known = known_nodes.where("node_name IS NOT NULL").select("node_name").distinct().withColumn("in_state", F.lit(True))
     lookup = known.join(registered, "node_name", "full")
-    control = control.join(lookup, "node_name", "left")
-    node_known = F.coalesce(F.col("in_state"), F.lit(False)) | F.coalesce(
-        F.col("registered_from") < F.col("seq"), F.lit(False))
-    replace_reason = (
-        F.when(F.col("m").isNull(), F.lit("invalid body"))
-        .when(F.col("bad_slot_keys") > 0, F.lit("bad slot key"))
-        .when(~node_known, F.lit("unknown node"))
-        .when(F.size("slots") == 0, F.lit("no slots"))
-        .when(F.col("attrs_obj").isNull(), F.lit("missing key"))
-    )
-    return control.withColumn("reason", F.when(is_reg, F.col("pre_reason")).otherwise(replace_reason)).drop(
-        "pre_reason", "in_state", "registered_from")
+    checked = control.join(lookup, "node_name", "left").withColumn(
+        "reason", J.col(f"CASE WHEN kind = 'register' THEN pre_reason ELSE {_REPLACE_REASON} END"))
+    return checked.drop("pre_reason", "in_state", "registered_from")
 
 
 def control_rejects(validated: DataFrame) -> DataFrame:
-    return validated.where(F.col("reason").isNotNull()).select("seq", "kind", "node_name", "reason")
+    return validated.where("reason IS NOT NULL").select("seq", "kind", "node_name", "reason")
 
 
 # ---------------------------------------------------------------- nodes
 
 def apply_nodes(nodes: DataFrame, validated: DataFrame) -> DataFrame:
     """Upsert nodes by exact name: the last valid registration sets location and description."""
-    regs = validated.where((F.col("kind") == "register") & F.col("reason").isNull())
+    regs = validated.where("kind = 'register' AND reason IS NULL")
     latest = regs.groupBy("node_name").agg(
-        F.max_by(F.struct("description", "lat4", "lon4"), "seq").alias("r"),
+        F.expr("max_by(named_struct('description', description, 'lat4', lat4, 'lon4', lon4), seq)").alias("r"),
         F.min("seq").alias("r_first"), F.max("seq").alias("r_last"),
     )
-    named = nodes.where(F.col("node_name").isNotNull())
-    unnamed = nodes.where(F.col("node_name").isNull())
-    merged = named.join(latest, "node_name", "full")
-    hit = F.col("r").isNotNull()
-    out = merged.select(
+    merged = nodes.where("node_name IS NOT NULL").join(latest, "node_name", "full").selectExpr(
         "node_name", "stored_id",
-        F.when(hit, F.col("r.description")).otherwise(F.col("description")).alias("description"),
-        F.coalesce("active", F.lit(True)).alias("active"),
-        F.when(hit, F.col("r.lat4")).otherwise(F.col("lat")).cast("decimal(6,4)").alias("lat"),
-        F.when(hit, F.col("r.lon4")).otherwise(F.col("lon")).cast("decimal(7,4)").alias("lon"),
-        F.coalesce("attrs", F.lit("{}")).alias("attrs"),
-        F.coalesce("first_seq", "r_first").alias("first_seq"),
-        F.coalesce("r_last", "last_seq").alias("last_seq"),
+        "CASE WHEN r IS NOT NULL THEN r.description ELSE description END AS description",
+        "coalesce(active, true) AS active",
+        "CAST(CASE WHEN r IS NOT NULL THEN r.lat4 ELSE lat END AS DECIMAL(6,4)) AS lat",
+        "CAST(CASE WHEN r IS NOT NULL THEN r.lon4 ELSE lon END AS DECIMAL(7,4)) AS lon",
+        "coalesce(attrs, '{}') AS attrs", "coalesce(first_seq, r_first) AS first_seq",
+        "coalesce(r_last, last_seq) AS last_seq",
     )
-    return out.unionByName(unnamed)
+    return merged.unionByName(nodes.where("node_name IS NULL"))
 
 
 # -------------------------------------------------------------- sensors
 
-def stamped_attrs(attrs_obj: Column, received_at: Column) -> Column:
-    """The message's attrs with ``active since`` set to the arrival time, replacing any value."""
-    stamp = F.date_format(received_at, "yyyy-MM-dd HH:mm:ss").cast("variant")
-    kept = F.map_filter(attrs_obj, lambda k, v: k != F.lit(ACTIVE_SINCE))
-    return F.to_json(F.map_concat(kept, F.create_map(F.lit(ACTIVE_SINCE), stamp)))
+# A replacement's attrs with 'active since' set to the arrival time (UTC), replacing any supplied value.
+STAMPED_ATTRS = (f"to_json(map_concat(map_filter(attrs_obj, (k, v) -> k != {J.quote(ACTIVE_SINCE)}), "
+                 f"map({J.quote(ACTIVE_SINCE)}, CAST(date_format(received_at, 'yyyy-MM-dd HH:mm:ss') AS VARIANT))))")
 
 
 def slot_events(validated: DataFrame) -> DataFrame:
     """One change event per applied message and listed slot."""
-    applied = validated.where(F.col("reason").isNull())
-    attrs = F.when(F.col("kind") == "replace", stamped_attrs(F.col("attrs_obj"), F.col("received_at"))).otherwise(
-        F.coalesce(F.to_json("attrs_obj"), F.lit("{}")))
-    return applied.select(
-        "seq", "kind", "received_at", "node_name", attrs.alias("attrs"), F.explode("slots").alias("s")
-    ).select(
-        "node_name", F.col("s.slot").alias("slot"), "seq", "kind", "received_at",
-        J.value_as_text(F.col("s.value")).alias("description"), "attrs",
-    )
+    applied = validated.where("reason IS NULL").selectExpr(
+        "seq", "kind", "received_at", "node_name",
+        f"CASE WHEN kind = 'replace' THEN {STAMPED_ATTRS} ELSE coalesce(to_json(attrs_obj), '{{}}') END AS attrs",
+        "explode(slots) AS s")
+    return applied.selectExpr("node_name", "s.slot AS slot", "seq", "kind", "received_at",
+                              f"{J.value_as_text('s.value')} AS description", "attrs")
+
+
+_VERSION_NUMBER = ("sum(CASE WHEN kind = 'replace' THEN 1 ELSE 0 END) OVER (PARTITION BY node_name, slot "
+                   "ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
 
 
 def apply_versions(versions: DataFrame, events: DataFrame) -> DataFrame:
@@ -156,67 +144,50 @@ def apply_versions(versions: DataFrame, events: DataFrame) -> DataFrame:
     ``versions`` is history state (``SENSOR_HISTORY`` columns); its active
     rows are the fitted versions the events start from.
     """
-    slot = ["node_name", "slot"]
-    open_rows = versions.where(F.col("active"))
-    closed_rows = versions.where(~F.col("active"))
-
-    numbered = events.withColumn(
-        "ver", F.sum(F.when(F.col("kind") == "replace", 1).otherwise(0)).over(
-            Window.partitionBy(*slot).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    open_rows = versions.where("active")
+    closed_rows = versions.where("NOT active")
+    numbered = events.selectExpr("*", f"{_VERSION_NUMBER} AS ver")
+    groups = numbered.groupBy(*SLOT_KEY, "ver").agg(
+        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
+        F.expr("max_by(named_struct('description', description, 'attrs', attrs), seq)").alias("latest"),
+    ).selectExpr("*", "lead(first_seq) OVER (PARTITION BY node_name, slot ORDER BY ver) AS next_seq")
+
+    seeded = open_rows.where("node_name IS NOT NULL").select(*SLOT_KEY).distinct().withColumn("seeded", F.lit(True))
+    first_replace = groups.where("ver = 1").selectExpr("node_name", "slot", "first_seq AS retired_at")
+    ver0 = groups.where("ver = 0").selectExpr("node_name", "slot", "latest AS relabel", "last_seq AS relabel_seq")
+
+    updated_open = open_rows.join(ver0, SLOT_KEY, "left").join(first_replace, SLOT_KEY, "left").selectExpr(
+        "node_id", "node_name", "slot", "stored_id", "valid_from_seq",
+        "coalesce(valid_to_seq, retired_at) AS valid_to_seq",
+        "CASE WHEN relabel IS NOT NULL THEN relabel.description ELSE description END AS description",
+        "retired_at IS NULL AS active",
+        "CASE WHEN relabel IS NOT NULL THEN relabel.attrs ELSE attrs END AS attrs",
+        "greatest(last_seq, relabel_seq) AS last_seq",
     )
-    groups = numbered.groupBy(*slot, "ver").agg(
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
-        F.max_by(F.struct("description", "attrs"), "seq").alias("latest"),
-    ).withColumn("next_seq", F.lead("first_seq").over(Window.partitionBy(*slot).orderBy("ver")))
-
-    seeded = open_rows.where(F.col("node_name").isNotNull()).select(*slot).distinct().withColumn("seeded", F.lit(True))
-    first_replace = groups.where(F.col("ver") == 1).select(*slot, F.col("first_seq").alias("retired_at"))
-    ver0 = groups.where(F.col("ver") == 0).select(*slot, F.col("latest").alias("relabel"),
-                                                    F.col("last_seq").alias("relabel_seq"))
-
-    updated_open = open_rows.join(ver0, slot, "left").join(first_replace, slot, "left").select(
-        "node_id", *slot, "stored_id", "valid_from_seq",
-        F.coalesce("valid_to_seq", "retired_at").alias("valid_to_seq"),
-        F.when(F.col("relabel").isNotNull(), F.col("relabel.description")).otherwise(F.col("description")).alias("description"),
-        F.col("retired_at").isNull().alias("active"),
-        F.when(F.col("relabel").isNotNull(), F.col("relabel.attrs")).otherwise(F.col("attrs")).alias("attrs"),
-        F.greatest("last_seq", "relabel_seq").alias("last_seq"),
+    created = groups.join(seeded, SLOT_KEY, "left").where("ver > 0 OR seeded IS NULL").selectExpr(
+        "CAST(NULL AS BIGINT) AS node_id", "node_name", "slot", "CAST(NULL AS BIGINT) AS stored_id",
+        "first_seq AS valid_from_seq", "next_seq AS valid_to_seq", "latest.description AS description",
+        "next_seq IS NULL AS active", "latest.attrs AS attrs", "last_seq",
     )
-
-    created = groups.join(seeded, slot, "left").where(
-        (F.col("ver") > 0) | F.col("seeded").isNull()
-    ).select(
-        F.lit(None).cast("bigint").alias("node_id"), *slot, F.lit(None).cast("bigint").alias("stored_id"),
-        F.col("first_seq").alias("valid_from_seq"), F.col("next_seq").alias("valid_to_seq"),
-        F.col("latest.description").alias("description"), F.col("next_seq").isNull().alias("active"),
-        F.col("latest.attrs").alias("attrs"), "last_seq",
-    )
-    columns = SENSOR_HISTORY.fieldNames()
-    return reduce(lambda a, b: a.unionByName(b), [closed_rows.select(*columns), updated_open.select(*columns),
-                                                  created.select(*columns)])
+    return reduce(lambda a, b: a.unionByName(b),
+                  [closed_rows.select(*HISTORY_COLUMNS), updated_open.select(*HISTORY_COLUMNS),
+                   created.select(*HISTORY_COLUMNS)])
 
 
 def swap_log(versions: DataFrame, events: DataFrame) -> DataFrame:
     """Each applied replacement per listed slot, with the label it removed and the one it fitted."""
-    slot = ["node_name", "slot"]
-    numbered = events.withColumn(
-        "ver", F.sum(F.when(F.col("kind") == "replace", 1).otherwise(0)).over(
-            Window.partitionBy(*slot).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    groups = numbered.groupBy(*slot, "ver").agg(F.max_by("description", "seq").alias("label"))
-    seeds = versions.where(F.col("active") & F.col("node_name").isNotNull()).groupBy(*slot).agg(
+    numbered = events.selectExpr("*", f"{_VERSION_NUMBER} AS ver")
+    groups = numbered.groupBy(*SLOT_KEY, "ver").agg(F.expr("max_by(description, seq)").alias("prev_label")) \
+        .withColumnRenamed("ver", "prev")
+    seeds = versions.where("active AND node_name IS NOT NULL").groupBy(*SLOT_KEY).agg(
         F.min("description").alias("seed_label"))
-    swaps = numbered.where(F.col("kind") == "replace").select(
-        *slot, "seq", "received_at", F.col("description").alias("new_description"), (F.col("ver") - 1).alias("prev"))
-    before = groups.select(*slot, F.col("ver").alias("prev"), F.col("label").alias("prev_label"))
-    out = swaps.join(before, [*slot, "prev"], "left").join(seeds, slot, "left").select(
-        "seq", "received_at", *slot,
-        F.when(F.col("prev") == 0, F.coalesce("prev_label", "seed_label")).otherwise(F.col("prev_label")).alias(
-            "old_description"),
+    swaps = numbered.where("kind = 'replace'").selectExpr(
+        "node_name", "slot", "seq", "received_at", "description AS new_description", "ver - 1 AS prev")
+    return swaps.join(groups, [*SLOT_KEY, "prev"], "left").join(seeds, SLOT_KEY, "left").selectExpr(
+        "seq", "received_at", "node_name", "slot",
+        "CASE WHEN prev = 0 THEN coalesce(prev_label, seed_label) ELSE prev_label END AS old_description",
         "new_description",
-    )
-    return out.withColumn("same_label", F.coalesce(F.col("old_description") == F.col("new_description"), F.lit(False)))
+    ).selectExpr("*", "coalesce(old_description = new_description, false) AS same_label")
 
 
 # ------------------------------------------------------------ the batch
@@ -233,35 +204,34 @@ def apply_batch(nodes: DataFrame, versions: DataFrame, messages: DataFrame,
     validated = validate_control(parse_control(messages), nodes, kinds)
     # Each node and node slot remembers the last seq applied to it, so a batch
     # that is applied again (a retry after a failure) changes nothing.
-    node_marks = nodes.where(F.col("node_name").isNotNull()).groupBy("node_name").agg(
-        F.max("last_seq").alias("mark"))
-    fresh_regs = validated.join(node_marks, "node_name", "left").where(
-        F.col("mark").isNull() | (F.col("seq") > F.col("mark"))).drop("mark")
+    node_marks = nodes.where("node_name IS NOT NULL").groupBy("node_name").agg(F.max("last_seq").alias("mark"))
+    fresh_regs = validated.join(node_marks, "node_name", "left").where("mark IS NULL OR seq > mark").drop("mark")
     new_nodes = apply_nodes(nodes, fresh_regs) if "register" in kinds else nodes
-    slot_marks = versions.where(F.col("node_name").isNotNull()).groupBy("node_name", "slot").agg(
-        F.max(F.greatest("valid_from_seq", "valid_to_seq", "last_seq")).alias("mark"))
-    events = slot_events(validated).join(slot_marks, ["node_name", "slot"], "left").where(
-        F.col("mark").isNull() | (F.col("seq") > F.col("mark"))).drop("mark")
+    slot_marks = versions.where("node_name IS NOT NULL").groupBy(*SLOT_KEY).agg(
+        F.expr("max(greatest(valid_from_seq, valid_to_seq, last_seq))").alias("mark"))
+    events = slot_events(validated).join(slot_marks, SLOT_KEY, "left").where("mark IS NULL OR seq > mark").drop("mark")
     new_versions = apply_versions(versions, events)
     return new_nodes, new_versions, control_rejects(validated), validated
 
 
-def version_id(node_name: Column, slot: Column, stored_id: Column, valid_from_seq: Column) -> Column:
+def version_id_sql(node_name: str = "node_name", slot: str = "slot", stored_id: str = "stored_id",
+                   valid_from_seq: str = "valid_from_seq") -> str:
     """Stable 64-bit id of a sensor version: the stored id, else a hash of its natural key."""
-    return F.coalesce(stored_id, F.xxhash64(F.lit("sensor"), node_name, slot, valid_from_seq))
+    return f"coalesce({stored_id}, xxhash64('sensor', {node_name}, {slot}, {valid_from_seq}))"
 
 
-def node_id(node_name: Column, stored_id: Column) -> Column:
+def node_id_sql(node_name: str = "node_name", stored_id: str = "stored_id") -> str:
     """Stable 64-bit id of a node: the stored id, else a hash of its name."""
-    return F.coalesce(stored_id, F.xxhash64(F.lit("node"), node_name))
+    return f"coalesce({stored_id}, xxhash64('node', {node_name}))"
 
 
-def bindable_at(seq: Column, valid_from: Column, valid_to: Column, active: Column) -> Column:
+def bindable_at_sql(seq: str, version: str) -> str:
     """True when a version is the fitted one at ``seq``.
 
     Versions made by messages are fitted on ``valid_from < seq < valid_to``;
     stored versions have no start and are fitted until retired, unless they
     were already retired in the stored table.
     """
-    started = F.when(valid_from.isNull(), active | valid_to.isNotNull()).otherwise(valid_from < seq)
-    return started & (valid_to.isNull() | (seq < valid_to))
+    start, end = f"{version}.valid_from_seq", f"{version}.valid_to_seq"
+    return (f"(CASE WHEN {start} IS NULL THEN {version}.active OR {end} IS NOT NULL ELSE {start} < {seq} END) "
+            f"AND ({end} IS NULL OR {seq} < {end})")

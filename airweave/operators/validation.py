@@ -86,18 +86,16 @@ def check_references(tables: dict[str, DataFrame], references=None) -> DataFrame
     return _union(found)
 
 
-def round_coordinate(value: Column, precision: int) -> Column:
+def round_coordinate_sql(value: str, precision: int) -> str:
     """A coordinate rounded half away from zero to 4 decimals, as ``decimal(precision, 4)``."""
-    return F.round(value, 4).try_cast(f"decimal({precision},4)")
+    return f"try_cast(round({value}, 4) AS DECIMAL({precision},4))"
 
 
-def coordinate_reason(lat4: Column, lon4: Column) -> Column:
+def coordinate_reason_sql(lat4: str, lon4: str) -> str:
     """NULL when both coordinates are present and in range, else the first failing rule."""
-    return (
-        F.when(lat4.isNull() | lon4.isNull(), F.lit("missing coordinate"))
-        .when(~lat4.between(-90, 90), F.lit("lat out of range"))
-        .when(~lon4.between(-180, 180), F.lit("lon out of range"))
-    )
+    return (f"CASE WHEN {lat4} IS NULL OR {lon4} IS NULL THEN 'missing coordinate' "
+            f"WHEN NOT {lat4} BETWEEN -90 AND 90 THEN 'lat out of range' "
+            f"WHEN NOT {lon4} BETWEEN -180 AND 180 THEN 'lon out of range' END")
 
 
 def node_geography(nodes: DataFrame) -> DataFrame:

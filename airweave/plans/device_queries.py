@@ -18,7 +18,6 @@ from airweave.operators import readings as RD
 from airweave.operators import registry as R
 from airweave.operators import validation as V
 from airweave.plans import device_jobs as D
-from airweave.functions.numeric import round_half_away
 from airweave.plans.warehouse import Warehouse, append_new
 from airweave.plans.warehouse import create_tables as create_tables_at
 from airweave.session import checkpoint_root, configure, work_dir
@@ -107,9 +106,8 @@ def extract_packet_headers(spark: SparkSession, root: str) -> DataFrame:
 def residual_attrs(spark: SparkSession, root: str) -> DataFrame:
     """The free attributes of every packet whose body is a JSON object."""
     packets = P.packet_messages(_tables(spark, root, "device_messages")["device_messages"])
-    kept = P.residual_attrs(F.col("m"))
-    return packets.where(F.col("m").isNotNull()).select(
-        "seq", F.to_json(kept).alias("attrs"), F.size(kept).cast("int").alias("key_count"))
+    return packets.where("m IS NOT NULL").selectExpr(
+        "seq", f"to_json({P.RESIDUAL_ATTRS}) AS attrs", f"CAST(size({P.RESIDUAL_ATTRS}) AS INT) AS key_count")
 
 
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -127,16 +125,15 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
         F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("deliveries"),
         F.countDistinct("seq").alias("distinct_seqs"))
     return grouped.where("deliveries > 1").select(
-        "first_seq", J.string_value(J.parse_object(F.col("body")).getItem("node_id")).alias("node_name"),
+        "first_seq", J.col(J.string_value(J.field(J.parse_object("body"), "node_id"))).alias("node_name"),
         "deliveries", "distinct_seqs")
 
 
 def approx_active_nodes_daily(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct reporting nodes per UTC day (HyperLogLog++, 1% rsd) and exact packet rows."""
     rows = _tables(spark, root, "device_messages")["device_messages"].where(F.col("kind") == "packet")
-    m = J.parse_object(F.col("body"))
-    parsed = rows.select(J.string_value(m.getItem("node_id")).alias("node"),
-                         J.number_as_decimal(m.getItem("timestamp"), 6).alias("ms"))
+    parsed = rows.selectExpr(f"{J.parse_object('body')} AS m").selectExpr(
+        f"{J.string_value(J.field('m', 'node_id'))} AS node", f"{J.number_as_decimal(J.field('m', 'timestamp'), 6)} AS ms")
     usable = parsed.where(F.col("node").isNotNull() & F.col("ms").isNotNull())
     day = F.to_date(F.timestamp_seconds(F.floor(F.col("ms") / 1000)))
     return usable.groupBy(day.alias("day")).agg(
@@ -159,12 +156,11 @@ def unpivot_slots(spark: SparkSession, root: str) -> DataFrame:
 def check_coordinates(spark: SparkSession, root: str) -> DataFrame:
     """Registration coordinates rounded to the node table's precision and checked against its ranges."""
     control = M.parse_control(_tables(spark, root, "device_messages")["device_messages"])
-    regs = control.where((F.col("kind") == "register") & F.col("m").isNotNull())
-    lat4 = V.round_coordinate(F.col("lat_exact"), 9)
-    lon4 = V.round_coordinate(F.col("lon_exact"), 9)
-    reason = V.coordinate_reason(lat4, lon4)
-    return regs.select("seq", "node_name", lat4.alias("lat4"), lon4.alias("lon4"),
-                       reason.isNull().alias("ok"), reason.alias("reason"))
+    regs = control.where("kind = 'register' AND m IS NOT NULL")
+    rounded = regs.selectExpr("seq", "node_name", f"{V.round_coordinate_sql('lat_exact', 9)} AS lat4",
+                              f"{V.round_coordinate_sql('lon_exact', 9)} AS lon4")
+    reason = V.coordinate_reason_sql("lat4", "lon4")
+    return rounded.selectExpr("seq", "node_name", "lat4", "lon4", f"({reason}) IS NULL AS ok", f"{reason} AS reason")
 
 
 def _registry_after(t: dict[str, DataFrame], messages: DataFrame,
@@ -230,7 +226,7 @@ def resolve_nodes(spark: SparkSession, root: str) -> DataFrame:
     """Each packet's node looked up by exact name, and whether it is known at the packet's seq."""
     t = _tables(spark, root, "device_messages", "node_registry")
     packets = P.packet_messages(t["device_messages"]).where(F.col("m").isNotNull()).select(
-        "seq", J.string_value(F.col("m").getItem("node_id")).alias("node_name"))
+        "seq", J.col(P.NODE_NAME).alias("node_name"))
     nodes0 = R.initial_nodes(t["node_registry"])
     validated = R.validate_control(M.parse_control(t["device_messages"]), nodes0, ("register",))
     first_valid = validated.where(F.col("reason").isNull()).groupBy("node_name").agg(
@@ -253,25 +249,18 @@ def _bound_packets(t: dict[str, DataFrame]) -> DataFrame:
 def bind_active_sensors(spark: SparkSession, root: str) -> DataFrame:
     """Each packet of a known node fanned out to the versions fitted at its seq."""
     t = _tables(spark, root, "device_messages", "node_registry", "sensor_versions")
-    bound = _bound_packets(t).where(F.col("known"))
-    return bound.select("seq", "node_name", F.explode("fitted").alias("v")).select(
-        "seq", "node_name", F.col("v.slot").alias("slot"), F.col("v.stored_id").alias("stored_id"),
-        F.col("v.valid_from_seq").alias("valid_from_seq"))
+    bound = _bound_packets(t).where("known")
+    return bound.selectExpr("seq", "node_name", "explode(fitted) AS v").selectExpr(
+        "seq", "node_name", "v.slot AS slot", "v.stored_id AS stored_id", "v.valid_from_seq AS valid_from_seq")
 
 
 def unpivot_readings(spark: SparkSession, root: str) -> DataFrame:
     """One reading per fitted slot of each bound packet; packets missing a fitted slot's values give none."""
     t = _tables(spark, root, "device_messages", "node_registry", "sensor_versions")
-    bound = _bound_packets(t).where(F.col("known"))
-    complete = bound.where(P.slots_complete(F.col("m"), F.col("fitted")))
-    m = F.col("m")
-    return complete.select("seq", "m", F.explode("fitted").alias("v")).select(
-        "seq", F.col("v.slot").alias("slot"),
-        J.number_as_double(F.element_at(m, F.concat(F.lit("S"), F.col("v.digits"), F.lit("_R1")))).alias("r1"),
-        round_half_away(J.number_as_decimal(
-            F.element_at(m, F.concat(F.lit("S"), F.col("v.digits"), F.lit("_R2"))))).alias("r2"),
-        J.number_as_double(F.element_at(m, F.concat(F.lit("S"), F.col("v.digits"), F.lit("_Voltage")))).alias("volt"),
-    )
+    bound = _bound_packets(t).where("known")
+    complete = bound.where(P.SLOTS_COMPLETE)
+    return complete.selectExpr("seq", f"explode({P.READINGS}) AS r").selectExpr(
+        "seq", "r.slot AS slot", "r.r1 AS r1", "r.r2 AS r2", "r.volt AS volt")
 
 
 def _ingested(t: dict[str, DataFrame]):
@@ -414,12 +403,12 @@ def assign_keys(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root, "device_messages", "node_registry", "sensor_versions")
     nodes, versions, headers, _, _, _ = _ingested(t)
     node_keys = nodes.select(F.lit("node").alias("entity"), F.col("node_name").alias("natural_key"),
-                             R.node_id(F.col("node_name"), F.col("stored_id")).alias("id"))
+                             J.col(R.node_id_sql()).alias("id"))
     version_keys = versions.select(
         F.lit("sensor").alias("entity"),
         F.concat_ws("|", "node_name", "slot", F.coalesce(F.col("stored_id"), F.col("valid_from_seq")).cast("string"))
         .alias("natural_key"),
-        R.version_id(F.col("node_name"), F.col("slot"), F.col("stored_id"), F.col("valid_from_seq")).alias("id"))
+        J.col(R.version_id_sql()).alias("id"))
     packet_keys = headers.select(F.lit("packet").alias("entity"), F.col("id").cast("string").alias("natural_key"), "id")
     return node_keys.unionByName(version_keys).unionByName(packet_keys)
 

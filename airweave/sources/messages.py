@@ -8,15 +8,29 @@ parsed once into ``map<string, variant>`` so values keep their JSON types.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airweave.functions import json as J
 
 SLOT_PATTERN = r"^S(\d+)_ID$"
+SLOT_PATTERN_SQL = J.quote(SLOT_PATTERN)
 CONTROL_KINDS = ("register", "replace")
 MESSAGE_KINDS = ("packet", "register", "replace")
 
+# Why a body cannot be used (NULL when it is a JSON object), and a finer detail.
+BODY_REASON = f"CASE WHEN body IS NULL OR {J.parse_variant('body')} IS NULL OR m IS NULL THEN 'invalid body' END"
+BODY_DETAIL = (f"CASE WHEN body IS NULL THEN 'null body' WHEN {J.parse_variant('body')} IS NULL THEN 'invalid json' "
+               f"ELSE 'not an object' END")
+
+# Slot keys of a parsed body: struct(slot, digits, slot_no, value) per key matching the slot pattern.
+SLOT_ENTRIES = (f"transform(map_entries(map_filter(m, (k, v) -> k RLIKE {SLOT_PATTERN_SQL})), e -> named_struct("
+                f"'slot', e.key, 'digits', regexp_extract(e.key, {SLOT_PATTERN_SQL}, 1), "
+                f"'slot_no', try_cast(regexp_extract(e.key, {SLOT_PATTERN_SQL}, 1) AS INT), 'value', e.value))")
+# Keys that look like slots (start S, end _ID) but do not match the slot pattern.
+BAD_SLOT_KEYS = (f"size(filter(map_keys(m), k -> startswith(k, 'S') AND endswith(k, '_ID') "
+                 f"AND NOT k RLIKE {SLOT_PATTERN_SQL}))")
+
 
 def once_per_seq(messages: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:
     """Messages of the given kinds, one row per seq (copies of a seq are identical)."""
@@ -25,26 +39,9 @@ def once_per_seq(messages: DataFrame, kinds: tuple[str, ...] | None = None) -> D
     return messages.dropDuplicates(["seq"])
 
 
-def body_reason(body: Column, obj: Column) -> Column:
-    """Why a body cannot be used, or NULL when it is a JSON object."""
-    return (
-        F.when(body.isNull(), F.lit("invalid body"))
-        .when(J.parse_variant(body).isNull(), F.lit("invalid body"))
-        .when(obj.isNull(), F.lit("invalid body"))
-    )
-
-
-def body_detail(body: Column) -> Column:
-    return (
-        F.when(body.isNull(), F.lit("null body"))
-        .when(J.parse_variant(body).isNull(), F.lit("invalid json"))
-        .otherwise(F.lit("not an object"))
-    )
-
-
 def with_body(messages: DataFrame) -> DataFrame:
     """Add ``m``, the parsed body object (NULL unless the body is a JSON object)."""
-    return messages.withColumn("m", J.parse_object(F.col("body")))
+    return messages.withColumn("m", J.col(J.parse_object("body")))
 
 
 def parse_packets(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -53,38 +50,13 @@ def parse_packets(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     Keys are kept exactly as written; ``value_json`` is the value as JSON
     text. A key repeated inside one object keeps its last value.
     """
-    packets = with_body(once_per_seq(messages, ("packet",)))
-    reason = body_reason(F.col("body"), F.col("m"))
-    accepted = packets.where(reason.isNull()).select(
-        "seq", "received_at", F.explode("m").alias("field", "value")
-    )
-    fields = accepted.select("seq", "received_at", "field", F.to_json("value").alias("value_json"))
-    rejects = packets.where(reason.isNotNull()).select(
-        "seq", "kind", reason.alias("reason"), body_detail(F.col("body")).alias("detail")
-    )
+    packets = with_body(once_per_seq(messages, ("packet",))).withColumn("reason", J.col(BODY_REASON))
+    accepted = packets.where("reason IS NULL").selectExpr("seq", "received_at", "explode(m) AS (field, value)")
+    fields = accepted.selectExpr("seq", "received_at", "field", "to_json(value) AS value_json")
+    rejects = packets.where("reason IS NOT NULL").selectExpr("seq", "kind", "reason", f"{BODY_DETAIL} AS detail")
     return fields, rejects
 
 
-def slot_entries(obj: Column) -> Column:
-    """Array of ``struct(slot, digits, slot_no, value)`` for keys matching ``^S(\\d+)_ID$``."""
-    entries = F.map_entries(F.map_filter(obj, lambda k, v: k.rlike(SLOT_PATTERN)))
-    return F.transform(
-        entries,
-        lambda e: F.struct(
-            e["key"].alias("slot"),
-            F.regexp_extract(e["key"], SLOT_PATTERN, 1).alias("digits"),
-            F.regexp_extract(e["key"], SLOT_PATTERN, 1).try_cast("int").alias("slot_no"),
-            e["value"].alias("value"),
-        ),
-    )
-
-
-def bad_slot_key_count(obj: Column) -> Column:
-    """Keys that look like slots (start ``S``, end ``_ID``) but do not match the slot pattern."""
-    keys = F.map_keys(obj)
-    return F.size(F.filter(keys, lambda k: k.startswith("S") & k.endswith("_ID") & ~k.rlike(SLOT_PATTERN)))
-
-
 def parse_control(messages: DataFrame) -> DataFrame:
     """Registration and replacement messages with their typed fields.
 
@@ -93,19 +65,18 @@ def parse_control(messages: DataFrame) -> DataFrame:
     in :mod:`airweave.operators.registry`.
     """
     control = with_body(once_per_seq(messages, CONTROL_KINDS))
-    m = F.col("m")
-    return control.select(
+    return control.selectExpr(
         "seq", "kind", "received_at", "body", "m",
-        J.string_value(m.getItem("node_id")).alias("node_name"),
-        J.has_key(m, "description").alias("has_description"),
-        F.when(F.col("kind") == "register", J.string_value(m.getItem("description"))).alias("description"),
-        J.number_as_double(m.getItem("lat")).alias("lat"),
-        J.number_as_double(m.getItem("lon")).alias("lon"),
-        J.number_as_decimal(m.getItem("lat")).alias("lat_exact"),
-        J.number_as_decimal(m.getItem("lon")).alias("lon_exact"),
-        slot_entries(m).alias("slots"),
-        bad_slot_key_count(m).alias("bad_slot_keys"),
-        J.as_object(m.getItem("attrs")).alias("attrs_obj"),
+        f"{J.string_value(J.field('m', 'node_id'))} AS node_name",
+        f"{J.has_key('m', 'description')} AS has_description",
+        f"CASE WHEN kind = 'register' THEN {J.string_value(J.field('m', 'description'))} END AS description",
+        f"{J.number_as_double(J.field('m', 'lat'))} AS lat",
+        f"{J.number_as_double(J.field('m', 'lon'))} AS lon",
+        f"{J.number_as_decimal(J.field('m', 'lat'))} AS lat_exact",
+        f"{J.number_as_decimal(J.field('m', 'lon'))} AS lon_exact",
+        f"{SLOT_ENTRIES} AS slots",
+        f"{BAD_SLOT_KEYS} AS bad_slot_keys",
+        f"{J.as_object(J.field('m', 'attrs'))} AS attrs_obj",
     )
 
 
@@ -115,27 +86,22 @@ def parse_control_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     A message is readable when its body is a JSON object with a string
     ``node_id``.
     """
-    control = parse_control(messages)
-    reason = F.when(F.col("m").isNull(), F.lit("invalid body")).when(
-        F.col("node_name").isNull(), F.lit("missing key"))
-    accepted = control.where(reason.isNull()).select(
+    control = parse_control(messages).withColumn(
+        "reason", J.col("CASE WHEN m IS NULL THEN 'invalid body' WHEN node_name IS NULL THEN 'missing key' END"))
+    accepted = control.where("reason IS NULL").selectExpr(
         "seq", "kind", "received_at", "node_name", "description", "lat", "lon",
-        F.size("slots").cast("int").alias("slot_count"),
-        F.col("bad_slot_keys").cast("int").alias("bad_slot_keys"),
-        F.col("attrs_obj").isNotNull().alias("has_attrs"),
-    )
-    rejects = control.where(reason.isNotNull()).select(
-        "seq", "kind", reason.alias("reason"),
-        F.when(F.col("m").isNull(), body_detail(F.col("body"))).otherwise(F.lit("node_id is not a string")).alias("detail"),
+        "CAST(size(slots) AS INT) AS slot_count", "CAST(bad_slot_keys AS INT) AS bad_slot_keys",
+        "attrs_obj IS NOT NULL AS has_attrs",
     )
+    rejects = control.where("reason IS NOT NULL").selectExpr(
+        "seq", "kind", "reason", f"CASE WHEN m IS NULL THEN {BODY_DETAIL} ELSE 'node_id is not a string' END AS detail")
     return accepted, rejects
 
 
 def unpivot_slots(messages: DataFrame) -> DataFrame:
     """One row per slot key listed in a registration or replacement, sharing the message's attrs."""
-    control = parse_control(messages).where(F.col("m").isNotNull())
-    attrs = F.coalesce(F.to_json("attrs_obj"), F.lit("{}"))
-    return control.select("seq", "kind", "node_name", attrs.alias("attrs"), F.explode("slots").alias("s")).select(
-        "seq", "kind", "node_name", F.col("s.slot").alias("slot"), F.col("s.slot_no").alias("slot_no"),
-        J.value_as_text(F.col("s.value")).alias("description"), "attrs",
-    )
+    control = parse_control(messages).where("m IS NOT NULL")
+    exploded = control.selectExpr("seq", "kind", "node_name", "coalesce(to_json(attrs_obj), '{}') AS attrs",
+                                  "explode(slots) AS s")
+    return exploded.selectExpr("seq", "kind", "node_name", "s.slot AS slot", "s.slot_no AS slot_no",
+                               f"{J.value_as_text('s.value')} AS description", "attrs")

@@ -9,57 +9,44 @@ rows and never fail a job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airweave.functions import json as J
-from airweave.functions.numeric import round_half_away, round_to_second
 
 # The service returns at most this many pairs per request, without paging.
 ROW_CAP = 10_000
 
 
-def data_array(body: Column) -> Column:
-    """``value[0].dataArray`` as an array of variants, NULL when missing or not an array."""
-    return F.try_variant_get(J.parse_variant(body), "$.value[0].dataArray", "array<variant>")
-
-
-def response_reason(body: Column) -> Column:
-    """NULL for a usable response, else ``invalid json``, ``no value`` or ``empty data``."""
-    v = J.parse_variant(body)
-    values = F.try_variant_get(v, "$.value", "array<variant>")
-    data = F.try_variant_get(v, "$.value[0].dataArray", "array<variant>")
-    return (
-        F.when(v.isNull(), F.lit("invalid json"))
-        .when(values.isNull() | (F.size(values) == 0), F.lit("no value"))
-        .when(data.isNull() | (F.size(data) == 0), F.lit("empty data"))
-    )
+# value[0].dataArray as an array of variants, NULL when missing or not an array.
+DATA_ARRAY = f"try_variant_get({J.parse_variant('body')}, '$.value[0].dataArray', 'array<variant>')"
+# NULL for a usable response, else the first of: invalid json, no value, empty data.
+RESPONSE_REASON = f"""CASE
+  WHEN {J.parse_variant('body')} IS NULL THEN 'invalid json'
+  WHEN coalesce(size(try_variant_get({J.parse_variant('body')}, '$.value', 'array<variant>')), 0) <= 0 THEN 'no value'
+  WHEN coalesce(size({DATA_ARRAY}), 0) <= 0 THEN 'empty data'
+END"""
 
 
 def skip_empty_responses(responses: DataFrame) -> DataFrame:
     """Every response with ``usable`` and the reason it is not."""
-    reason = response_reason(F.col("body"))
-    return responses.select("fetch_seq", "datastream_id", "mode", reason.isNull().alias("usable"),
-                            reason.alias("reason"))
+    return responses.selectExpr("fetch_seq", "datastream_id", "mode", f"({RESPONSE_REASON}) IS NULL AS usable",
+                                f"{RESPONSE_REASON} AS reason")
 
 
 def flatten_pairs(responses: DataFrame) -> DataFrame:
-    """One row per pair of each usable response, with the raw pair kept as ``item``.
+    """One row per pair of each usable response.
 
     Columns: the response's own columns except ``body``, ``pos`` (1-based),
     ``phenomenon_time`` (the first item when it is a string), ``result`` (the
     second item as a double when it is a number) and ``result_exact``.
     """
     keep = [c for c in responses.columns if c != "body"]
-    exploded = responses.select(*keep, F.posexplode(data_array(F.col("body"))).alias("i", "item"))
-    first = F.try_variant_get(F.col("item"), "$[0]", "variant")
-    second = F.try_variant_get(F.col("item"), "$[1]", "variant")
-    return exploded.select(
-        *keep, (F.col("i") + 1).cast("bigint").alias("pos"),
-        J.string_value(first).alias("phenomenon_time"),
-        J.number_as_double(second).alias("result"),
-        J.number_as_decimal(second).alias("result_exact"),
-    )
+    exploded = responses.selectExpr(*keep, f"posexplode({DATA_ARRAY}) AS (i, item)").selectExpr(
+        *keep, "i", "try_variant_get(item, '$[0]', 'variant') AS item0", "try_variant_get(item, '$[1]', 'variant') AS item1")
+    return exploded.selectExpr(
+        *keep, "CAST(i + 1 AS BIGINT) AS pos", f"{J.string_value('item0')} AS phenomenon_time",
+        f"{J.number_as_double('item1')} AS result", f"{J.number_as_decimal('item1')} AS result_exact")
 
 
 def flatten_observations(responses: DataFrame) -> DataFrame:
@@ -77,39 +64,32 @@ def label_datastreams(pairs: DataFrame, catalogue: DataFrame) -> tuple[DataFrame
     return labelled, rejects
 
 
-def interval_end(phenomenon_time: Column) -> Column:
-    """The instant after ``/`` in an ISO interval, rounded half up to a whole second."""
-    end = F.get(F.split(phenomenon_time, "/"), 1)
-    return round_to_second(F.try_to_timestamp(end))
+# The instant after '/' in an ISO interval, rounded half up to a whole second.
+INTERVAL_END = ("timestamp_seconds(floor((unix_micros(try_to_timestamp(get(split(phenomenon_time, '/'), 1))) "
+                "+ 500000) / 1000000))")
 
 
-def pair_reason(phenomenon_time: Column, result: Column, require_result: bool = True) -> Column:
+def pair_reason(require_result: bool = True) -> str:
     """Why a pair cannot become an observation: no interval end, unreadable end, or no numeric result."""
-    reason = (
-        F.when(phenomenon_time.isNull() | ~phenomenon_time.contains("/"), F.lit("no interval end"))
-        .when(interval_end(phenomenon_time).isNull(), F.lit("bad interval end"))
-    )
-    if require_result:
-        reason = reason.when(result.isNull(), F.lit("no numeric result"))
-    return reason
+    result_rule = "WHEN result IS NULL THEN 'no numeric result' " if require_result else ""
+    return (f"CASE WHEN phenomenon_time IS NULL OR NOT contains(phenomenon_time, '/') THEN 'no interval end' "
+            f"WHEN {INTERVAL_END} IS NULL THEN 'bad interval end' {result_rule}END")
 
 
 def observation_pairs(responses: DataFrame, catalogue: DataFrame,
                       require_result: bool = True) -> tuple[DataFrame, DataFrame]:
     """Labelled pairs with ``ts`` and integer ``value``, and every rejected pair with its reason."""
     labelled, uncatalogued = label_datastreams(flatten_pairs(responses), catalogue)
-    reason = pair_reason(F.col("phenomenon_time"), F.col("result"), require_result)
-    checked = labelled.withColumn("reason", reason)
-    good = checked.where(F.col("reason").isNull()).withColumn(
-        "ts", interval_end(F.col("phenomenon_time"))).withColumn(
-        "value", round_half_away(F.col("result_exact"))).drop("reason")
-    rejects = checked.where(F.col("reason").isNotNull()).select("fetch_seq", "pos", "datastream_id", "reason")
+    checked = labelled.withColumn("reason", J.col(pair_reason(require_result)))
+    good = checked.where("reason IS NULL").selectExpr(
+        *[c for c in labelled.columns], f"{INTERVAL_END} AS ts",
+        "try_cast(round(result_exact, 0) AS BIGINT) AS value")
+    rejects = checked.where("reason IS NOT NULL").select("fetch_seq", "pos", "datastream_id", "reason")
     return good, rejects.unionByName(uncatalogued)
 
 
 def response_rows(responses: DataFrame) -> DataFrame:
     """Pairs per response (0 when unusable) and whether the service's row cap was hit."""
-    count = F.coalesce(F.size(data_array(F.col("body"))), F.lit(0))
-    count = F.when(count < 0, F.lit(0)).otherwise(count).cast("bigint")
-    return responses.select("fetch_seq", "datastream_id", "mode", count.alias("row_count"),
-                            (count == ROW_CAP).alias("at_cap"))
+    count = f"CAST(greatest(coalesce(size({DATA_ARRAY}), 0), 0) AS BIGINT)"
+    return responses.selectExpr("fetch_seq", "datastream_id", "mode", f"{count} AS row_count",
+                                f"{count} = {ROW_CAP} AS at_cap")
