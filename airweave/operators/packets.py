@@ -40,9 +40,15 @@ def slot_value(digits: str, suffix: str) -> str:
     return f"element_at(m, concat('S', {digits}, {J.quote(suffix)}))"
 
 
+# The fitted versions with their three raw slot values, looked up once per packet.
+SLOT_VALUES = ("transform(fitted, v -> named_struct('slot', v.slot, 'sensor_id', v.sensor_id, "
+               "'sensor_description', v.description, "
+               f"'r1', {slot_value('v.digits', '_R1')}, 'r2', {slot_value('v.digits', '_R2')}, "
+               f"'volt', {slot_value('v.digits', '_Voltage')}))")
+
 # Every fitted slot has numeric S{k}_R1, S{k}_R2 and S{k}_Voltage.
-SLOTS_COMPLETE = ("forall(fitted, v -> " + " AND ".join(
-    J.is_number(slot_value("v.digits", suffix)) for suffix in ("_R1", "_R2", "_Voltage")) + ")")
+SLOTS_COMPLETE = ("forall(slot_values, s -> " + " AND ".join(
+    J.is_number(f"s.{name}") for name in ("r1", "r2", "volt")) + ")")
 
 # First failing rule of packet ingest: invalid body, unknown node, missing key.
 INGEST_REASON = (f"CASE WHEN body_reason IS NOT NULL THEN body_reason WHEN NOT known THEN 'unknown node' "
@@ -50,11 +56,11 @@ INGEST_REASON = (f"CASE WHEN body_reason IS NOT NULL THEN body_reason WHEN NOT k
                  f"WHEN NOT {SLOTS_COMPLETE} THEN 'missing key' END")
 
 # One struct per fitted slot: label as it ends, r1, r2 rounded half away from zero, volt.
-READINGS = ("transform(fitted, v -> named_struct('slot', v.slot, 'sensor_id', v.sensor_id, "
-            "'sensor_description', v.description, "
-            f"'r1', {J.number_as_double(slot_value('v.digits', '_R1'))}, "
-            f"'r2', try_cast(round({J.number_as_decimal(slot_value('v.digits', '_R2'))}, 0) AS BIGINT), "
-            f"'volt', {J.number_as_double(slot_value('v.digits', '_Voltage'))}))")
+READINGS = ("transform(slot_values, s -> named_struct('slot', s.slot, 'sensor_id', s.sensor_id, "
+            "'sensor_description', s.sensor_description, "
+            f"'r1', {J.number_as_double('s.r1')}, "
+            f"'r2', try_cast(round({J.number_as_decimal('s.r2')}, 0) AS BIGINT), "
+            f"'volt', {J.number_as_double('s.volt')}))")
 
 
 def packet_messages(messages: DataFrame) -> DataFrame:
@@ -99,7 +105,7 @@ def bind_packets(packets: DataFrame, lookup: DataFrame) -> DataFrame:
     return named.join(lookup, "node_name", "left").selectExpr(
         "*", "node_id IS NOT NULL AND (known_from IS NULL OR known_from < seq) AS known",
         f"filter(coalesce(versions, array()), v -> {bindable_at_sql('seq', 'v')}) AS fitted",
-    ).drop("versions")
+    ).drop("versions").withColumn("slot_values", J.col(SLOT_VALUES))
 
 
 def ingest_table(messages: DataFrame, nodes: DataFrame, versions: DataFrame) -> DataFrame:

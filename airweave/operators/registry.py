@@ -192,6 +192,28 @@ def swap_log(versions: DataFrame, events: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ the batch
 
+def validate_batch(nodes: DataFrame, messages: DataFrame,
+                   kinds: tuple[str, ...] = ("register", "replace")) -> DataFrame:
+    """The batch's control messages of ``kinds``, parsed, with ``reason`` NULL for those that apply."""
+    return validate_control(parse_control(messages), nodes, kinds)
+
+
+def apply_validated(nodes: DataFrame, versions: DataFrame, validated: DataFrame,
+                    kinds: tuple[str, ...] = ("register", "replace")) -> tuple[DataFrame, DataFrame]:
+    """Apply validated control messages to registry state; ``(nodes, versions)`` afterwards.
+
+    Each node and node slot remembers the last seq applied to it, so a batch
+    that is applied again (a retry after a failure) changes nothing.
+    """
+    node_marks = nodes.where("node_name IS NOT NULL").groupBy("node_name").agg(F.max("last_seq").alias("mark"))
+    fresh_regs = validated.join(node_marks, "node_name", "left").where("mark IS NULL OR seq > mark").drop("mark")
+    new_nodes = apply_nodes(nodes, fresh_regs) if "register" in kinds else nodes
+    slot_marks = versions.where("node_name IS NOT NULL").groupBy(*SLOT_KEY).agg(
+        F.expr("max(greatest(valid_from_seq, valid_to_seq, last_seq))").alias("mark"))
+    events = slot_events(validated).join(slot_marks, SLOT_KEY, "left").where("mark IS NULL OR seq > mark").drop("mark")
+    return new_nodes, apply_versions(versions, events)
+
+
 def apply_batch(nodes: DataFrame, versions: DataFrame, messages: DataFrame,
                 kinds: tuple[str, ...] = ("register", "replace")) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Apply one batch of control messages to registry state.
@@ -201,16 +223,8 @@ def apply_batch(nodes: DataFrame, versions: DataFrame, messages: DataFrame,
     ignored and with ``("replace",)`` only stored and earlier-state nodes are
     known.
     """
-    validated = validate_control(parse_control(messages), nodes, kinds)
-    # Each node and node slot remembers the last seq applied to it, so a batch
-    # that is applied again (a retry after a failure) changes nothing.
-    node_marks = nodes.where("node_name IS NOT NULL").groupBy("node_name").agg(F.max("last_seq").alias("mark"))
-    fresh_regs = validated.join(node_marks, "node_name", "left").where("mark IS NULL OR seq > mark").drop("mark")
-    new_nodes = apply_nodes(nodes, fresh_regs) if "register" in kinds else nodes
-    slot_marks = versions.where("node_name IS NOT NULL").groupBy(*SLOT_KEY).agg(
-        F.expr("max(greatest(valid_from_seq, valid_to_seq, last_seq))").alias("mark"))
-    events = slot_events(validated).join(slot_marks, SLOT_KEY, "left").where("mark IS NULL OR seq > mark").drop("mark")
-    new_versions = apply_versions(versions, events)
+    validated = validate_batch(nodes, messages, kinds)
+    new_nodes, new_versions = apply_validated(nodes, versions, validated, kinds)
     return new_nodes, new_versions, control_rejects(validated), validated
 
 

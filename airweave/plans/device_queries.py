@@ -167,7 +167,10 @@ def _registry_after(t: dict[str, DataFrame], messages: DataFrame,
                     kinds: tuple[str, ...] = ("register", "replace")):
     nodes0 = R.initial_nodes(t["node_registry"])
     versions0 = R.initial_versions(t["sensor_versions"], t["node_registry"])
-    return R.apply_batch(nodes0, versions0, messages, kinds)
+    # Control messages are few; materialised once, they feed every later step.
+    validated = R.validate_batch(nodes0, messages, kinds).checkpoint(eager=True)
+    nodes, versions = R.apply_validated(nodes0, versions0, validated, kinds)
+    return nodes, versions, R.control_rejects(validated), validated
 
 
 def _registry_job(spark: SparkSession, root: str, kinds: tuple[str, ...]):

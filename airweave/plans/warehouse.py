@@ -54,12 +54,16 @@ class Warehouse:
         return spark.createDataFrame([], TABLE_DDL[table])
 
     def write(self, frame: DataFrame, table: str, mode: str) -> None:
-        """Write ``frame`` in the table's layout; ``overwrite`` replaces touched partitions only."""
+        """Write ``frame`` in the table's layout; ``overwrite`` replaces touched partitions only.
+
+        Rows are rebalanced on the partition columns first: adaptive execution
+        then writes files of a useful size, grouping a date's rows into few
+        files and splitting a date that is too large for one task.
+        """
         columns = frame.sparkSession.createDataFrame([], TABLE_DDL[table]).columns
-        writer = frame.select(*columns).write.mode(mode)
-        if table in PARTITIONS:
-            writer = writer.partitionBy(*PARTITIONS[table])
-        writer.parquet(self.path(table))
+        partitions = PARTITIONS.get(table, [])
+        balanced = frame.select(*columns).hint("rebalance", *partitions)
+        balanced.write.mode(mode).partitionBy(*partitions).parquet(self.path(table))
 
 
 def create_tables(spark: SparkSession, root: str, reset: bool = False) -> Warehouse:
