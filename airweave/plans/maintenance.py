@@ -54,3 +54,27 @@ def cascade_delete(spark: SparkSession, tables: dict[str, DataFrame], names: lis
         reports.append(before.crossJoin(after).select(F.lit(name).alias("table_name"), "rows_before", "rows_after"))
     report = reduce(lambda a, b: a.unionByName(b), reports)
     return report.withColumn("deleted", F.col("rows_before") - F.col("rows_after"))
+
+
+def cascade_rekey(tables: dict[str, DataFrame], node_ids: DataFrame | None = None,
+                  sensor_ids: DataFrame | None = None, packet_ids: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Propagate id changes from parents to children, as an ``ON UPDATE CASCADE`` would.
+
+    Each mapping is a DataFrame of ``(old_id, new_id)``: node ids are changed
+    in ``node_registry`` and in the ``node_id`` of sensors and packets;
+    sensor and packet ids in their tables and in the readings that refer to
+    them. Ids without a mapping stay as they are.
+    """
+    def remap(frame: DataFrame, column: str, mapping: DataFrame | None) -> DataFrame:
+        if mapping is None:
+            return frame
+        pairs = mapping.selectExpr(f"old_id AS {column}", "new_id AS __new_id")
+        joined = frame.join(pairs, column, "left")
+        return joined.withColumn(column, F.coalesce("__new_id", column)).drop("__new_id").select(*frame.columns)
+
+    return {
+        "node_registry": remap(tables["node_registry"], "id", node_ids),
+        "sensor_versions": remap(remap(tables["sensor_versions"], "node_id", node_ids), "id", sensor_ids),
+        "packet_headers": remap(remap(tables["packet_headers"], "node_id", node_ids), "id", packet_ids),
+        "packet_readings": remap(remap(tables["packet_readings"], "sensor_id", sensor_ids), "packet_id", packet_ids),
+    }

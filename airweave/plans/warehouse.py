@@ -32,6 +32,8 @@ TABLE_DDL = {
 }
 PARTITIONS = {"packet": ["sensor_date"], "packet_data": ["sensor_date"], "observation": ["month"],
               "quarantine": ["source"]}
+# Large tables whose writes are rebalanced by partition before the files are written.
+REBALANCED = {"packet", "packet_data", "observation"}
 
 
 @dataclass(frozen=True)
@@ -56,14 +58,16 @@ class Warehouse:
     def write(self, frame: DataFrame, table: str, mode: str) -> None:
         """Write ``frame`` in the table's layout; ``overwrite`` replaces touched partitions only.
 
-        Rows are rebalanced on the partition columns first: adaptive execution
-        then writes files of a useful size, grouping a date's rows into few
-        files and splitting a date that is too large for one task.
+        Fact rows are rebalanced on the partition columns first: adaptive
+        execution then writes files of a useful size, grouping a date's rows
+        into few files and splitting a date that is too large for one task.
         """
         columns = frame.sparkSession.createDataFrame([], TABLE_DDL[table]).columns
         partitions = PARTITIONS.get(table, [])
-        balanced = frame.select(*columns).hint("rebalance", *partitions)
-        balanced.write.mode(mode).partitionBy(*partitions).parquet(self.path(table))
+        rows = frame.select(*columns)
+        if table in REBALANCED:
+            rows = rows.hint("rebalance", *partitions)
+        rows.write.mode(mode).partitionBy(*partitions).parquet(self.path(table))
 
 
 def create_tables(spark: SparkSession, root: str, reset: bool = False) -> Warehouse:
