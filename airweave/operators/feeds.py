@@ -39,17 +39,33 @@ def last_write_wins(rows: DataFrame, order: list[str] = ORDER) -> DataFrame:
 
 
 def with_month(rows: DataFrame) -> DataFrame:
-    """Add the partition column: the first day of the UTC month of ``ts``."""
+    """Rows with the partition column ``month``, the first day of the UTC month of ``ts``.
+
+    A stored table already carries it as its partition column and keeps it,
+    so joins on ``month`` prune the partitions read.
+    """
+    if "month" in rows.columns:
+        return rows
     return rows.withColumn("month", F.trunc(F.to_date("ts"), "month"))
 
 
+def reduce_first(rows: DataFrame, origin: str) -> DataFrame:
+    """A batch reduced first-write-wins, tagged with its origin and month."""
+    return with_month(first_write_wins(rows)).withColumn("origin", F.lit(origin))
+
+
+def reduce_last(rows: DataFrame, origin: str) -> DataFrame:
+    """A batch reduced last-write-wins, tagged with its origin and month."""
+    return with_month(last_write_wins(rows)).withColumn("origin", F.lit(origin))
+
+
 def insert_new(table: DataFrame, rows: DataFrame, origin: str) -> DataFrame:
     """The rows a first-write-wins insert adds: keys absent from ``table``, earliest delivery each.
 
     Joining on the month as well lets partition pruning read only the months
     the batch falls in. Each row records its ``origin`` and delivery order.
     """
-    batch = with_month(first_write_wins(rows)).withColumn("origin", F.lit(origin))
+    batch = reduce_first(rows, origin)
     return batch.join(with_month(table).select("month", *KEY), ["month", *KEY], "left_anti")
 
 
@@ -58,26 +74,24 @@ def _touched(table: DataFrame, batch: DataFrame) -> DataFrame:
     return with_month(table).join(months, "month", "left_semi")
 
 
-def upsert(table: DataFrame, rows: DataFrame, origin: str) -> DataFrame:
-    """A last-write-wins merge: the new contents of the months the batch touches.
+def merge_last(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """The new contents of the months a :func:`reduce_last` batch touches; the batch's values win.
 
     Other months are neither read nor returned, so writing the result with
     dynamic partition overwrite leaves them as they are.
     """
-    batch = with_month(last_write_wins(rows)).withColumn("origin", F.lit(origin))
     current = _touched(table, batch)
     kept = current.join(batch.select("month", *KEY), ["month", *KEY], "left_anti")
     return kept.unionByName(batch.select(*kept.columns))
 
 
-def merge_polls(table: DataFrame, rows: DataFrame, origin: str = "poll") -> DataFrame:
-    """Insert poll deliveries first-write-wins; the new contents of the touched months.
+def merge_first_polls(table: DataFrame, batch: DataFrame, origin: str = "poll") -> DataFrame:
+    """The new contents of the months a :func:`reduce_first` poll batch touches.
 
     A key loaded before the polls keeps its value. Among poll deliveries of a
     key (stored or new) the smallest ``(fetch_seq, pos)`` wins, so the table
     is the same whichever batches the polls arrive in.
     """
-    batch = with_month(first_write_wins(rows)).withColumn("origin", F.lit(origin))
     current = _touched(table, batch)
     both = current.unionByName(batch.select(*current.columns))
     rank = F.struct((F.col("origin") == F.lit(origin)).alias("later_load"), *[F.col(c) for c in ORDER])
@@ -85,6 +99,16 @@ def merge_polls(table: DataFrame, rows: DataFrame, origin: str = "poll") -> Data
     return best.select("month", *KEY, "w.*").select(*current.columns)
 
 
+def upsert(table: DataFrame, rows: DataFrame, origin: str) -> DataFrame:
+    """A last-write-wins merge of raw deliveries: the new contents of the touched months."""
+    return merge_last(table, reduce_last(rows, origin))
+
+
+def merge_polls(table: DataFrame, rows: DataFrame, origin: str = "poll") -> DataFrame:
+    """A first-write-wins merge of poll deliveries: the new contents of the touched months."""
+    return merge_first_polls(table, reduce_first(rows, origin), origin)
+
+
 def rename_pollutants(table: DataFrame, aliases: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Rewrite exact Italian names to acronyms; ``(renamed table, rows dropped by a collision)``.
 

@@ -19,27 +19,43 @@ from airweave.sources import observations as O
 
 
 def _table(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(spark, "observation").drop("month")
+    """The stored observation table, with its ``month`` partition column for pruning."""
+    return warehouse.read(spark, "observation")
+
+
+def _months_of(spark: SparkSession, warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """The stored rows of the months a reduced batch touches, read with partition pruning.
+
+    The list of months is bounded by the calendar span of one batch, so it
+    is collected and applied as a partition filter on the scan.
+    """
+    months = [row["month"] for row in batch.select("month").distinct().collect()]
+    return _table(spark, warehouse).where(F.col("month").isin(months))
 
 
 def insert_observations_job(spark: SparkSession, warehouse: Warehouse, rows: DataFrame,
                             origin: str = "bulletin") -> None:
     """First write wins: append the keys the table does not hold, each with its earliest value."""
-    new = FD.insert_new(_table(spark, warehouse), rows, origin).checkpoint(eager=True)
+    batch = FD.reduce_first(rows, origin).checkpoint(eager=True)
+    current = _months_of(spark, warehouse, batch)
+    new = batch.join(current.select("month", *FD.KEY), ["month", *FD.KEY], "left_anti")
     warehouse.write(new, "observation", "append")
 
 
 def upsert_observations_job(spark: SparkSession, warehouse: Warehouse, rows: DataFrame,
                             origin: str = "observation_backfill") -> None:
     """Last write wins: replace the months the batch touches with their merged contents."""
-    merged = FD.upsert(_table(spark, warehouse), rows, origin)
+    # The reduced batch is used several times (months, keys, rows): materialise it once.
+    batch = FD.reduce_last(rows, origin).checkpoint(eager=True)
+    merged = FD.merge_last(_months_of(spark, warehouse, batch), batch)
     # Materialised first: the merge reads the very partitions it replaces.
     warehouse.write(merged.checkpoint(eager=True), "observation", "overwrite")
 
 
 def merge_polls_job(spark: SparkSession, warehouse: Warehouse, pairs: DataFrame) -> None:
     """Merge poll pairs first-write-wins, rewriting only the months they touch."""
-    merged = FD.merge_polls(_table(spark, warehouse), pairs)
+    batch = FD.reduce_first(pairs, "poll").checkpoint(eager=True)
+    merged = FD.merge_first_polls(_months_of(spark, warehouse, batch), batch)
     warehouse.write(merged.checkpoint(eager=True), "observation", "overwrite")
 
 
@@ -114,7 +130,7 @@ def poll_observations_job(spark: SparkSession, warehouse: Warehouse, responses:
 
 def rename_pollutants_job(spark: SparkSession, warehouse: Warehouse) -> None:
     """Rename Italian pollutant names in place, rewriting only the months that hold them."""
-    table = FD.with_month(_table(spark, warehouse))
+    table = _table(spark, warehouse)
     italian = F.col("pollutant").isin(*FD.POLLUTANT_ALIASES)
     months = table.where(italian).select("month").distinct()
     # Materialised first: the renamed months replace the partitions they are read from.
