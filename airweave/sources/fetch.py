@@ -9,12 +9,14 @@ twice. Parsing happens later, from the landed bytes.
 
 from __future__ import annotations
 
+import hashlib
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,17 +35,21 @@ class HttpTransport:
 
 
 class FileTransport:
-    """Serve URLs from files in a folder, one file per URL (its quoted form), for offline runs."""
+    """Serve URLs from files in a folder, one file per URL named by its SHA-256, for offline runs."""
 
     def __init__(self, folder: str):
-        self.folder = folder
+        parsed = urllib.parse.urlparse(folder)
+        self.folder = parsed.path if parsed.scheme == "file" else folder
 
     @staticmethod
     def file_name(url: str) -> str:
-        return urllib.parse.quote(url, safe="")
+        return hashlib.sha256(url.encode("utf-8")).hexdigest()
+
+    def path(self, url: str) -> str:
+        return f"{self.folder}/{self.file_name(url)}"
 
     def __call__(self, url: str) -> bytes:
-        with open(f"{self.folder}/{self.file_name(url)}", "rb") as handle:
+        with open(self.path(url), "rb") as handle:
             return handle.read()
 
 
@@ -76,7 +82,7 @@ def land_responses(spark: SparkSession, requests: DataFrame, transport: Callable
     try:
         landed = spark.read.schema(LANDED_SCHEMA).parquet(landing)
         todo = requests.join(landed.where("ok").select("request_id"), "request_id", "left_anti")
-    except Exception:
+    except AnalysisException:
         todo = requests
     fetched = fetch_responses(todo, transport, tasks).checkpoint(eager=True)
     fetched.where("ok").write.mode("append").parquet(landing)
