@@ -205,12 +205,14 @@ def apply_validated(nodes: DataFrame, versions: DataFrame, validated: DataFrame,
     Each node and node slot remembers the last seq applied to it, so a batch
     that is applied again (a retry after a failure) changes nothing.
     """
+    # A node's messages arrive in seq order, so one at or below the node's mark was applied
+    # (or rejected) before, whatever the current state would now say about it.
     node_marks = nodes.where("node_name IS NOT NULL").groupBy("node_name").agg(F.max("last_seq").alias("mark"))
-    fresh_regs = validated.join(node_marks, "node_name", "left").where("mark IS NULL OR seq > mark").drop("mark")
-    new_nodes = apply_nodes(nodes, fresh_regs) if "register" in kinds else nodes
+    fresh = validated.join(node_marks, "node_name", "left").where("mark IS NULL OR seq > mark").drop("mark")
+    new_nodes = apply_nodes(nodes, fresh) if "register" in kinds else nodes
     slot_marks = versions.where("node_name IS NOT NULL").groupBy(*SLOT_KEY).agg(
         F.expr("max(greatest(valid_from_seq, valid_to_seq, last_seq))").alias("mark"))
-    events = slot_events(validated).join(slot_marks, SLOT_KEY, "left").where("mark IS NULL OR seq > mark").drop("mark")
+    events = slot_events(fresh).join(slot_marks, SLOT_KEY, "left").where("mark IS NULL OR seq > mark").drop("mark")
     return new_nodes, apply_versions(versions, events)
 
 

@@ -88,7 +88,7 @@ def _history(versions):
                    r["attrs"]) for r in versions.collect())
 
 
-@settings(max_examples=4, deadline=None)
+@settings(max_examples=12, deadline=None)
 @given(rows=controls, cut=st.integers(1, 10))
 def test_registry_batches_end_where_one_pass_ends(spark, rows, cut):
     messages = _messages(spark, rows)
