@@ -162,6 +162,30 @@ def missing_report(lines: DataFrame) -> DataFrame:
     )
 
 
+# Default 24-hour limits per pollutant (WHO 2021 air-quality guideline levels,
+# µg/m³ and mg/m³ for CO); O3 has only an 8-hour guideline, so it has no entry.
+DAILY_LIMITS = {"PM2.5": 15.0, "PM10": 45.0, "NO2": 25.0, "SO2": 40.0, "CO": 4.0}
+
+
+def exceedance_days(daily: DataFrame, limits: dict[str, float] = DAILY_LIMITS) -> DataFrame:
+    """Per station, pollutant and year: days with a daily mean, days above the pollutant's limit.
+
+    Input is ``daily_means`` (one row per station, pollutant and day). The
+    limits are a map literal looked up per row, so no join is planned;
+    pollutants without a limit are left out. The yearly groupBy runs over
+    daily rows only, so its shuffle is bounded by stations x days.
+    """
+    pairs = [x for name, value in sorted(limits.items()) for x in (F.lit(name), F.lit(float(value)))]
+    limit = F.try_element_at(F.create_map(*pairs), F.col("pollutant")) if pairs else F.lit(None).cast("double")
+    above = F.col("mean_value") > F.col("limit_value")
+    return (daily.withColumn("limit_value", limit).where(F.col("limit_value").isNotNull())
+            .groupBy("station", "pollutant", F.year("day").alias("year"), "limit_value").agg(
+                F.count("mean_value").alias("days"),
+                F.count(F.when(above, 1)).alias("exceedance_days"),
+                F.max("mean_value").alias("max_mean_value"),
+                F.min(F.when(above, F.col("day"))).alias("first_exceedance")))
+
+
 def daily_means(table: DataFrame) -> DataFrame:
     """Daily mean per station and pollutant over real values; hours with values and hours missing."""
     real = F.col("value") != MISSING

@@ -249,3 +249,9 @@ def daily_station_means(spark: SparkSession, root: str) -> DataFrame:
 def monthly_station_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate monthly median and 95th percentile per station and pollutant."""
     return FD.monthly_percentiles(_renamed_table(spark, root, "monthly"))
+
+
+def station_exceedance_days(spark: SparkSession, root: str,
+                            limits: dict[str, float] = FD.DAILY_LIMITS) -> DataFrame:
+    """Days per station, pollutant and year whose daily mean exceeds the pollutant's 24-hour limit."""
+    return FD.exceedance_days(daily_station_means(spark, root), limits)

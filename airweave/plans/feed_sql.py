@@ -247,3 +247,12 @@ OBSERVATION_WINDOWS_SQL = """WITH as_of AS (SELECT timezone('UTC', max(fetched_a
 SELECT d.datastream_id, d.station, d.pollutant, make_timestamp(y, 1, 1, 0, 0, 0) AS window_start,
        make_timestamp(y + 1, 1, 1, 0, 0, 0) AS window_end
 FROM datastreams d, as_of, range(2018, 3000) r(y) WHERE make_timestamp(y, 1, 1, 0, 0, 0) < as_of.t"""
+
+# Daily means of the renamed table against the default 24-hour limits.
+STATION_EXCEEDANCE_SQL = """SELECT d.station, d.pollutant, CAST(year(d.day) AS INTEGER) AS year, l.limit_value,
+       count(d.mean_value) AS days, count(*) FILTER (WHERE d.mean_value > l.limit_value) AS exceedance_days,
+       max(d.mean_value) AS max_mean_value, min(d.day) FILTER (WHERE d.mean_value > l.limit_value) AS first_exceedance
+FROM (""" + DAILY_MEANS_SQL + """) d
+JOIN (VALUES ('PM2.5', 15.0::DOUBLE), ('PM10', 45.0::DOUBLE), ('NO2', 25.0::DOUBLE), ('SO2', 40.0::DOUBLE),
+             ('CO', 4.0::DOUBLE)) AS l(pollutant, limit_value) ON d.pollutant = l.pollutant
+GROUP BY ALL"""

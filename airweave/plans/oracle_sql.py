@@ -43,4 +43,5 @@ ORACLE_SQL = {
     "observation_coverage": FS.OBSERVATION_COVERAGE_SQL,
     "response_counts": FS.RESPONSE_ROW_COUNTS_SQL,
     "plan_observation_windows": FS.OBSERVATION_WINDOWS_SQL,
+    "station_exceedance_days": FS.STATION_EXCEEDANCE_SQL,
 }

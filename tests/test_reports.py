@@ -91,3 +91,26 @@ def test_append_packets_adds_each_accepted_seq_once(spark, small):
     new = {r["id"]: r for r in got if r["id"] not in stored}
     for p in packets:
         assert norm(new[p["seq"]]["sensor_ts"]) == p["sensor_ts"]
+
+
+def test_exceedance_days_with_custom_limits(spark):
+    from datetime import date
+
+    from airweave.operators import feeds as FD
+
+    # Made-up daily means: a day exactly at the limit, an all-missing day,
+    # a pollutant without a limit and two years of one station.
+    daily = spark.createDataFrame(
+        [("A", "PM10", date(2023, 1, 1), 50.0, 24, 0), ("A", "PM10", date(2023, 1, 2), 50.5, 20, 4),
+         ("A", "PM10", date(2023, 1, 3), None, 0, 24), ("A", "PM10", date(2023, 1, 4), 80.0, 1, 23),
+         ("A", "PM10", date(2024, 6, 1), 10.0, 24, 0), ("A", "O3", date(2023, 1, 1), 500.0, 24, 0),
+         ("B", "NO2", date(2023, 3, 1), None, 0, 24)],
+        "station string, pollutant string, day date, mean_value double, hours bigint, missing bigint")
+    got = {(r["station"], r["pollutant"], r["year"]): r.asDict()
+           for r in FD.exceedance_days(daily, {"PM10": 50.0, "NO2": 25.0}).collect()}
+    assert set(got) == {("A", "PM10", 2023), ("A", "PM10", 2024), ("B", "NO2", 2023)}
+    assert got[("A", "PM10", 2023)] == {"station": "A", "pollutant": "PM10", "year": 2023, "limit_value": 50.0,
+                                        "days": 3, "exceedance_days": 2, "max_mean_value": 80.0,
+                                        "first_exceedance": date(2023, 1, 2)}
+    assert (got[("A", "PM10", 2024)]["exceedance_days"], got[("A", "PM10", 2024)]["first_exceedance"]) == (0, None)
+    assert (got[("B", "NO2", 2023)]["days"], got[("B", "NO2", 2023)]["max_mean_value"]) == (0, None)
