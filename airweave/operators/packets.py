@@ -81,6 +81,29 @@ def extract_packet_headers(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, rejects
 
 
+def daily_uptime(messages: DataFrame, cadence_seconds: int = 10) -> DataFrame:
+    """Per node and UTC day: received packets, filled send slots and their share of the day's slots.
+
+    Every packet with a node name and a device time counts, once per seq
+    (replays are copies). A slot is one ``cadence_seconds`` interval of
+    device time; two packets in one slot fill it once. The first groupBy
+    spreads a busy node over its slots; the second sees at most one row per
+    slot of a day, so no task holds a node's packets.
+    """
+    per_day = 86400 // cadence_seconds
+    seconds = F.unix_seconds(F.col("sensor_ts"))
+    # Parsed before replays are dropped (copies parse alike), so only (seq, node, time) is shuffled.
+    parsed = with_body(messages.where(F.col("kind") == "packet")).selectExpr(
+        "seq", f"{NODE_NAME} AS node_name", f"{SENSOR_TS} AS sensor_ts")
+    timed = parsed.where(F.col("node_name").isNotNull() & F.col("sensor_ts").isNotNull()).dropDuplicates(["seq"])
+    slots = timed.groupBy("node_name", F.to_date("sensor_ts").alias("day"),
+                          F.floor(seconds / cadence_seconds).alias("slot")).agg(F.count(F.lit(1)).alias("packets"))
+    return slots.groupBy("node_name", "day").agg(
+        F.sum("packets").alias("packets"), F.count(F.lit(1)).alias("filled_slots"),
+    ).select("node_name", "day", "packets", "filled_slots", F.lit(per_day).cast("bigint").alias("expected_slots"),
+             (F.col("filled_slots") / F.lit(float(per_day))).alias("uptime"))
+
+
 def node_lookup(nodes: DataFrame, versions: DataFrame) -> DataFrame:
     """One row per named node: its id, when it became known and its version history.
 

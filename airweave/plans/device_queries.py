@@ -140,6 +140,11 @@ def approx_active_nodes_daily(spark: SparkSession, root: str) -> DataFrame:
         F.approx_count_distinct("node", 0.01).alias("nodes"), F.count(F.lit(1)).alias("packets"))
 
 
+def node_uptime_daily(spark: SparkSession, root: str, cadence_seconds: int = 10) -> DataFrame:
+    """Share of each node's expected send slots per UTC day that a packet filled, replays removed."""
+    return P.daily_uptime(_tables(spark, root, "device_messages")["device_messages"], cadence_seconds)
+
+
 # ------------------------------------------------------------------ registry
 
 def parse_control_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -196,3 +196,16 @@ listed AS (
 SELECT l.seq, l.node_name, s.id AS sensor_id, l.slot, s.description
 FROM listed l JOIN node_registry n ON n.node_name = l.node_name
 JOIN sensor_versions s ON s.node_id = n.id AND s.name = l.slot AND s.active"""
+
+# Filled 10-second send slots of device time per node and UTC day, packets once per seq.
+NODE_UPTIME_SQL = f"""WITH {_PACKETS},
+timed AS (
+  SELECT json_extract_string(b, '$.node_id') AS node_name,
+         CAST(floor((CAST(json_extract_string(b, '$.timestamp') AS DECIMAL(38,6)) + 500) / 1000) AS BIGINT) AS s
+  FROM packet_objects
+  WHERE json_type(b, '$.node_id') = 'VARCHAR' AND json_type(b, '$.timestamp') IN {_NUMERIC}
+)
+SELECT node_name, CAST(make_timestamp(s * 1000000) AS DATE) AS day, count(*) AS packets,
+       count(DISTINCT floor(s / 10)) AS filled_slots, CAST(8640 AS BIGINT) AS expected_slots,
+       count(DISTINCT floor(s / 10)) / 8640.0 AS uptime
+FROM timed GROUP BY ALL"""

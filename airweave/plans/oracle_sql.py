@@ -44,4 +44,5 @@ ORACLE_SQL = {
     "response_counts": FS.RESPONSE_ROW_COUNTS_SQL,
     "plan_observation_windows": FS.OBSERVATION_WINDOWS_SQL,
     "station_exceedance_days": FS.STATION_EXCEEDANCE_SQL,
+    "node_uptime_daily": DS.NODE_UPTIME_SQL,
 }

@@ -114,3 +114,24 @@ def test_exceedance_days_with_custom_limits(spark):
                                         "first_exceedance": date(2023, 1, 2)}
     assert (got[("A", "PM10", 2024)]["exceedance_days"], got[("A", "PM10", 2024)]["first_exceedance"]) == (0, None)
     assert (got[("B", "NO2", 2023)]["days"], got[("B", "NO2", 2023)]["max_mean_value"]) == (0, None)
+
+
+def test_daily_uptime_counts_slots_once(spark):
+    from datetime import date, datetime
+
+    from airweave.operators import packets as P
+
+    # Made-up delivery log: a replayed seq, two packets in one 10 s slot, a
+    # resend under a new seq, a packet rounding into the next day, and bodies
+    # without a node name or a time.
+    at = datetime(2024, 1, 1)
+    ms = 1704067200000  # 2024-01-01T00:00:00Z
+    log = [(1, "n1", ms), (1, "n1", ms), (2, "n1", ms + 4000), (3, "n1", ms + 10000), (4, "n1", ms + 10000),
+           (5, "n1", ms + 86399600), (6, "n2", ms + 20000)]
+    rows = [(seq, at, "packet", f'{{"node_id": "{node}", "timestamp": {t}}}') for seq, node, t in log]
+    rows += [(7, at, "packet", '{"timestamp": 1}'), (8, at, "packet", '{"node_id": "n1"}'), (9, at, "packet", "[1]")]
+    messages = spark.createDataFrame(rows, "seq bigint, received_at timestamp, kind string, body string")
+    got = {(r["node_name"], r["day"]): (r["packets"], r["filled_slots"], r["expected_slots"], r["uptime"])
+           for r in P.daily_uptime(messages).collect()}
+    assert got == {("n1", date(2024, 1, 1)): (4, 2, 8640, 2 / 8640), ("n1", date(2024, 1, 2)): (1, 1, 8640, 1 / 8640),
+                   ("n2", date(2024, 1, 1)): (1, 1, 8640, 1 / 8640)}
