@@ -47,6 +47,12 @@ def readings_hourly(spark: SparkSession, root: str) -> DataFrame:
     return RD.readings_hourly(t["packet_readings"], t["packet_headers"], t["sensor_versions"], t["node_registry"])
 
 
+def sensor_signal_drift(spark: SparkSession, root: str, baseline_days: int = 7) -> DataFrame:
+    """Per sensor version and day, mean signal resistance against the version's first full week."""
+    t = _tables(spark, root, "packet_headers", "packet_readings")
+    return RD.signal_drift(t["packet_readings"], t["packet_headers"], baseline_days)
+
+
 def extract_attrs(spark: SparkSession, root: str) -> DataFrame:
     """The eleven environment measures of every stored packet as numbers."""
     return RD.extract_attrs(_tables(spark, root, "packet_headers")["packet_headers"])

@@ -209,3 +209,21 @@ SELECT node_name, CAST(make_timestamp(s * 1000000) AS DATE) AS day, count(*) AS
        count(DISTINCT floor(s / 10)) AS filled_slots, CAST(8640 AS BIGINT) AS expected_slots,
        count(DISTINCT floor(s / 10)) / 8640.0 AS uptime
 FROM timed GROUP BY ALL"""
+
+# Daily mean r1 per sensor version (one reading per sensor and device time)
+# against the mean over the seven days after its first reading day.
+SIGNAL_DRIFT_SQL = """WITH r AS (
+  SELECT pr.sensor_id, h.sensor_ts AS ts, avg(pr.r1) AS r1
+  FROM packet_readings pr JOIN packet_headers h ON pr.packet_id = h.id
+  WHERE pr.sensor_id IS NOT NULL AND h.sensor_ts IS NOT NULL AND pr.r1 IS NOT NULL GROUP BY ALL
+),
+d AS (SELECT sensor_id, CAST(ts AS DATE) AS day, count(*) AS readings, sum(r1) AS total FROM r GROUP BY ALL),
+f AS (SELECT sensor_id, CAST(min(day) + 1 AS DATE) AS baseline_start FROM d GROUP BY ALL),
+b AS (
+  SELECT d.sensor_id, sum(total) / sum(readings) AS baseline FROM d JOIN f USING (sensor_id)
+  WHERE d.day BETWEEN f.baseline_start AND CAST(f.baseline_start + 6 AS DATE) GROUP BY ALL
+)
+SELECT d.sensor_id, d.day, d.readings, d.total / d.readings AS mean_signal_res, f.baseline_start,
+       b.baseline AS baseline_signal_res,
+       CASE WHEN b.baseline <> 0 THEN (d.total / d.readings) / b.baseline END AS relative_signal_res
+FROM d JOIN f USING (sensor_id) LEFT JOIN b USING (sensor_id)"""

@@ -45,4 +45,5 @@ ORACLE_SQL = {
     "plan_observation_windows": FS.OBSERVATION_WINDOWS_SQL,
     "station_exceedance_days": FS.STATION_EXCEEDANCE_SQL,
     "node_uptime_daily": DS.NODE_UPTIME_SQL,
+    "sensor_signal_drift": DS.SIGNAL_DRIFT_SQL,
 }

@@ -135,3 +135,31 @@ def test_daily_uptime_counts_slots_once(spark):
            for r in P.daily_uptime(messages).collect()}
     assert got == {("n1", date(2024, 1, 1)): (4, 2, 8640, 2 / 8640), ("n1", date(2024, 1, 2)): (1, 1, 8640, 1 / 8640),
                    ("n2", date(2024, 1, 1)): (1, 1, 8640, 1 / 8640)}
+
+
+def test_signal_drift_baseline_is_the_week_after_the_first_day(spark):
+    from datetime import date, datetime
+
+    from airweave.operators import readings as RD
+
+    # Made-up stored packets: sensor 1 fitted on Jan 1 (partial day), a
+    # resend stored under two packet ids, readings inside and after the
+    # baseline week; sensor 2 has only its first day.
+    times = {10: datetime(2024, 1, 1, 23), 11: datetime(2024, 1, 2, 1), 12: datetime(2024, 1, 2, 1),
+             13: datetime(2024, 1, 8, 5), 14: datetime(2024, 1, 9, 5), 15: datetime(2024, 1, 1, 3), 16: None}
+    headers = spark.createDataFrame([(k, v) for k, v in times.items()], "id bigint, sensor_ts timestamp")
+    readings = spark.createDataFrame(
+        [(1, 10, 1, 500.0), (2, 11, 1, 100.0), (3, 12, 1, 100.0), (4, 13, 1, 300.0), (5, 14, 1, 400.0),
+         (6, 15, 2, 50.0), (7, 16, 1, 999.0), (8, 14, None, 1.0), (9, 13, 1, None)],
+        "id bigint, packet_id bigint, sensor_id bigint, r1 double")
+    got = {(r["sensor_id"], r["day"]): r.asDict() for r in RD.signal_drift(readings, headers).collect()}
+    assert set(got) == {(1, date(2024, 1, 1)), (1, date(2024, 1, 2)), (1, date(2024, 1, 8)), (1, date(2024, 1, 9)),
+                        (2, date(2024, 1, 1))}
+    assert got[(1, date(2024, 1, 2))]["readings"] == 1
+    for day, mean in ((date(2024, 1, 1), 500.0), (date(2024, 1, 8), 300.0), (date(2024, 1, 9), 400.0)):
+        row = got[(1, day)]
+        assert (row["mean_signal_res"], row["baseline_start"], row["baseline_signal_res"]) == (
+            mean, date(2024, 1, 2), 200.0)
+        assert row["relative_signal_res"] == mean / 200.0
+    assert (got[(2, date(2024, 1, 1))]["baseline_signal_res"], got[(2, date(2024, 1, 1))]["relative_signal_res"]) == (
+        None, None)
