@@ -53,6 +53,11 @@ def sensor_signal_drift(spark: SparkSession, root: str, baseline_days: int = 7)
     return RD.signal_drift(t["packet_readings"], t["packet_headers"], baseline_days)
 
 
+def sensor_drift_alerts(spark: SparkSession, root: str, band: float = 0.2, min_days: int = 3) -> DataFrame:
+    """Sensor versions whose relative signal stays outside a band for several consecutive days."""
+    return RD.drift_alerts(sensor_signal_drift(spark, root), band, min_days)
+
+
 def extract_attrs(spark: SparkSession, root: str) -> DataFrame:
     """The eleven environment measures of every stored packet as numbers."""
     return RD.extract_attrs(_tables(spark, root, "packet_headers")["packet_headers"])

@@ -227,3 +227,12 @@ SELECT d.sensor_id, d.day, d.readings, d.total / d.readings AS mean_signal_res,
        b.baseline AS baseline_signal_res,
        CASE WHEN b.baseline <> 0 THEN (d.total / d.readings) / b.baseline END AS relative_signal_res
 FROM d JOIN f USING (sensor_id) LEFT JOIN b USING (sensor_id)"""
+
+# Runs of three or more consecutive days with relative signal outside 0.8..1.2.
+DRIFT_ALERTS_SQL = """WITH o AS (
+  SELECT sensor_id, day, relative_signal_res AS rel FROM (""" + SIGNAL_DRIFT_SQL + """) WHERE abs(relative_signal_res - 1) > 0.2
+),
+n AS (SELECT *, CAST(day - CAST(row_number() OVER (PARTITION BY sensor_id ORDER BY day) AS INTEGER) AS DATE) AS run FROM o)
+SELECT sensor_id, min(day) AS first_day, max(day) AS last_day, count(*) AS days, min(rel) AS min_relative,
+       max(rel) AS max_relative
+FROM n GROUP BY sensor_id, run HAVING count(*) >= 3"""

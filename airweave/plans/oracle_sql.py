@@ -46,4 +46,5 @@ ORACLE_SQL = {
     "station_exceedance_days": FS.STATION_EXCEEDANCE_SQL,
     "node_uptime_daily": DS.NODE_UPTIME_SQL,
     "sensor_signal_drift": DS.SIGNAL_DRIFT_SQL,
+    "sensor_drift_alerts": DS.DRIFT_ALERTS_SQL,
 }

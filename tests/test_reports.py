@@ -163,3 +163,22 @@ def test_signal_drift_baseline_is_the_week_after_the_first_day(spark):
         assert row["relative_signal_res"] == mean / 200.0
     assert (got[(2, date(2024, 1, 1))]["baseline_signal_res"], got[(2, date(2024, 1, 1))]["relative_signal_res"]) == (
         None, None)
+
+
+def test_drift_alerts_need_consecutive_days_outside_the_band(spark):
+    from datetime import date, timedelta
+
+    from airweave.operators import readings as RD
+
+    # Made-up daily ratios: sensor 1 has a three-day run, a day back in band,
+    # then two days out; sensor 2 has four days out with a missing day after two.
+    d0 = date(2024, 1, 1)
+    ratios = {1: [1.3, 1.25, 0.7, 1.0, 1.5, 1.5], 2: [0.5, 0.5, None, 0.5, 0.5]}
+    rows = [(sensor, d0 + timedelta(days=i), r) for sensor, values in ratios.items() for i, r in enumerate(values)
+            if r is not None]
+    drift = spark.createDataFrame(rows, "sensor_id bigint, day date, relative_signal_res double")
+    got = [r.asDict() for r in RD.drift_alerts(drift, band=0.2, min_days=3).collect()]
+    assert got == [{"sensor_id": 1, "first_day": d0, "last_day": d0 + timedelta(days=2), "days": 3,
+                    "min_relative": 0.7, "max_relative": 1.3}]
+    two_day = {(r["sensor_id"], r["first_day"]) for r in RD.drift_alerts(drift, band=0.2, min_days=2).collect()}
+    assert two_day == {(1, d0), (1, d0 + timedelta(days=4)), (2, d0), (2, d0 + timedelta(days=3))}
