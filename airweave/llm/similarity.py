@@ -24,6 +24,7 @@ nothing. A component is named by its smallest ``doc_id``.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -38,6 +39,9 @@ from airweave.llm.tables import read_table, row_key, written
 # Shingles whose counts are shared with all tasks, the most common first.
 COUNTED_SHINGLES = 200_000
 
+# Sets that a task keeps while it compares pairs.
+REMEMBERED_SETS = 10_000
+
 # Shingles counted at once within a task.
 _COUNT_AT_ONCE = 4_000_000
 
@@ -140,15 +144,15 @@ def similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
     """The rows of ``pairs(a, b)`` whose sets are similar, by their texts in ``texts(node, text)``."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        node, of_node = None, np.zeros(0)
+        # A text is in many pairs of one task.
+        known = lru_cache(REMEMBERED_SETS)(lambda text: shingle_set(text, words))
         for batch in batches:
             keep = []
-            for a, text_a, text_b in zip(batch["a"], batch["text_a"], batch["text_b"], strict=True):
-                if a != node:
-                    node, of_node = a, shingle_set(text_a, words)
-                other = shingle_set(text_b, words)
-                both = len(np.intersect1d(of_node, other, assume_unique=True))
-                keep.append(100 * both >= percent * (len(of_node) + len(other) - both))
+            for text_a, text_b in zip(batch["text_a"], batch["text_b"], strict=True):
+                small, large = sorted((known(text_a), known(text_b)), key=len)
+                at = np.minimum(np.searchsorted(large, small), len(large) - 1)
+                both = np.count_nonzero(large[at] == small)
+                keep.append(100 * both >= percent * (len(small) + len(large) - both))
             yield batch.loc[keep, ["a", "b"]]
 
     with_b = pairs.join(texts.selectExpr("node AS b", "text AS text_b"), "b")
