@@ -70,7 +70,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         levels.append(jumps)
     inner = messages.selectExpr("tree_id AS t", "parent_id AS p").where("p IS NOT NULL")
     leaves = jumps.where("up IS NULL").join(inner, F.expr("tree_id <=> t AND node = p"), "left_anti")
-    rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.expr("total / steps DESC"), "node"))
+    rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.expr("total / steps").desc(), "node"))
     paths = leaves.withColumn("rank", rank).where(F.col("rank") <= branches)
     paths = paths.selectExpr("tree_id", "node AS leaf_id", "node", "steps AS place")
     for level, jump in reversed(list(enumerate(levels[:-1]))):
