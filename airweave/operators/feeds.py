@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airweave.functions.joins import without_keys
+
 KEY = ["station", "pollutant", "ts"]
 ORDER = ["fetch_seq", "pos"]
 MISSING = -1
@@ -66,7 +68,7 @@ def insert_new(table: DataFrame, rows: DataFrame, origin: str) -> DataFrame:
     the batch falls in. Each row records its ``origin`` and delivery order.
     """
     batch = reduce_first(rows, origin)
-    return batch.join(with_month(table).select("month", *KEY), ["month", *KEY], "left_anti")
+    return without_keys(batch, with_month(table), ["month", *KEY])
 
 
 def _touched(table: DataFrame, batch: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ def merge_last(table: DataFrame, batch: DataFrame) -> DataFrame:
     dynamic partition overwrite leaves them as they are.
     """
     current = _touched(table, batch)
-    kept = current.join(batch.select("month", *KEY), ["month", *KEY], "left_anti")
+    kept = without_keys(current, batch, ["month", *KEY])
     return kept.unionByName(batch.select(*kept.columns))
 
 

@@ -26,13 +26,17 @@ RESIDUAL_ATTRS = ("map_filter(m, (k, v) -> NOT (startswith(k, 'S') OR endswith(k
 
 NODE_NAME = J.string_value(J.field("m", "node_id"))
 # Device time: epoch milliseconds rounded half up to a whole second, UTC.
-SENSOR_TS = f"timestamp_seconds(floor(({J.number_as_decimal(J.field('m', 'timestamp'), 6)} + 500) / 1000))"
+DEVICE_MS = J.number_as_decimal(J.field("m", "timestamp"), 6)
+# First and last epoch millisecond of the years 1 to 9999; a time outside them is no device time.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_499
+SENSOR_TS = (f"CASE WHEN {DEVICE_MS} BETWEEN {FIRST_MS} AND {LAST_MS} "
+             f"THEN timestamp_seconds(floor(({DEVICE_MS} + 500) / 1000)) END")
 HEADER_VALUES = {name: J.number_as_double(J.field("m", key)) for name, key in (("p", "P"), ("t", "T"), ("rh", "RH"))}
 # Why a packet object has no usable header, or NULL.
 HEADER_REASON = (f"CASE WHEN {NODE_NAME} IS NULL THEN 'missing key' "
                  f"WHEN NOT {J.is_number(J.field('m', 'timestamp'))} THEN 'missing key' "
                  f"WHEN NOT ({J.has_key('m', 'P')} AND {J.has_key('m', 'T')} AND {J.has_key('m', 'RH')}) "
-                 f"THEN 'missing key' END")
+                 f"THEN 'missing key' WHEN ({SENSOR_TS}) IS NULL THEN 'bad timestamp' END")
 
 
 def slot_value(digits: str, suffix: str) -> str:
@@ -52,7 +56,7 @@ SLOTS_COMPLETE = ("forall(slot_values, s -> " + " AND ".join(
 
 # First failing rule of packet ingest: invalid body, unknown node, missing key.
 INGEST_REASON = (f"CASE WHEN body_reason IS NOT NULL THEN body_reason WHEN NOT known THEN 'unknown node' "
-                 f"WHEN ({HEADER_REASON}) IS NOT NULL THEN 'missing key' "
+                 f"WHEN ({HEADER_REASON}) IS NOT NULL THEN {HEADER_REASON} "
                  f"WHEN NOT {SLOTS_COMPLETE} THEN 'missing key' END")
 
 # One struct per fitted slot: label as it ends, r1, r2 rounded half away from zero, volt.
@@ -76,7 +80,7 @@ def extract_packet_headers(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         *[f"{sql} AS {name}" for name, sql in HEADER_VALUES.items()])
     rejects = packets.where("reason IS NOT NULL").selectExpr(
         "seq", "kind", "reason",
-        f"CASE WHEN body_reason IS NOT NULL THEN {BODY_DETAIL} ELSE 'node_id, timestamp, P, T or RH missing' END "
+        f"CASE WHEN body_reason IS NOT NULL THEN {BODY_DETAIL} ELSE 'node_id, timestamp, P, T or RH missing or timestamp out of range' END "
         "AS detail")
     return good, rejects
 

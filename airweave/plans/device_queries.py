@@ -145,7 +145,7 @@ def approx_active_nodes_daily(spark: SparkSession, root: str) -> DataFrame:
     rows = _tables(spark, root, "device_messages")["device_messages"].where(F.col("kind") == "packet")
     parsed = rows.selectExpr(f"{J.parse_object('body')} AS m").selectExpr(
         f"{J.string_value(J.field('m', 'node_id'))} AS node", f"{J.number_as_decimal(J.field('m', 'timestamp'), 6)} AS ms")
-    usable = parsed.where(F.col("node").isNotNull() & F.col("ms").isNotNull())
+    usable = parsed.where(F.col("node").isNotNull() & F.col("ms").between(P.FIRST_MS, P.LAST_MS))
     day = F.to_date(F.timestamp_seconds(F.floor(F.col("ms") / 1000)))
     return usable.groupBy(day.alias("day")).agg(
         F.approx_count_distinct("node", 0.01).alias("nodes"), F.count(F.lit(1)).alias("packets"))
@@ -174,8 +174,10 @@ def check_coordinates(spark: SparkSession, root: str) -> DataFrame:
     control = M.parse_control(_tables(spark, root, "device_messages")["device_messages"])
     regs = control.where("kind = 'register' AND m IS NOT NULL")
     rounded = regs.selectExpr("seq", "node_name", f"{V.round_coordinate_sql('lat_exact', 9)} AS lat4",
-                              f"{V.round_coordinate_sql('lon_exact', 9)} AS lon4")
-    reason = V.coordinate_reason_sql("lat4", "lon4")
+                              f"{V.round_coordinate_sql('lon_exact', 9)} AS lon4",
+                              f"{V.round_coordinate_sql('lat_exact', 38)} AS lat_wide",
+                              f"{V.round_coordinate_sql('lon_exact', 38)} AS lon_wide")
+    reason = V.coordinate_reason_sql("lat_wide", "lon_wide")
     return rounded.selectExpr("seq", "node_name", "lat4", "lon4", f"({reason}) IS NULL AS ok", f"{reason} AS reason")
 
 
@@ -319,7 +321,7 @@ def append_packets(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root, "device_messages", *STORED)
     warehouse = Warehouse(work_dir(spark, "packets"))
     stored = t["packet_headers"].withColumn("sensor_date", F.to_date("sensor_ts"))
-    append_new(spark, warehouse, "packet", stored, ["sensor_date", "id"])
+    append_new(spark, warehouse, "packet", stored, ["id"])
     D.seed_registry(spark, warehouse, t["node_registry"], t["sensor_versions"])
     D.apply_registry_job(spark, warehouse, t["device_messages"])
     D.ingest_packets_job(spark, warehouse, t["device_messages"])
@@ -338,7 +340,7 @@ def upsert_readings(spark: SparkSession, root: str) -> DataFrame:
     dates = t["packet_headers"].select(F.col("id").alias("packet_id"), F.to_date("sensor_ts").alias("sensor_date"))
     stored = t["packet_readings"].join(dates, "packet_id", "left").select(
         "packet_id", "sensor_id", "r1", "r2", "volt", "sensor_date")
-    append_new(spark, warehouse, "packet_data", stored, ["sensor_date", "packet_id", "sensor_id"])
+    append_new(spark, warehouse, "packet_data", stored, ["packet_id", "sensor_id"])
     D.apply_registry_job(spark, warehouse, t["device_messages"])
     D.ingest_packets_job(spark, warehouse, t["device_messages"])
     slots = warehouse.read(spark, "sensor").select(F.col("id").alias("sensor_id"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airweave.functions.joins import without_keys
 from airweave.operators import feeds as FD
 from airweave.plans.warehouse import Warehouse, quarantine
 from airweave.sources import bulletins as B
@@ -38,7 +39,7 @@ def insert_observations_job(spark: SparkSession, warehouse: Warehouse, rows: Dat
     """First write wins: append the keys the table does not hold, each with its earliest value."""
     batch = FD.reduce_first(rows, origin).checkpoint(eager=True)
     current = _months_of(spark, warehouse, batch)
-    new = batch.join(current.select("month", *FD.KEY), ["month", *FD.KEY], "left_anti")
+    new = without_keys(batch, current, ["month", *FD.KEY])
     warehouse.write(new, "observation", "append")
 
 

@@ -20,7 +20,7 @@ norm AS (
 lines AS (
   SELECT fetch_seq, pos, station, pollutant, CAST(d AS TIMESTAMP) + to_hours(hour % 24) AS ts, value
   FROM norm
-  WHERE station IS NOT NULL AND pollutant IS NOT NULL AND value IS NOT NULL AND d IS NOT NULL
+  WHERE value IS NOT NULL AND d IS NOT NULL
     AND hour BETWEEN 1 AND 24
 ),
 fetches AS (

@@ -1,7 +1,7 @@
 """The stored tables of one deployment, as Parquet folders under one root.
 
-``node`` and ``sensor`` are small dimensions rewritten whole (after being
-materialised); ``packet`` and ``packet_data`` are facts partitioned by
+``node`` and ``sensor`` are small dimensions rewritten whole, together, as a new
+version that becomes current in one step; ``packet`` and ``packet_data`` are facts partitioned by
 ``sensor_date``; ``observation`` is partitioned by ``month``; ``quarantine``
 keeps every rejected message, line or pair with its reason. Appends add only
 rows whose key is new and merges overwrite only the partitions they touch, so
@@ -10,12 +10,15 @@ a rerun of a job leaves the tables as they were.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from airweave.functions.joins import without_keys
+
 # Stored layouts, as Spark DDL.
 TABLE_DDL = {
     "node": "id BIGINT, node_name STRING, description STRING, active BOOLEAN, lat DECIMAL(6,4), "
@@ -32,10 +35,23 @@ TABLE_DDL = {
 }
 PARTITIONS = {"packet": ["sensor_date"], "packet_data": ["sensor_date"], "observation": ["month"],
               "quarantine": ["source"]}
+# Tables that change together: a job that stops between them leaves the old version of both.
+REGISTRY = ("node", "sensor")
+VERSION_DDL = "version BIGINT, folder STRING"
 # Large tables whose writes are rebalanced by partition before the files are written.
 REBALANCED = {"packet", "packet_data", "observation"}
 
 
+def read_if_present(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The Parquet table at ``path``, empty if there is none; any other failure is raised."""
+    try:
+        return spark.read.schema(ddl).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ddl)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Locations of the stored tables under ``root``."""
@@ -47,16 +63,35 @@ class Warehouse:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The table's rows; a table never written yet reads as empty."""
-        try:
-            return spark.read.schema(TABLE_DDL[table]).parquet(self.path(table))
-        except AnalysisException:
+        if table not in REGISTRY:
+            return read_if_present(spark, self.path(table), TABLE_DDL[table])
+        current = self.registry_version(spark)
+        if current is None:
             return self.empty(spark, table)
+        return spark.read.schema(TABLE_DDL[table]).parquet(self.path(f"registry/{current['folder']}/{table}"))
+
+    def registry_version(self, spark: SparkSession) -> Row | None:
+        """The newest complete version of the registry tables."""
+        versions = read_if_present(spark, self.path("registry_versions"), VERSION_DDL)
+        return versions.orderBy(F.desc("version"), "folder").first()
+
+    def write_registry(self, spark: SparkSession, node: DataFrame, sensor: DataFrame) -> None:
+        """Replace both registry tables: they become current when their version is recorded."""
+        current = self.registry_version(spark)
+        version = 1 + (current["version"] if current else 0)
+        folder = f"{version}-{uuid.uuid4().hex[:12]}"
+        for table, frame in zip(REGISTRY, (node, sensor)):
+            columns = self.empty(spark, table).columns
+            frame.select(*columns).write.parquet(self.path(f"registry/{folder}/{table}"))
+        recorded = spark.createDataFrame([(version, folder)], VERSION_DDL).coalesce(1)
+        recorded.write.mode("append").parquet(self.path("registry_versions"))
 
     def empty(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.createDataFrame([], TABLE_DDL[table])
 
-    def write(self, frame: DataFrame, table: str, mode: str) -> None:
-        """Write ``frame`` in the table's layout; ``overwrite`` replaces touched partitions only.
+    def write(self, frame: DataFrame, table: str, mode: str, whole: bool = False) -> None:
+        """Write ``frame`` in the table's layout; ``overwrite`` replaces touched partitions
+        only, or the ``whole`` table.
 
         Fact rows are rebalanced on the partition columns first: adaptive
         execution then writes files of a useful size, grouping a date's rows
@@ -67,7 +102,8 @@ class Warehouse:
         rows = frame.select(*columns)
         if table in REBALANCED:
             rows = rows.hint("rebalance", *partitions)
-        rows.write.mode(mode).partitionBy(*partitions).parquet(self.path(table))
+        replaced = "static" if whole else "dynamic"
+        rows.write.mode(mode).option("partitionOverwriteMode", replaced).partitionBy(*partitions).parquet(self.path(table))
 
 
 def create_tables(spark: SparkSession, root: str, reset: bool = False) -> Warehouse:
@@ -79,7 +115,10 @@ def create_tables(spark: SparkSession, root: str, reset: bool = False) -> Wareho
     """
     warehouse = Warehouse(root)
     for table in TABLE_DDL:
-        warehouse.write(warehouse.empty(spark, table), table, "overwrite" if reset else "ignore")
+        if table not in REGISTRY:
+            warehouse.write(warehouse.empty(spark, table), table, "overwrite" if reset else "ignore", whole=True)
+    if reset or warehouse.registry_version(spark) is None:
+        warehouse.write_registry(spark, *(warehouse.empty(spark, table) for table in REGISTRY))
     return warehouse
 
 
@@ -89,8 +128,7 @@ def append_new(spark: SparkSession, warehouse: Warehouse, table: str, rows: Data
     When the key includes the partition column, dynamic partition pruning
     limits the anti-join to the partitions the new rows fall in.
     """
-    existing = warehouse.read(spark, table).select(*key)
-    warehouse.write(rows.join(existing, key, "left_anti"), table, "append")
+    warehouse.write(without_keys(rows, warehouse.read(spark, table), key), table, "append")
 
 
 def quarantine(spark: SparkSession, warehouse: Warehouse, source: str, rejects: DataFrame, key: str,

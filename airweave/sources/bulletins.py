@@ -58,7 +58,7 @@ def normalize_bulletin(rows: DataFrame, tz: str = "UTC", hour24: str = "same_day
                        missing: int | None = -1) -> tuple[DataFrame, DataFrame]:
     """Bulletin lines to ``(fetch_seq, pos, station, pollutant, ts, value)`` and rejected lines.
 
-    Station and pollutant are kept exactly as given. Lines with pos 0 (a
+    Station and pollutant are kept exactly as given, missing ones too. Lines with pos 0 (a
     fetch that returned nothing) are not lines and are skipped.
     """
     lines = rows.where(F.col("pos") >= 1)
@@ -66,8 +66,7 @@ def normalize_bulletin(rows: DataFrame, tz: str = "UTC", hour24: str = "same_day
     date = bulletin_date(F.col("data"))
     value = bulletin_value(F.col("valore"), missing)
     reason = (
-        F.when(F.col("stazione").isNull() | F.col("inquinante").isNull(), F.lit("missing station or pollutant"))
-        .when(F.col("valore").isNull(), F.lit("missing value"))
+        F.when(F.col("valore").isNull(), F.lit("missing value"))
         .when((F.col("valore") != F.lit(MISSING_TEXT)) & value.isNull(), F.lit("bad value"))
         .when(date.isNull(), F.lit("bad date"))
         .when(hour.isNull(), F.lit("bad hour"))

@@ -82,7 +82,9 @@ def land_responses(spark: SparkSession, requests: DataFrame, transport: Callable
     try:
         landed = spark.read.schema(LANDED_SCHEMA).parquet(landing)
         todo = requests.join(landed.where("ok").select("request_id"), "request_id", "left_anti")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         todo = requests
     fetched = fetch_responses(todo, transport, tasks).checkpoint(eager=True)
     fetched.where("ok").write.mode("append").parquet(landing)

@@ -13,7 +13,9 @@ from airweave.operators import feeds as FD
 from airweave.operators import packets as P
 from airweave.operators import readings as RD
 from airweave.operators import registry as R
+from airweave.plans import device_jobs as DJ
 from airweave.plans import feed_jobs as FJ
+from airweave.plans.warehouse import Warehouse, create_tables
 from airweave.schemas import (BULLETIN_ROWS, DEVICE_MESSAGES, NODE_REGISTRY, OBSERVATION_RESPONSES,
                               SENSOR_VERSIONS)
 from airweave.sources import bulletins as B
@@ -245,3 +247,52 @@ def test_first_write_insert_is_idempotent(spark, repeat):
     assert [r["value"] for r in table.collect()] == [-1]
     merged = FD.upsert(table, accepted, "observation_backfill").collect()
     assert [r["value"] for r in merged] == [41]
+
+
+def test_lines_without_station_or_pollutant_are_stored_once(spark, tmp_path):
+    warehouse = create_tables(spark, str(tmp_path / "w"))
+    rows = [(1, 1, None, "2022-07-29", "5", "5"), (1, 2, "S", "2022-07-29", "6", "7")]
+    accepted, rejects = B.normalize_bulletin(bulletin(spark, rows))
+    for _ in range(2):
+        FJ.insert_observations_job(spark, warehouse, accepted)
+    stored = warehouse.read(spark, "observation").collect()
+    assert sorted((r["station"] or "", r["value"]) for r in stored) == [("", 5), ("S", 7)]
+    assert rejects.isEmpty()
+
+
+def test_an_impossible_device_time_rejects_its_packet_only(spark):
+    nodes, sensors = registry_after(spark, [(1, "register", register("n1", {}))])[:2]
+    rows = [(2, "packet", packet("n1", 1659106799500, slots=())),
+            (3, "packet", packet("n1", 1659106799500000000, slots=()))]
+    headers, _, rejects = P.ingest(messages(spark, rows), nodes, sensors)
+    assert [r["id"] for r in headers.collect()] == [2]
+    assert [(r["seq"], r["reason"]) for r in rejects.collect()] == [(3, "bad timestamp")]
+
+
+def test_a_stop_between_registry_writes_loses_no_sensor(spark, tmp_path, monkeypatch):
+    warehouse = create_tables(spark, str(tmp_path / "w"))
+    batch = messages(spark, [(1, "register", register("n1", {"S1_ID": "CO-1"}))])
+    record = Warehouse.path
+
+    def stop_at_sensor(self, table):
+        if table.endswith("/sensor") and not table.startswith("registry/1-"):
+            raise RuntimeError("stopped")
+        return record(self, table)
+
+    monkeypatch.setattr(Warehouse, "path", stop_at_sensor)
+    with pytest.raises(RuntimeError):
+        DJ.apply_registry_job(spark, warehouse, batch)
+    monkeypatch.undo()
+    assert warehouse.read(spark, "node").isEmpty()
+    DJ.apply_registry_job(spark, warehouse, batch)
+    assert (warehouse.read(spark, "node").count(), warehouse.read(spark, "sensor").count()) == (1, 1)
+
+
+def test_reset_empties_partitioned_tables(spark, tmp_path):
+    warehouse = create_tables(spark, str(tmp_path / "w"))
+    accepted, _ = B.normalize_bulletin(bulletin(spark, [(1, 1, "S", "2022-07-29", "5", "5")]))
+    FJ.insert_observations_job(spark, warehouse, accepted)
+    create_tables(spark, warehouse.root)
+    assert warehouse.read(spark, "observation").count() == 1
+    create_tables(spark, warehouse.root, reset=True)
+    assert warehouse.read(spark, "observation").isEmpty()
