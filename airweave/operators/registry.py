@@ -177,7 +177,8 @@ def apply_versions(versions: DataFrame, events: DataFrame) -> DataFrame:
 def swap_log(versions: DataFrame, events: DataFrame) -> DataFrame:
     """Each applied replacement per listed slot, with the label it removed and the one it fitted."""
     numbered = events.selectExpr("*", f"{_VERSION_NUMBER} AS ver")
-    groups = numbered.groupBy(*SLOT_KEY, "ver").agg(F.expr("max_by(description, seq)").alias("prev_label")) \
+    groups = numbered.groupBy(*SLOT_KEY, "ver").agg(
+        F.expr("max_by(description, seq)").alias("prev_label"), F.lit(True).alias("relabelled")) \
         .withColumnRenamed("ver", "prev")
     seeds = versions.where("active AND node_name IS NOT NULL").groupBy(*SLOT_KEY).agg(
         F.min("description").alias("seed_label"))
@@ -185,7 +186,7 @@ def swap_log(versions: DataFrame, events: DataFrame) -> DataFrame:
         "node_name", "slot", "seq", "received_at", "description AS new_description", "ver - 1 AS prev")
     return swaps.join(groups, [*SLOT_KEY, "prev"], "left").join(seeds, SLOT_KEY, "left").selectExpr(
         "seq", "received_at", "node_name", "slot",
-        "CASE WHEN prev = 0 THEN coalesce(prev_label, seed_label) ELSE prev_label END AS old_description",
+        "CASE WHEN prev = 0 AND relabelled IS NULL THEN seed_label ELSE prev_label END AS old_description",
         "new_description",
     ).selectExpr("*", "coalesce(old_description = new_description, false) AS same_label")
 
