@@ -10,11 +10,14 @@ Two texts link when their sets of shingles have a Jaccard similarity of
   large (heavy) ones in inverted lists of single rare shingles. The boundary is
   the size at which the estimated entries and comparisons are fewest. Sets near
   the boundary enter both.
-* Each set of a list is compared with the list's smallest member first. Sets
-  that end up in one component need no further comparison; what is left, sets of
-  one list in different components, is compared in full. So a large group of
-  copies costs a few comparisons for each copy, and no link that joins two
-  components is missed.
+* Sets of one component need no further comparison. So in each of a few turns a
+  set is compared with one member of the largest component in its lists, another
+  one each time, while that halves the pairs left. These, all pairs of one list in
+  different components, are then compared in full. A large group of near copies
+  costs a few comparisons for each copy, and no link that joins two components is
+  missed.
+* A parity sketch of each set bounds from below in how many shingles two sets
+  differ. It rules out most dissimilar pairs without their texts.
 
 Texts with equal sets are one node from the start. A text with fewer words than a
 shingle is one shingle; one without words has an empty set and links with
@@ -23,9 +26,10 @@ nothing. A component is named by its smallest ``doc_id``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -42,6 +46,9 @@ COUNTED_SHINGLES = 200_000
 # Sets that a task keeps while it compares pairs.
 REMEMBERED_SETS = 10_000
 
+# 64-bit words of a parity sketch.
+SKETCH_WORDS = 8
+
 # Shingles counted at once within a task.
 _COUNT_AT_ONCE = 4_000_000
 
@@ -54,7 +61,7 @@ def common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray
     Tasks count all their shingles and report those seen twice or more.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[np.ndarray] = []
         size = 0
         for batch in batches:
@@ -67,7 +74,7 @@ def common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray
         if held:
             yield _repeated(held)
 
-    counts = docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = docs.select("text").mapInPandas(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "shingle").limit(COUNTED_SHINGLES).toPandas().sort_values("shingle")
     return top["shingle"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
 
@@ -77,8 +84,19 @@ def _repeated(sets: list[np.ndarray]) -> pd.DataFrame:
     return pd.DataFrame({"shingle": shingles[counts > 1], "n": counts[counts > 1]})
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of ``shingles`` falls to each bit.
+
+    A shingle that two sets share changes both sketches alike, so the sketches
+    differ in no more bits than the sets do in shingles.
+    """
+    bits = 64 * SKETCH_WORDS
+    counts = np.bincount((shingles.view(np.uint64) % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits(counts & 1).view(np.int64)
+
+
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, key, node, n, rarest, scan_cost`` of every row of ``docs(doc_id, key, text)``.
+    """``doc_id, key, node, n, rarest, scan_cost, sketch`` of every row of ``docs(doc_id, key, text)``.
 
     ``node`` identifies the set, ``rarest`` are the shingles by which similar sets
     meet, the rarest first, and ``scan_cost`` is the estimated length of their lists.
@@ -93,19 +111,20 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 found = shingle_set(text, words).view(np.int64)
                 n = len(found)
                 if not n:
-                    rows.append((None, 0, [], 0))
+                    rows.append((None, 0, [], 0, None))
                     continue
                 at = np.minimum(np.searchsorted(shingles, found), max(len(shingles) - 1, 0))
                 known = shingles[at] == found if len(shingles) else np.zeros(n, bool)
                 often = np.where(known, counts[at], 1) if len(shingles) else np.ones(n, np.int64)
                 rarest = np.lexsort((found, often))[: n - -(-percent * n // 100) + 2]
                 node = int.from_bytes(blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
-                rows.append((node, n, found[rarest], int(often[rarest].sum())))
-            described = pd.DataFrame(rows, columns=["node", "n", "rarest", "scan_cost"]).astype({"node": "Int64"})
+                rows.append((node, n, found[rarest], int(often[rarest].sum()), parity_sketch(found)))
+            names = ["node", "n", "rarest", "scan_cost", "sketch"]
+            described = pd.DataFrame(rows, columns=names).astype({"node": "Int64"})
             yield pd.concat([batch[["doc_id", "key"]].reset_index(drop=True), described], axis=1)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, key long, node long, n long, rarest array<long>, scan_cost long"
+    schema = f"doc_id {id_type}, key long, node long, n long, rarest array<long>, scan_cost long, sketch array<long>"
     return docs.select("doc_id", "key", "text").mapInPandas(describe, schema)
 
 
@@ -121,7 +140,7 @@ def light_boundary(sets: DataFrame, percent: int) -> int:
 
 
 def shared_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """``list, node, n, first``: members of all lists of two or more sets, and each list's smallest member."""
+    """``list, node, n``: members of all lists of two or more sets."""
     light = light_boundary(sets, percent)
     pairs = """flatten(transform(rarest, (a, i) -> transform(slice(rarest, i + 2, size(rarest)),
         b -> xxhash64(least(a, b), greatest(a, b)))))"""
@@ -135,7 +154,7 @@ def shared_lists(sets: DataFrame, percent: int) -> DataFrame:
         small.unionByName(large)
         .selectExpr("*", f"min(node) {ends} AS first", f"max(node) {ends} AS last")
         .where("first != last")
-        .drop("last")
+        .drop("first", "last")
         .distinct()
     )
 
@@ -160,6 +179,21 @@ def similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
     return with_both.select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long")
 
 
+def list_components(lists: DataFrame, turn: int) -> DataFrame:
+    """``list, pairs, hub``: every list of ``lists(list, node, n, root)`` with several components.
+
+    ``pairs`` counts its pairs across components, ``hub`` is a member of the largest
+    one, drawn anew each ``turn`` but alike for all lists.
+    """
+    drawn = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "root", "n"))
+    parts = lists.groupBy("list", "root").agg(F.count("*").alias("size"), drawn.alias("hub"))
+    whole = parts.groupBy("list").agg(
+        F.expr("(sum(size) * sum(size) - sum(size * size)) DIV 2 AS pairs"),
+        F.expr("max_by(hub, struct(size, root)) AS hub"),
+    )
+    return whole.where("pairs > 0")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, key, n_shingles, component_id`` of every row of ``docs(doc_id, text)``; ``key`` is its ``row_key``."""
     docs = docs.select("doc_id", row_key("doc_id", "text").alias("key"), "text")
@@ -168,21 +202,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # One text for every set that is in a list.
     chosen = sets.join(lists.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
     texts = written(docs.join(chosen, "key").select("node", "text").dropDuplicates(["node"]), "similar-texts")
-    sizes = f"100 * least(n, n2) >= {percent} * greatest(n, n2)"
-
-    first = lists.where("node != first").selectExpr("first AS a", "node AS b").distinct()
-    links = written(similar(first, texts, words, percent), "similar-links")
-    roots = written(connected_components(links), "similar-roots")
-
-    placed = lists.join(roots, "node", "left").selectExpr("list", "node", "n", "coalesce(root, node) AS root")
-    mixed = placed.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    placed = written(placed.join(mixed.select("list"), "list", "left_semi"), "similar-mixed")
-    other = placed.selectExpr("list", "node AS node2", "n AS n2", "root AS root2")
-    rest = placed.join(other, "list").where(f"root < root2 AND {sizes}").selectExpr("node AS a", "node2 AS b").distinct()
-    rest = rest.join(first, ["a", "b"], "left_anti").join(first.selectExpr("a AS b", "b AS a"), ["a", "b"], "left_anti")
-    more = written(similar(rest, texts, words, percent), "similar-links")
-    roots = roots if more.isEmpty() else written(connected_components(links.unionByName(more)), "similar-roots")
 
+    lists = lists.withColumn("root", F.col("node"))
+    roots = docs.sparkSession.createDataFrame([], "node long, root long")
+    left = 0
+    for turn in count():
+        mixed = written(list_components(lists, turn), "similar-hubs")
+        left, before = mixed.agg(F.sum("pairs")).first()[0] or 0, left
+        if left <= lists.count() or turn and 2 * left > before:
+            break
+        sizes = f"100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)"
+        hubs = lists.join(mixed, "list").where(f"root != hub.root AND {sizes}").groupBy("node").agg(F.min("hub").alias("hub"))
+        links = written(similar(hubs.selectExpr("hub.node AS a", "node AS b"), texts, words, percent), "similar-links")
+        roots = joined_components(roots, links)
+        lists = written(lists.join(mixed.select("list"), "list", "left_semi").transform(placed(roots)), "similar-lists")
+
+    more = written(similar(pairs_across(lists, sets, percent), texts, words, percent), "similar-links")
+    roots = roots if more.isEmpty() else joined_components(roots, more)
     named = sets.join(roots, "node", "left").selectExpr("doc_id", "key", "n", "coalesce(root, node) AS root")
     smallest = named.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     return named.join(smallest, "root", "left").selectExpr(
@@ -190,6 +226,30 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
+def joined_components(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``node, root`` after ``links(a, b)`` join the components of ``roots(node, root)``."""
+    known = roots.selectExpr("node AS a", "root AS b")
+    return written(connected_components(known.unionByName(links)), "similar-roots")
+
+
+def placed(roots: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Gives each row of a table of lists the current root of its node."""
+    return lambda lists: lists.drop("root").join(roots, "node", "left").selectExpr(
+        "list", "node", "n", "coalesce(root, node) AS root"
+    )
+
+
+def pairs_across(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: sets of one list in different components that may be similar by their sizes and sketches."""
+    mixed = lists.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    sketches = sets.select("node", "sketch").dropDuplicates(["node"])
+    members = written(lists.join(mixed.select("list"), "list", "left_semi").join(sketches, "node"), "similar-mixed")
+    other = members.selectExpr("list", "node AS node2", "n AS n2", "root AS root2", "sketch AS sketch2")
+    differ = " + ".join(f"bit_count(sketch[{i}] ^ sketch2[{i}])" for i in range(SKETCH_WORDS))
+    near = f"100 * least(n, n2) >= {percent} * greatest(n, n2) AND {100 + percent} * ({differ}) <= {100 - percent} * (n + n2)"
+    return members.join(other, "list").where(f"root < root2 AND {near}").selectExpr("node AS a", "node2 AS b").distinct()
+
+
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` but for near duplicates: of each component the smallest ``doc_id`` stays.
 
