@@ -96,10 +96,9 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, key, node, n, rarest, scan_cost, sketch`` of every row of ``docs(doc_id, key, text)``.
+    """``doc_id, key, node, n, rarest, sketch`` of every row of ``docs(doc_id, key, text)``.
 
-    ``node`` identifies the set, ``rarest`` are the shingles by which similar sets
-    meet, the rarest first, and ``scan_cost`` is the estimated length of their lists.
+    ``node`` identifies the set and ``rarest`` are the shingles by which similar sets meet.
     """
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, words))
 
@@ -111,52 +110,62 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 found = shingle_set(text, words).view(np.int64)
                 n = len(found)
                 if not n:
-                    rows.append((None, 0, [], 0, None))
+                    rows.append((None, 0, [], None))
                     continue
                 at = np.minimum(np.searchsorted(shingles, found), max(len(shingles) - 1, 0))
                 known = shingles[at] == found if len(shingles) else np.zeros(n, bool)
                 often = np.where(known, counts[at], 1) if len(shingles) else np.ones(n, np.int64)
                 rarest = np.lexsort((found, often))[: n - -(-percent * n // 100) + 2]
                 node = int.from_bytes(blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
-                rows.append((node, n, found[rarest], int(often[rarest].sum()), parity_sketch(found)))
-            names = ["node", "n", "rarest", "scan_cost", "sketch"]
+                rows.append((node, n, found[rarest], parity_sketch(found)))
+            names = ["node", "n", "rarest", "sketch"]
             described = pd.DataFrame(rows, columns=names).astype({"node": "Int64"})
             yield pd.concat([batch[["doc_id", "key"]].reset_index(drop=True), described], axis=1)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, key long, node long, n long, rarest array<long>, scan_cost long, sketch array<long>"
+    schema = f"doc_id {id_type}, key long, node long, n long, rarest array<long>, sketch array<long>"
     return docs.select("doc_id", "key", "text").mapInPandas(describe, schema)
 
 
-def light_boundary(sets: DataFrame, percent: int) -> int:
+def shared_shingles(sets: DataFrame) -> DataFrame:
+    """``node, n, rarest, scan_cost``: each distinct set with those of its rarest shingles that another set has there too.
+
+    ``scan_cost`` is the length of these shingles' lists.
+    """
+    nodes = written(sets.where("n > 1").dropDuplicates(["node"]).select("node", "n", "rarest"), "similar-nodes")
+    entries = nodes.selectExpr("node", "n", "explode(rarest) AS shingle")
+    shared = entries.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
+    return entries.join(shared, "shingle").groupBy("node", "n").agg(
+        F.collect_list("shingle").alias("rarest"), F.sum("often").alias("scan_cost")
+    )
+
+
+def light_boundary(nodes: DataFrame, percent: int) -> int:
     """The largest size of a light set, chosen by the estimated cost of the lists."""
     subsets = "size(rarest) * (size(rarest) - 1) / 2"
     costs = [
         F.expr(f"sum(CASE WHEN n <= {x} THEN {subsets} ELSE 0 END + CASE WHEN 100 * n >= {percent * x} THEN scan_cost ELSE 0 END)")
         for x in _BOUNDARIES
     ]
-    found = sets.agg(*[cost.alias(str(x)) for x, cost in zip(_BOUNDARIES, costs, strict=True)]).first()
+    found = nodes.agg(*[cost.alias(str(x)) for x, cost in zip(_BOUNDARIES, costs, strict=True)]).first()
     return min(_BOUNDARIES, key=lambda x: found[str(x)] or 0)
 
 
 def shared_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """``list, node, n``: members of all lists of two or more sets."""
-    light = light_boundary(sets, percent)
+    """``list, node, n``: members of the lists of two or more sets; of lists with equal members one stays."""
+    nodes = written(shared_shingles(sets), "similar-shared")
+    light = light_boundary(nodes, percent)
     pairs = """flatten(transform(rarest, (a, i) -> transform(slice(rarest, i + 2, size(rarest)),
         b -> xxhash64(least(a, b), greatest(a, b)))))"""
     # A set of one shingle has no pair. It can only equal another such set, which is the same node.
-    small = sets.where(f"n BETWEEN 2 AND {light}").selectExpr(f"explode({pairs}) AS list", "node", "n")
-    large = sets.where(f"n > 1 AND 100 * n >= {percent * light}").selectExpr(
-        "explode(slice(rarest, 1, size(rarest) - 1)) AS list", "node", "n"
-    )
-    ends = "OVER (PARTITION BY list)"
-    return (
-        small.unionByName(large)
-        .selectExpr("*", f"min(node) {ends} AS first", f"max(node) {ends} AS last")
-        .where("first != last")
-        .drop("first", "last")
-        .distinct()
+    small = nodes.where(f"n <= {light}").selectExpr(f"explode({pairs}) AS list", "node", "n")
+    large = nodes.where(f"100 * n >= {percent * light}").selectExpr("explode(rarest) AS list", "node", "n")
+    entries = small.unionByName(large)
+    members = entries.groupBy("list").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.bit_xor(F.xxhash64("node")).alias("mix")
     )
+    chosen = members.where("low != high").groupBy("low", "high", "mix").agg(F.min("list").alias("list"))
+    return entries.join(chosen.select("list"), "list", "left_semi")
 
 
 def similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
