@@ -53,17 +53,18 @@ def initial_versions(sensor_versions: DataFrame, node_registry: DataFrame) -> Da
 
 # ----------------------------------------------------------- validation
 
+# With messages of one kind alone, misspelt slot keys count as unlisted and missing attrs as empty.
 _REGISTER_REASON = f"""CASE
   WHEN m IS NULL THEN 'invalid body'
-  WHEN bad_slot_keys > 0 THEN 'bad slot key'
+  WHEN both_kinds AND bad_slot_keys > 0 THEN 'bad slot key'
   WHEN ({coordinate_reason_sql('lat4', 'lon4')}) IS NOT NULL THEN 'bad coordinates'
   WHEN node_name IS NULL OR NOT has_description THEN 'missing key'
-  WHEN size(slots) > 0 AND attrs_obj IS NULL THEN 'missing key'
+  WHEN both_kinds AND size(slots) > 0 AND attrs_obj IS NULL THEN 'missing key'
 END"""
 
 _REPLACE_REASON = """CASE
   WHEN m IS NULL THEN 'invalid body'
-  WHEN bad_slot_keys > 0 THEN 'bad slot key'
+  WHEN both_kinds AND bad_slot_keys > 0 THEN 'bad slot key'
   WHEN NOT (coalesce(in_state, false) OR coalesce(registered_from < seq, false)) THEN 'unknown node'
   WHEN size(slots) = 0 THEN 'no slots'
   WHEN attrs_obj IS NULL THEN 'missing key'
@@ -78,10 +79,12 @@ def validate_control(control: DataFrame, known_nodes: DataFrame,
     replacement must name a node that is known, or registered by a valid
     registration with a lower seq in the same batch. Reasons, first that
     applies: invalid body, bad slot key, unknown node, bad coordinates, no
-    slots, missing key.
+    slots, missing key. With one kind alone, slot keys and a registration's
+    attrs reject nothing.
     """
     control = control.where(F.col("kind").isin(*kinds)).selectExpr(
-        "*", f"{round_coordinate_sql('lat_exact', 9)} AS lat4", f"{round_coordinate_sql('lon_exact', 9)} AS lon4")
+        "*", f"{round_coordinate_sql('lat_exact', 9)} AS lat4", f"{round_coordinate_sql('lon_exact', 9)} AS lon4",
+        f"{str(len(kinds) > 1).lower()} AS both_kinds")
     control = control.withColumn("pre_reason", J.col(f"CASE WHEN kind = 'register' THEN {_REGISTER_REASON} END"))
     registered = (control.where("kind = 'register' AND pre_reason IS NULL")
                   .groupBy("node_name").agg(F.min("seq").alias("registered_from")))
@@ -89,7 +92,7 @@ def validate_control(control: DataFrame, known_nodes: DataFrame,
     lookup = known.join(registered, "node_name", "full")
     checked = control.join(lookup, "node_name", "left").withColumn(
         "reason", J.col(f"CASE WHEN kind = 'register' THEN pre_reason ELSE {_REPLACE_REASON} END"))
-    return checked.drop("pre_reason", "in_state", "registered_from")
+    return checked.drop("both_kinds", "pre_reason", "in_state", "registered_from")
 
 
 def control_rejects(validated: DataFrame) -> DataFrame:

@@ -335,21 +335,13 @@ def append_packets(spark: SparkSession, root: str) -> DataFrame:
 def upsert_readings(spark: SparkSession, root: str) -> DataFrame:
     """Stored readings plus the new ones, one row per (packet, slot); the newer row wins."""
     t = _tables(spark, root, "device_messages", *STORED)
-    warehouse = Warehouse(work_dir(spark, "readings"))
-    D.seed_registry(spark, warehouse, t["node_registry"], t["sensor_versions"])
+    warehouse = _log_job(spark, root, t)
+    slots = warehouse.read(spark, "sensor").select(F.col("id").alias("sensor_id"), F.col("name").alias("slot"))
     dates = t["packet_headers"].select(F.col("id").alias("packet_id"), F.to_date("sensor_ts").alias("sensor_date"))
-    stored = t["packet_readings"].join(dates, "packet_id", "left").select(
-        "packet_id", "sensor_id", "r1", "r2", "volt", "sensor_date")
-    append_new(spark, warehouse, "packet_data", stored, ["packet_id", "sensor_id"])
-    D.apply_registry_job(spark, warehouse, t["device_messages"])
-    D.ingest_packets_job(spark, warehouse, t["device_messages"])
-    slots = warehouse.read(spark, "sensor").select(F.col("id").alias("sensor_id"),
-                                                                      F.col("name").alias("slot"))
-    rows = warehouse.read(spark, "packet_data").join(slots, "sensor_id", "left")
-    keyed = rows.where(F.col("slot").isNotNull()).groupBy("packet_id", "slot").agg(
-        F.max_by(F.struct("r1", "r2", "volt"), "sensor_id").alias("r")).select(
-        "packet_id", "slot", "r.r1", "r.r2", "r.volt")
-    return keyed.unionByName(rows.where(F.col("slot").isNull()).select("packet_id", "slot", "r1", "r2", "volt"))
+    stored = t["packet_readings"].join(dates, "packet_id", "left").join(slots, "sensor_id", "left")
+    D.keep_older_readings(warehouse, stored, warehouse.read(spark, "packet_data").join(slots, "sensor_id"))
+    return warehouse.read(spark, "packet_data").join(slots, "sensor_id", "left").select(
+        "packet_id", "slot", "r1", "r2", "volt")
 
 
 def late_packets(spark: SparkSession, root: str, max_lag_seconds: int = 3600) -> DataFrame:

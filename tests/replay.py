@@ -90,7 +90,7 @@ def load_registry(node_rows, sensor_rows) -> Registry:
     return registry
 
 
-def _register(registry: Registry, seq, body, slots):
+def _register(registry: Registry, seq, body, slots, both_kinds):
     lat, lon = body.get("lat"), body.get("lon")
     lat4 = round4(lat) if is_number(lat) else None
     lon4 = round4(lon) if is_number(lon) else None
@@ -98,7 +98,7 @@ def _register(registry: Registry, seq, body, slots):
         return "bad coordinates"
     if not isinstance(body.get("node_id"), str) or "description" not in body:
         return "missing key"
-    if slots and not isinstance(body.get("attrs"), dict):
+    if both_kinds and slots and not isinstance(body.get("attrs"), dict):
         return "missing key"
     name = body["node_id"]
     description = body["description"] if isinstance(body["description"], str) else None
@@ -145,11 +145,12 @@ def apply_control(registry: Registry, message, kinds=("register", "replace")):
     if body is None:
         return "invalid body"
     keys = list(body)
-    if any(k.startswith("S") and k.endswith("_ID") and not SLOT.match(k) for k in keys):
+    both_kinds = len(kinds) > 1
+    if both_kinds and any(k.startswith("S") and k.endswith("_ID") and not SLOT.match(k) for k in keys):
         return "bad slot key"
     slots = [k for k in keys if SLOT.match(k)]
     if kind == "register":
-        return _register(registry, seq, body, slots)
+        return _register(registry, seq, body, slots, both_kinds)
     return _replace(registry, seq, message["received_at"], body, slots)
 
 

@@ -296,3 +296,29 @@ def test_reset_empties_partitioned_tables(spark, tmp_path):
     assert warehouse.read(spark, "observation").count() == 1
     create_tables(spark, warehouse.root, reset=True)
     assert warehouse.read(spark, "observation").isEmpty()
+
+
+def test_newer_readings_replace_stored_ones_of_their_packet_and_slot(spark, tmp_path):
+    warehouse = Warehouse(str(tmp_path / "w"))
+    day = date(2024, 3, 1)
+    new = spark.createDataFrame([(1, 10, 9.0, 9, 9.0, day)], "packet_id long, sensor_id long, r1 double, r2 long, "
+                                                           "volt double, sensor_date date")
+    warehouse.write(new, "packet_data", "append")
+    stored = spark.createDataFrame(
+        [(1, 1, 11, "S1_ID", 1.0, day), (2, 2, 11, "S1_ID", 2.0, day), (3, 2, 12, "S1_ID", 3.0, day),
+         (4, 3, 99, None, 4.0, None), (5, 3, 98, None, 5.0, None)],
+        "id long, packet_id long, sensor_id long, slot string, r1 double, sensor_date date"
+    ).selectExpr("*", "1L AS r2", "1D AS volt")
+    DJ.keep_older_readings(warehouse, stored, new.selectExpr("packet_id", "'S1_ID' AS slot"))
+    got = sorted((r["packet_id"], r["r1"]) for r in warehouse.read(spark, "packet_data").collect())
+    assert got == [(1, 9.0), (2, 3.0), (3, 4.0), (3, 5.0)]
+
+
+def test_one_kind_alone_ignores_misspelt_slot_keys(spark):
+    nodes, sensors = empty_registry(spark)
+    body = {"node_id": "n1", "description": None, "lat": 46.0, "lon": 11.0, "S1_ID": "NO2", "Sx_ID": "CO"}
+    state = R.initial_nodes(nodes), R.initial_versions(sensors, nodes), messages(spark, [(1, "register", body)])
+    _, versions, rejects, _ = R.apply_batch(*state, kinds=("register",))
+    assert [(r["slot"], r["description"], r["attrs"]) for r in versions.collect()] == [("S1_ID", "NO2", "{}")]
+    assert rejects.count() == 0
+    assert [r["reason"] for r in R.apply_batch(*state)[2].collect()] == ["bad slot key"]
