@@ -11,7 +11,8 @@ Anchors whose surrounding 32 bytes are unique cannot lie in a repeated window
 and go first; nothing else is left out.
 
 The other suffixes are sorted within their task and exchanged front-coded: each
-carries only what differs from the one before. A loser tree merges the sorted runs
+carries only what differs from the one before, and its place in the run, since an
+exchange keeps no order. A loser tree merges the sorted runs
 of a bucket. It knows how long a prefix each contender shares with the last
 winner and never compares those bytes again. Suffixes that share an anchor's bytes
 come out next to each other, and the windows they serve are compared there.
@@ -28,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,7 +165,7 @@ class LoserTree:
         return run
 
 
-_RUN = "bucket int, run string, shared int, tail binary, left binary, key long, first int"
+_RUN = "bucket int, run long, at int, shared int, tail binary, left binary, key long, first int"
 
 
 def sorted_runs(docs: DataFrame, kept: DataFrame, buckets: int) -> DataFrame:
@@ -173,6 +175,8 @@ def sorted_runs(docs: DataFrame, kept: DataFrame, buckets: int) -> DataFrame:
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[tuple] = []
+        # No other task uses these numbers.
+        run = TaskContext.get().partitionId() << 32
         for batch in batches:
             for row in batch.itertuples():
                 text = _bytes(row.text)
@@ -180,28 +184,29 @@ def sorted_runs(docs: DataFrame, kept: DataFrame, buckets: int) -> DataFrame:
                     suffix = text[place : last + LENGTH]
                     held.append((int(gram) % buckets, suffix, text[first:place], row.key, first))
                 if len(held) >= RUN_SUFFIXES:
-                    yield _front_coded(held)
+                    yield _front_coded(held, run)
                     held = []
+                    run += 1
         if held:
-            yield _front_coded(held)
+            yield _front_coded(held, run)
 
     return joined.select("key", "text", "first", "last", "place", "gram").mapInPandas(sort, _RUN)
 
 
-def _front_coded(suffixes: list[tuple]) -> pd.DataFrame:
+def _front_coded(suffixes: list[tuple], run: int) -> pd.DataFrame:
     suffixes.sort()
     rows, before, in_bucket = [], b"", -1
-    name = f"{suffixes[0][3]}/{suffixes[0][4]}/{len(suffixes)}"
-    for bucket, suffix, left, key, first in suffixes:
+    for at, (bucket, suffix, left, key, first) in enumerate(suffixes):
         shared = common_prefix(before, suffix, 0) if bucket == in_bucket else 0
-        rows.append((bucket, name, shared, suffix[shared:], left, key, first))
+        rows.append((bucket, run, at, shared, suffix[shared:], left, key, first))
         before, in_bucket = suffix, bucket
-    return pd.DataFrame(rows, columns=["bucket", "run", "shared", "tail", "left", "key", "first"])
+    return pd.DataFrame(rows, columns=["bucket", "run", "at", "shared", "tail", "left", "key", "first"])
 
 
 def merge_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-    """Spans ``key, start, end`` of repeated windows among the suffixes of one bucket."""
-    runs: dict[str, list] = defaultdict(list)
+    """Spans ``key, start, end`` of repeated windows among the suffixes of one bucket, in any order."""
+    rows = rows.sort_values(["run", "at"])
+    runs: dict[int, list] = defaultdict(list)
     for row in zip(rows["run"], rows["shared"], rows["tail"], rows["left"], rows["key"], rows["first"], strict=True):
         runs[row[0]].append((row[1], row[2], row[3:]))
     spans: list[tuple[int, int, int]] = []

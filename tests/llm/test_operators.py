@@ -31,6 +31,19 @@ def test_long_repeats_are_removed_as_brute_force_says(documents):
         assert bytes(row.kept) == bytes(b for i, b in enumerate(text) if i not in gone)
 
 
+def test_suffixes_of_a_bucket_may_arrive_in_any_order(documents):
+    passage = prose(150, 3)
+    texts = [f"{prose(90, 20 + i)} {passage} {prose(90, 40 + i)}" for i in range(8)]
+    docs = documents(texts).selectExpr("doc_id AS key", "text")
+    rows = suffixes.sorted_runs(docs, suffixes.find_anchors(docs), 1).toPandas()
+    found = suffixes.merge_bucket(rows.sample(frac=1, random_state=5))
+    for key, text in enumerate(texts, 1):
+        spans = found[found["key"] == key]
+        begin = text.index(passage)
+        assert spans["start"].min() <= begin
+        assert spans["end"].max() >= begin + len(passage)
+
+
 def test_loser_tree_merges_and_tells_shared_prefixes():
     draw = random.Random(4)
     runs, everything = [], []
