@@ -10,7 +10,11 @@ equal distances. Windows in a row share an anchor, and one suffix serves them al
 Anchors whose surrounding 32 bytes are unique cannot lie in a repeated window
 and go first; nothing else is left out.
 
-The other suffixes are sorted within their task and exchanged front-coded: each
+Anchors with equal texts around them, from their first window's start to their last
+one's end, are counted by digest. All their windows are repeated, however many copies
+there are, and only one of them is compared with the anchor's other surroundings.
+
+Those suffixes are sorted within their task and exchanged front-coded: each
 carries only what differs from the one before, and its place in the run, since an
 exchange keeps no order. A loser tree merges the sorted runs
 of a bucket. It knows how long a prefix each contender shares with the last
@@ -24,6 +28,7 @@ surroundings, not with its copies.
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -81,18 +86,33 @@ def _bytes(text: str | None) -> bytes:
 
 
 def find_anchors(docs: DataFrame) -> DataFrame:
-    """``key, first, last, place, gram`` of every anchor in ``docs(key, text)``."""
+    """``key, first, last, place, gram, around`` of every anchor in ``docs(key, text)``.
+
+    ``around`` is a digest of all bytes of the anchor's windows.
+    """
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for key, text in zip(batch["key"], batch["text"], strict=True):
-                data = np.frombuffer(_bytes(text), dtype=np.uint8)
+                raw = _bytes(text)
+                data = np.frombuffer(raw, dtype=np.uint8)
                 firsts, lasts, places = anchors(data)
                 if len(firsts):
+                    bounds = zip(firsts.tolist(), (lasts + LENGTH).tolist(), strict=True)
+                    digests = b"".join(hashlib.blake2b(raw[a:b], digest_size=8).digest() for a, b in bounds)
                     columns = {"first": firsts, "last": lasts, "place": places, "gram": gram_keys(data, places)}
-                    yield pd.DataFrame({"key": key, **columns})
+                    yield pd.DataFrame({"key": key, **columns, "around": np.frombuffer(digests, dtype=np.int64)})
+
+    schema = "key long, first int, last int, place int, gram long, around long"
+    return docs.select("key", "text").mapInPandas(find, schema)
 
-    return docs.select("key", "text").mapInPandas(find, "key long, first int, last int, place int, gram long")
+
+def surroundings(found: DataFrame) -> DataFrame:
+    """``gram, around, copies, key, first, last, place``: one anchor of each surroundings, and how many have them."""
+    one = F.expr("min(struct(key, first, last, place)) AS one")
+    return found.groupBy("gram", "around").agg(F.count("*").alias("copies"), one).select(
+        "gram", "around", "copies", "one.*"
+    )
 
 
 def common_prefix(a: bytes, b: bytes, start: int) -> int:
@@ -165,75 +185,82 @@ class LoserTree:
         return run
 
 
-_RUN = "bucket int, run long, at int, shared int, tail binary, left binary, key long, first int"
+_RUN = "bucket int, run long, at int, shared int, tail binary, left binary, key long, first int, copies long"
 
 
-def sorted_runs(docs: DataFrame, kept: DataFrame, buckets: int) -> DataFrame:
-    """Front-coded sorted runs of the suffixes of ``docs(key, text)`` at the anchors ``kept``."""
-    places = kept.groupBy("key").agg(F.collect_set(F.struct("first", "last", "place", "gram")).alias("found"))
-    joined = docs.join(places.select("key", "found.first", "found.last", "found.place", "found.gram"), "key")
+def sorted_runs(docs: DataFrame, distinct: DataFrame, buckets: int) -> DataFrame:
+    """Front-coded sorted runs of the suffixes of ``docs(key, text)`` at anchors of ``distinct`` surroundings."""
+    names = ["first", "last", "place", "gram", "copies"]
+    places = distinct.groupBy("key").agg(F.collect_set(F.struct(*names)).alias("found"))
+    joined = docs.join(places.select("key", *(F.col(f"found.{name}") for name in names)), "key")
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[tuple] = []
+        # A repeated row gives the same suffixes again.
+        held: set[tuple] = set()
         # No other task uses these numbers.
         run = TaskContext.get().partitionId() << 32
         for batch in batches:
             for row in batch.itertuples():
                 text = _bytes(row.text)
-                for first, last, place, gram in zip(row.first, row.last, row.place, row.gram, strict=True):
+                found = zip(row.first, row.last, row.place, row.gram, row.copies, strict=True)
+                for first, last, place, gram, copies in found:
                     suffix = text[place : last + LENGTH]
-                    held.append((int(gram) % buckets, suffix, text[first:place], row.key, first))
+                    held.add((int(gram) % buckets, suffix, text[first:place], row.key, first, copies))
                 if len(held) >= RUN_SUFFIXES:
                     yield _front_coded(held, run)
-                    held = []
+                    held = set()
                     run += 1
         if held:
             yield _front_coded(held, run)
 
-    return joined.select("key", "text", "first", "last", "place", "gram").mapInPandas(sort, _RUN)
+    return joined.select("key", "text", *names).mapInPandas(sort, _RUN)
 
 
-def _front_coded(suffixes: list[tuple], run: int) -> pd.DataFrame:
-    suffixes.sort()
+def _front_coded(suffixes: set[tuple], run: int) -> pd.DataFrame:
     rows, before, in_bucket = [], b"", -1
-    for at, (bucket, suffix, left, key, first) in enumerate(suffixes):
+    for at, (bucket, suffix, left, key, first, copies) in enumerate(sorted(suffixes)):
         shared = common_prefix(before, suffix, 0) if bucket == in_bucket else 0
-        rows.append((bucket, run, at, shared, suffix[shared:], left, key, first))
+        rows.append((bucket, run, at, shared, suffix[shared:], left, key, first, copies))
         before, in_bucket = suffix, bucket
-    return pd.DataFrame(rows, columns=["bucket", "run", "at", "shared", "tail", "left", "key", "first"])
+    return pd.DataFrame(rows, columns=["bucket", "run", "at", "shared", "tail", "left", "key", "first", "copies"])
 
 
 def merge_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-    """Spans ``key, start, end`` of repeated windows among the suffixes of one bucket, in any order."""
+    """Spans ``key, start, end`` of repeated windows in surroundings without copies, from one bucket in any order."""
     rows = rows.sort_values(["run", "at"])
     runs: dict[int, list] = defaultdict(list)
-    for row in zip(rows["run"], rows["shared"], rows["tail"], rows["left"], rows["key"], rows["first"], strict=True):
+    columns = (rows[name] for name in ("run", "shared", "tail", "left", "key", "first", "copies"))
+    for row in zip(*columns, strict=True):
         runs[row[0]].append((row[1], row[2], row[3:]))
     spans: list[tuple[int, int, int]] = []
-    group: dict[tuple[bytes, bytes], list[tuple[int, int]]] = {}
-    for shared, suffix, (left, key, first) in LoserTree([iter(run) for run in runs.values()]):
+    group: dict[tuple[bytes, bytes], tuple[int, int, int]] = {}
+    for shared, suffix, (left, *owner) in LoserTree([iter(run) for run in runs.values()]):
         if shared < GRAM and group:
             spans += repeated_windows(group)
             group = {}
-        group.setdefault((left, suffix), []).append((key, first))
+        group[left, suffix] = tuple(owner)
     spans += repeated_windows(group)
     return pd.DataFrame(spans, columns=["key", "start", "end"])
 
 
-def repeated_windows(group: dict[tuple[bytes, bytes], list[tuple[int, int]]]) -> Iterator[tuple[int, int, int]]:
-    """Spans covered by windows that occur twice among texts around one anchor, with their owners."""
-    if len(group) == 1 and len(next(iter(group.values()))) == 1:
+def repeated_windows(group: dict[tuple[bytes, bytes], tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """Spans covered by windows that occur twice among texts around one anchor.
+
+    ``group`` has the key, first window and number of copies of each text. Spans
+    of texts with copies are not given, since those are repeated as a whole.
+    """
+    if len(group) < 2:
         return
     hashes = [window_hashes(np.frombuffer(left + suffix, dtype=np.uint8)) for left, suffix in group]
-    copies = np.repeat([len(owners) for owners in group.values()], [len(h) for h in hashes])
+    weights = np.repeat([copies for _, _, copies in group.values()], [len(h) for h in hashes])
     _, which = np.unique(np.concatenate(hashes), return_inverse=True)
-    repeated = np.bincount(which, weights=copies)[which] > 1
+    repeated = np.bincount(which, weights=weights)[which] > 1
     at = 0
-    for owners, own in zip(group.values(), hashes, strict=True):
+    for (key, first, copies), own in zip(group.values(), hashes, strict=True):
         flags = repeated[at : at + len(own)]
         at += len(own)
-        edges = np.flatnonzero(np.diff(np.concatenate(([False], flags, [False])))).reshape(-1, 2).tolist()
-        for key, first in owners:
+        if copies == 1:
+            edges = np.flatnonzero(np.diff(np.concatenate(([False], flags, [False])))).reshape(-1, 2).tolist()
             for begin, end in edges:
                 yield key, first + begin, first + end - 1 + LENGTH
 
@@ -258,9 +285,13 @@ def repeated_substrings(docs: DataFrame) -> DataFrame:
     found = written(find_anchors(docs), "suffix-anchors")
     common = found.groupBy("gram").count().where("count > 1").select("gram")
     kept = written(found.join(common, "gram", "left_semi"), "suffix-kept")
-    buckets = max(1, kept.count() // BUCKET_SUFFIXES)
-    runs = sorted_runs(docs, kept, buckets)
-    return runs.groupBy("bucket").applyInPandas(merge_bucket, "key long, start int, end int")
+    distinct = written(surroundings(kept), "suffix-surroundings")
+    copied = kept.join(distinct.where("copies > 1").select("gram", "around"), ["gram", "around"], "left_semi")
+    whole = copied.select("key", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
+    differing = distinct.groupBy("gram").count().where("count > 1").select("gram")
+    compared = distinct.join(differing, "gram", "left_semi")
+    runs = sorted_runs(docs, compared, max(1, compared.count() // BUCKET_SUFFIXES))
+    return runs.groupBy("bucket").applyInPandas(merge_bucket, "key long, start int, end int").unionByName(whole)
 
 
 def without_repeated_substrings(docs: DataFrame) -> DataFrame:

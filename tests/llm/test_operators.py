@@ -35,7 +35,7 @@ def test_suffixes_of_a_bucket_may_arrive_in_any_order(documents):
     passage = prose(150, 3)
     texts = [f"{prose(90, 20 + i)} {passage} {prose(90, 40 + i)}" for i in range(8)]
     docs = documents(texts).selectExpr("doc_id AS key", "text")
-    rows = suffixes.sorted_runs(docs, suffixes.find_anchors(docs), 1).toPandas()
+    rows = suffixes.sorted_runs(docs, suffixes.surroundings(suffixes.find_anchors(docs)), 1).toPandas()
     found = suffixes.merge_bucket(rows.sample(frac=1, random_state=5))
     for key, text in enumerate(texts, 1):
         spans = found[found["key"] == key]
@@ -44,6 +44,21 @@ def test_suffixes_of_a_bucket_may_arrive_in_any_order(documents):
         assert spans["end"].max() >= begin + len(passage)
 
 
+def test_copies_of_a_text_are_merged_as_one(documents, monkeypatch):
+    merge = suffixes.merge_bucket
+
+    def merge_few(rows):
+        assert len(rows) < 40
+        return merge(rows)
+
+    monkeypatch.setattr(suffixes, "merge_bucket", merge_few)
+    text = prose(200, 1)
+    texts = [text] * 60 + [prose(50, 2) + text[:600] + prose(50, 3)]
+    found = {r.doc_id: r for r in suffixes.without_repeated_substrings(documents(texts)).collect()}
+    assert all(found[i].n_removed == len(text) for i in range(1, 61))
+    assert 600 <= found[61].n_removed < 610
+
+
 def test_loser_tree_merges_and_tells_shared_prefixes():
     draw = random.Random(4)
     runs, everything = [], []
