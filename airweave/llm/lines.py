@@ -1,11 +1,11 @@
-"""Line deduplication by winnowed line hashes.
+"""Line deduplication by hashed pairs of lines.
 
-Lines with a word are hashed, blank ones skipped, and every ``GRAM`` lines in a
-row form a gram. Of every ``WINDOW`` grams in a row the one with the smallest hash
-is a fingerprint, so any run of ``GRAM + WINDOW - 1`` lines that occurs twice has a
-fingerprint in common. Each later occurrence of a fingerprint is joined with its
-first (by ``doc_id``, then place), the match is extended line by line both ways,
-and the later run is deleted. The first run stays, also within one document.
+Lines with a word are hashed, blank ones skipped, and every two lines in a row form
+a pair. Each pair is looked up in a table of the first occurrences (by ``doc_id``,
+then place) of all pairs, and deleted if it stands elsewhere before. So every later
+run of two or more lines goes as a whole, also if parts of it stood first in
+different contexts. The first occurrence of every line stays, also within one
+document.
 
 Lines are compared without white space at their ends. Null texts have no lines.
 Repeated rows (equal ``doc_id`` and text) count as one document.
@@ -22,75 +22,39 @@ from pyspark.sql import functions as F
 
 from airweave.llm.tables import read_table, row_key, written
 
-GRAM = 2
-WINDOW = 3
-
 
 def line_hashes(docs: DataFrame) -> DataFrame:
     """``doc_id, key, lines array<long>``: hashes of the non-blank lines of ``docs(doc_id, key, text)``."""
     lines = "filter(transform(split(text, '\\\\n'), line -> trim(BOTH ' \\t\\r' FROM line)), line -> line != '')"
     return docs.selectExpr("doc_id", "key", f"transform({lines}, line -> xxhash64(line)) AS lines").where(
-        F.size("lines") >= GRAM
+        F.size("lines") > 1
     )
 
 
-def fingerprints(lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the grams that winnowing selects, the last of equal minima."""
-    grams = lines[: len(lines) - GRAM + 1].copy()
-    for i in range(1, GRAM):
-        grams = grams * np.int64(0x2545F4914F6CDD1D) + lines[i : len(lines) - GRAM + 1 + i]
-    width = min(WINDOW, len(grams))
-    windows = np.lib.stride_tricks.sliding_window_view(grams[::-1], width)
-    chosen = np.unique(len(grams) - 1 - (np.arange(len(windows)) + windows.argmin(axis=1)))
-    return grams[chosen], chosen
+def passages(lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, starts and ends of the passages of a text that are looked up: its pairs of lines."""
+    starts = np.arange(len(lines) - 1)
+    return lines[:-1] * np.int64(0x2545F4914F6CDD1D) + lines[1:], starts, starts + 2
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """``key, start, end``: runs of non-blank lines of ``docs(doc_id, key, text)`` that stand elsewhere before."""
-    hashed = written(line_hashes(docs).dropDuplicates(["key"]), "line-hashes")
 
     def select(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [fingerprints(np.asarray(lines)) for lines in batch["lines"]]
-            rows = batch[["doc_id", "key"]].loc[batch.index.repeat([len(p) for _, p in found])].reset_index(drop=True)
-            grams, places = (np.concatenate(part) for part in zip(*found, strict=True))
-            yield rows.assign(gram=grams, place=places.astype(np.int32))
+            found = [passages(np.asarray(lines)) for lines in batch["lines"]]
+            counts = [len(hashes) for hashes, _, _ in found]
+            rows = batch[["doc_id", "key"]].loc[batch.index.repeat(counts)].reset_index(drop=True)
+            hashes, starts, ends = (np.concatenate(part) for part in zip(*found, strict=True))
+            yield rows.assign(passage=hashes, start=starts.astype(np.int32), end=ends.astype(np.int32))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    selected = written(
-        hashed.mapInPandas(select, f"doc_id {id_type}, key long, gram long, place int"), "line-fingerprints"
-    )
-    first = selected.groupBy("gram").agg(F.expr("min(struct(doc_id, key, place)) AS first"), F.count("*").alias("n"))
-    matches = (
-        selected.join(first.where("n > 1"), "gram")
-        .where("NOT struct(doc_id, key, place) <=> first")
-        # Fingerprints of one run share their first document and their distance from it.
-        .groupBy("key", F.expr("first.key AS source"), F.expr("place - first.place AS shift"))
-        .agg(F.sort_array(F.collect_set("place")).alias("places"))
-    )
-    matches = matches.join(hashed.select("key", "lines"), "key").join(
-        hashed.selectExpr("key AS source", "lines AS source_lines"), "source"
-    )
-
-    def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for row in batch.itertuples():
-                rows += [(row.key, *run) for run in equal_runs(row.lines, row.source_lines, row.shift, row.places)]
-            yield pd.DataFrame(rows, columns=["key", "start", "end"])
-
-    return matches.select("key", "lines", "source_lines", "shift", "places").mapInPandas(
-        extend, "key long, start int, end int"
-    )
-
-
-def equal_runs(lines: np.ndarray, source: np.ndarray, shift: int, places: np.ndarray) -> list[tuple[int, int]]:
-    """Runs around ``places`` in which ``lines[i] == source[i - shift]``, extended as far as that holds."""
-    begin, end = max(0, shift), min(len(lines), len(source) + shift)
-    equal = lines[begin:end] == source[begin - shift : end - shift]
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], equal, [False])))).reshape(-1, 2) + begin
-    held = np.searchsorted(places, edges[:, 0]) < np.searchsorted(places, edges[:, 1])
-    return [(int(a), int(b)) for a, b in edges[held] if b - a >= GRAM]
+    schema = f"doc_id {id_type}, key long, passage long, start int, end int"
+    selected = written(line_hashes(docs).mapInPandas(select, schema), "line-passages")
+    place = "struct(doc_id, key, start)"
+    first = selected.groupBy("passage").agg(F.expr(f"min({place})").alias("first"), F.count("*").alias("n"))
+    later = selected.join(first.where("n > 1"), "passage").where(f"NOT {place} <=> first")
+    return later.select("key", "start", "end")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -93,6 +93,20 @@ def test_later_runs_of_lines_are_deleted(documents):
     assert [rows[i].text for i in range(1, 7)] == [texts[0], "other\nend", texts[2], None, "", "b\nc\nd\ne"]
 
 
+def test_every_later_pair_of_lines_is_deleted(documents):
+    draw = random.Random(8)
+    texts = [[draw.choice("abcdefghijklmnop") for _ in range(draw.randint(2, 9))] for _ in range(40)]
+    seen, expected = set(), []
+    for text in texts:
+        gone = set()
+        for i, pair in enumerate(zip(text, text[1:])):
+            gone |= {i, i + 1} if pair in seen else set()
+            seen.add(pair)
+        expected.append("\n".join(line for i, line in enumerate(text) if i not in gone))
+    rows = lines.without_repeated_lines(documents(["\n".join(text) for text in texts])).collect()
+    assert [row.text for row in sorted(rows, key=lambda row: row.doc_id)] == expected
+
+
 def test_tokens_equal_the_library(documents):
     tokenizers = pytest.importorskip("tokenizers")
     library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
