@@ -1,10 +1,11 @@
-"""Line deduplication by hashed pairs of lines.
+"""Line deduplication by hashed lines and pairs of lines.
 
 Lines with a word are hashed, blank ones skipped, and every two lines in a row form
 a pair. Each pair is looked up in a table of the first occurrences (by ``doc_id``,
 then place) of all pairs, and deleted if it stands elsewhere before. So every later
 run of two or more lines goes as a whole, also if parts of it stood first in
-different contexts. The first occurrence of every line stays, also within one
+different contexts. Long lines, and texts of one line, are looked up by themselves as
+well; a short line alone may be shared by chance and stays. The first occurrence of every line stays, also within one
 document.
 
 Lines are compared without white space at their ends. Null texts have no lines.
@@ -22,19 +23,35 @@ from pyspark.sql import functions as F
 
 from airweave.llm.tables import read_table, row_key, written
 
+# A line is long from so many words, or so many characters where words are not spaced.
+LONG_WORDS = 50
+LONG_CHARS = 300
+
+_MIX = np.int64(0x2545F4914F6CDD1D)
+
 
 def line_hashes(docs: DataFrame) -> DataFrame:
-    """``doc_id, key, lines array<long>``: hashes of the non-blank lines of ``docs(doc_id, key, text)``."""
+    """``doc_id, key, lines array<long>, long array<boolean>`` of the non-blank lines of ``docs(doc_id, key, text)``."""
     lines = "filter(transform(split(text, '\\\\n'), line -> trim(BOTH ' \\t\\r' FROM line)), line -> line != '')"
-    return docs.selectExpr("doc_id", "key", f"transform({lines}, line -> xxhash64(line)) AS lines").where(
-        F.size("lines") > 1
+    long = (
+        f"length(line) >= {LONG_CHARS} OR "
+        f"(length(line) >= {2 * LONG_WORDS - 1} AND size(split(line, '\\\\s+')) >= {LONG_WORDS})"
+    )
+    found = docs.selectExpr(
+        "doc_id", "key", f"transform({lines}, line -> struct(xxhash64(line) AS hash, {long} AS long)) AS found"
     )
+    return found.where(F.size("found") > 0).selectExpr("doc_id", "key", "found.hash AS lines", "found.long AS long")
 
 
-def passages(lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, starts and ends of the passages of a text that are looked up: its pairs of lines."""
+def passages(lines: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, starts and ends of the passages of a text that are looked up: pairs of lines, and long lines."""
     starts = np.arange(len(lines) - 1)
-    return lines[:-1] * np.int64(0x2545F4914F6CDD1D) + lines[1:], starts, starts + 2
+    alone = np.flatnonzero(long)
+    if len(lines) == 1 and not len(alone):
+        # A short text is compared with other whole texts only.
+        return lines * _MIX, np.array([0]), np.array([1])
+    hashes = np.concatenate((lines[:-1] * _MIX + lines[1:], lines[alone]))
+    return hashes, np.concatenate((starts, alone)), np.concatenate((starts + 2, alone + 1))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -42,7 +59,10 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
     def select(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [passages(np.asarray(lines)) for lines in batch["lines"]]
+            found = [
+                passages(np.asarray(lines), np.asarray(long, dtype=bool))
+                for lines, long in zip(batch["lines"], batch["long"], strict=True)
+            ]
             counts = [len(hashes) for hashes, _, _ in found]
             rows = batch[["doc_id", "key"]].loc[batch.index.repeat(counts)].reset_index(drop=True)
             hashes, starts, ends = (np.concatenate(part) for part in zip(*found, strict=True))
@@ -51,7 +71,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, key long, passage long, start int, end int"
     selected = written(line_hashes(docs).mapInPandas(select, schema), "line-passages")
-    place = "struct(doc_id, key, start)"
+    place = "struct(doc_id, key, start, end)"
     first = selected.groupBy("passage").agg(F.expr(f"min({place})").alias("first"), F.count("*").alias("n"))
     later = selected.join(first.where("n > 1"), "passage").where(f"NOT {place} <=> first")
     return later.select("key", "start", "end")

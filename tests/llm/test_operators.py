@@ -107,6 +107,13 @@ def test_every_later_pair_of_lines_is_deleted(documents):
     assert [row.text for row in sorted(rows, key=lambda row: row.doc_id)] == expected
 
 
+def test_later_long_lines_and_texts_of_one_line_are_deleted(documents):
+    long, unspaced = prose(50, 1), "文字" * 150
+    texts = [f"a\n{long}\nb", long, f"c\n{long}\nd", unspaced, f"e\n{unspaced}", "short text", "short text", "f\nshort text"]
+    rows = {r.doc_id: r for r in lines.without_repeated_lines(documents(texts)).collect()}
+    assert [rows[i].text for i in range(1, 9)] == [texts[0], "", "c\nd", unspaced, "e", "short text", "", texts[7]]
+
+
 def test_tokens_equal_the_library(documents):
     tokenizers = pytest.importorskip("tokenizers")
     library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
