@@ -2,7 +2,7 @@
 
 Every page mixes the layouts that sites use for the same parts: semantic
 elements or plain ``div``s, class names or none, comments inside or after the
-article. Elements of the main text carry the attribute ``data-main``, which the
+article, or text directly in the body that only line breaks part. Elements of the main text carry the attribute ``data-main``, which the
 model reads as label only.
 """
 
@@ -89,5 +89,12 @@ def labelled_pages(count: int, seed: int = 7) -> Iterator[str]:
         if draw.random() < 0.3:
             blocks.insert(draw.randint(0, len(blocks)), part(draw.choice(["links", "prose"])))
         before, after = ([part(draw.choice(["links", "prose"])) for _ in range(draw.randint(0, 4))] for _ in range(2))
+        if draw.random() < 0.1:
+            lines = [words(10, draw.choice([20, 60, 200])) for _ in range(draw.randint(1, 12))]
+            body = [*before, *blocks[: draw.randint(0, 2)], "<br><br>".join(lines), *after]
+            yield f"<html><body data-main>{''.join(body)}</body></html>"
+            continue
         body = [*before, draw.choice(MAIN).format("".join(blocks)), *after]
+        if draw.random() < 0.2:
+            body.insert(draw.randint(0, len(body)), words(1, 5))
         yield f"<html><body>{''.join(body)}</body></html>"

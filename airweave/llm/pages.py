@@ -5,7 +5,8 @@ depends on its parent's, and its tag, class names, length and share of link text
 depend on its label; all these probabilities are counted on labelled pages.
 Sum-product messages, once up the tree and once down, give each node's
 probability of being main text, and the text of nodes at one half or more is
-returned.
+returned. The body is a node like any other, as old pages have their text directly
+in it.
 
 White space in a block becomes one space, character references are decoded and
 blocks are joined by a newline in page order. Scripts, styles and comments are
@@ -63,10 +64,10 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass
 class Page:
-    """Block elements in page order, parents before children, and the texts directly in them."""
+    """The body and the block elements in page order, parents before children, and the texts directly in them."""
 
     parents: list[int] = field(default_factory=lambda: [-1])
-    tags: list[str] = field(default_factory=lambda: ["html"])
+    tags: list[str] = field(default_factory=lambda: ["body"])
     names: list[str] = field(default_factory=lambda: [""])
     length: list[int] = field(default_factory=lambda: [0])
     linked: list[int] = field(default_factory=lambda: [0])
@@ -107,7 +108,9 @@ def parse(source: str) -> Page:
                 open_at = next((i for i in range(len(stack) - 1, 0, -1) if page.tags[stack[i]] == tag), None)
                 if open_at:
                     del stack[open_at:]
-            elif tag not in ("html", "body", "head"):
+            elif tag == "body":
+                page.names[0] = mark[4] or mark[7] or ""
+            elif tag not in ("html", "head"):
                 _close_implied(page, stack, tag)
                 page.parents.append(stack[-1])
                 page.tags.append(tag)
@@ -153,43 +156,56 @@ class MainTextModel:
 
     def __init__(self, pages: Iterable[str]) -> None:
         seen: dict[str, Counter] = defaultdict(Counter)
-        totals, moves = Counter(), Counter()
+        totals, moves, bodies = Counter(), Counter(), Counter()
         for source in pages:
             page = parse(source)
             labels = ["data-main" in name for name in page.names]
+            bodies[labels[0]] += 1
             for node, label in enumerate(labels):
                 totals[label] += 1
                 if node:
-                    moves[labels[page.parents[node]], label] += 1
+                    moves[page.parents[node] == 0, labels[page.parents[node]], label] += 1
                 for feature in features(page, node):
                     seen[feature][label] += 1
         # How much likelier each feature is in main text, with one added to every count.
         self.odds = {f: (n[True] + 1) / (totals[True] + 2) * (totals[False] + 2) / (n[False] + 1) for f, n in seen.items()}
+        # Blocks in a body of main text are mostly menus and the like, so labels pass from the body by numbers of its own.
         self.move = [
-            [(moves[a, b] + 1) / (moves[a, False] + moves[a, True] + 2) for b in (False, True)] for a in (False, True)
+            [
+                [(moves[top, a, b] + 1) / (moves[top, a, False] + moves[top, a, True] + 2) for b in (False, True)]
+                for a in (False, True)
+            ]
+            for top in (False, True)
         ]
 
+        self.body = [(bodies[label] + 1) / (bodies.total() + 2) for label in (False, True)]
+
     def marginals(self, page: Page) -> list[float]:
-        """Each node's probability of being main text; the root is not."""
-        odds, ((stay_out, enter), (leave, stay_in)) = self.odds, self.move
+        """Each node's probability of being main text."""
+        odds = self.odds
         n = len(page.tags)
         # out, main: the likelihood of all features at and below a node under each label.
         out, main = [1.0] * n, [1.0] * n
         message = [(1.0, 1.0)] * n
-        for node in range(n - 1, 0, -1):
+        for node in range(n - 1, -1, -1):
             ratio = main[node]
             for feature in features(page, node):
                 ratio *= odds.get(feature, 1.0)
             total = out[node] + ratio
             below_out, below_main = out[node] / total, ratio / total
             out[node], main[node] = below_out, below_main
+            if not node:
+                break
+            parent = page.parents[node]
+            (stay_out, enter), (leave, stay_in) = self.move[parent == 0]
             up = stay_out * below_out + enter * below_main, leave * below_out + stay_in * below_main
             message[node] = up
-            parent = page.parents[node]
             out[parent], main[parent] = _scaled(out[parent] * up[0], main[parent] * up[1])
-        belief = [(1.0, 0.0)] * n
+        belief = [_scaled(out[0] * self.body[0], main[0] * self.body[1])] * n
         for node in range(1, n):
-            above_out, above_main = belief[page.parents[node]]
+            parent = page.parents[node]
+            (stay_out, enter), (leave, stay_in) = self.move[parent == 0]
+            above_out, above_main = belief[parent]
             up = message[node]
             above_out, above_main = above_out / up[0], above_main / up[1]
             belief[node] = _scaled(

@@ -179,6 +179,15 @@ def test_main_text_of_unseen_labelled_pages():
     assert model.main_text(None) == model.main_text("<div") == ""
 
 
+def test_text_directly_in_the_body_is_main_text():
+    model = pages.MainTextModel(labelled_pages(pages.TRAINING_PAGES))
+    first, second = prose(60, 1), prose(80, 2)
+    menu = "<ul>" + "<li><a href='#'>menu</a></li>" * 5 + "</ul>"
+    assert model.main_text(f"<html><body>{menu}{first}<br><br>{second}</body></html>") == f"{first} {second}"
+    assert model.main_text(f"{first}<br>{second}") == f"{first} {second}"
+    assert model.main_text(f"<body>skip<article><p>{first}</p></article></body>") == first
+
+
 def test_word_statistics_and_certified_cutoffs(spark):
     clean = [(i, "en", prose(60, i)) for i in range(400)]
     marked = [(i, "en", " ".join(w + "###" for w in prose(60, i).split())) for i in range(400, 500)]
