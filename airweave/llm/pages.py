@@ -9,8 +9,8 @@ returned. The body is a node like any other, as old pages have their text direct
 in it.
 
 White space in a block becomes one space, character references are decoded and
-blocks are joined by a newline in page order. Scripts, styles and comments are
-no text. Null or empty pages, and pages without main text, give an empty string.
+blocks are joined by a newline in page order. Scripts, styles, drawings and comments
+are no text; formulas are read as text in their line. Null or empty pages, and pages without main text, give an empty string.
 Broken or cut markup is read as far as it goes.
 """
 
@@ -35,7 +35,10 @@ TRAINING_PAGES = 1500
 
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
-    "sub sup time tt u var wbr".split()
+    "sub sup time tt u var wbr svg "
+    "math maction annotation annotation-xml menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom "
+    "mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none "
+    "semantics".split()
 )
 EMPTY = frozenset("area base col embed hr img input link meta param source track".split())
 # An opening tag of the key ends an open element of the values, up to the nearest element of the last set.
@@ -52,7 +55,8 @@ HOLDERS = frozenset(["ul", "ol", "dl", "table", "select"])
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(script|style|title|textarea|noscript|template|svg|iframe|select|math|object)\b[^>]*>.*?(?:</\1\s*>|\Z)
+    |<(script|style|title|textarea|noscript|template|iframe|select|object)\b[^>]*>.*?(?:</\1\s*>|\Z)
+    |<svg\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<!/)>.*?(?:</svg\s*>|\Z)
     |<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |<(/?)([a-z][^\s/>]*)([^>]*)(?:>|\Z)
     |<[!?/][^>]*(?:>|\Z)""",
@@ -99,7 +103,7 @@ def parse(source: str) -> Page:
         if tag in INLINE:
             if tag == "a":
                 in_link = not closing
-            elif tag == "br":
+            elif tag in ("br", "annotation"):
                 pieces.append(" ")
         elif tag:
             end_block()

@@ -188,6 +188,11 @@ def test_text_directly_in_the_body_is_main_text():
     assert model.main_text(f"<body>skip<article><p>{first}</p></article></body>") == first
 
 
+def test_icons_end_themselves_and_formulas_are_text():
+    source = "<p>a <svg class='i'/>b <svg><text>no</text></svg>c <math><mi>x</mi><mo>=</mo><mn>1</mn></math> d</p><p>e</p>"
+    assert [text for _, text in pages.parse(source).blocks] == ["a b c x=1 d", "e"]
+
+
 def test_word_statistics_and_certified_cutoffs(spark):
     clean = [(i, "en", prose(60, i)) for i in range(400)]
     marked = [(i, "en", " ".join(w + "###" for w in prose(60, i).split())) for i in range(400, 500)]
