@@ -23,7 +23,7 @@ def without_spans(docs: DataFrame, spans: DataFrame, min_bytes: int = 1) -> Data
     """``doc_id, n_bytes, n_removed, n_spans, kept binary`` of every row of ``docs(doc_id, key, text)``.
 
     ``spans(key, start, end)`` holds byte spans of the texts in UTF-8. They are
-    merged, and merged spans under ``min_bytes`` stay in the text.
+    merged, and merged spans under ``min_bytes`` stay in the text unless they are all of it.
     """
     per_text = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("found"))
     per_text = per_text.select("key", "found.start", "found.end")
@@ -44,7 +44,7 @@ def _cut(text: str | None, starts: np.ndarray | None, ends: np.ndarray | None, m
     if starts is None:
         return len(raw), 0, 0, raw
     starts, ends = merged_spans(np.asarray(starts), np.asarray(ends))
-    long = ends - starts >= min_bytes
+    long = ends - starts >= min(min_bytes, len(raw))
     starts, ends = starts[long].tolist(), ends[long].tolist()
     kept = b"".join(raw[a:b] for a, b in zip([0, *ends], [*starts, len(raw)], strict=True))
     return len(raw), len(raw) - len(kept), len(starts), kept

@@ -8,7 +8,7 @@ at least, except at a text's end.
 
 Chunks are deduplicated by digest. The first occurrence, by ``doc_id`` and then
 by place, stays; later ones are removed where repeated chunks in a row cover
-``min_bytes`` or more, so that short phrases shared by chance stay.
+``min_bytes`` or more, or the whole text, so that short phrases shared by chance stay.
 
 Null texts are empty. Repeated rows (equal ``doc_id`` and text) count as one
 text and get equal results. Boundaries follow bytes, not characters, so the kept

@@ -86,6 +86,11 @@ def test_copied_passage_goes_from_the_later_text_after_a_shift(documents):
     assert removed[2] > len(passage) / 2 and not any(removed[i] for i in (1, 3, 4, 5))
 
 
+def test_short_texts_go_when_repeated_as_a_whole(documents):
+    rows = substrings.without_repeated_chunks(documents(["a short text", "a short text", "another"])).collect()
+    assert [bytes(r.kept) for r in sorted(rows, key=lambda r: r.doc_id)] == [b"a short text", b"", b"another"]
+
+
 def test_later_runs_of_lines_are_deleted(documents):
     run = "\n".join(prose(5, i) for i in range(10, 16))
     texts = ["first\n" + run, "other\n" + run + "\nend", "other two\nfirst", None, "", "b\nc\nd\ne\nb\nc\nd\ne"]
