@@ -124,7 +124,7 @@ def rename_pollutants(table: DataFrame, aliases: dict[str, str] | None = None) -
     carried = [c for c in table.columns if c not in KEY]
     tagged = table.select("station", renamed.alias("pollutant"), "ts", *carried,
                           F.col("pollutant").alias("original"),
-                          (renamed != F.col("pollutant")).alias("was_renamed"))
+                          F.coalesce(renamed != F.col("pollutant"), F.lit(False)).alias("was_renamed"))
     ranked = tagged.groupBy(*KEY).agg(
         F.min_by(F.struct(*carried), F.col("was_renamed")).alias("keep"),
         F.count(F.lit(1)).alias("rows"),

@@ -193,7 +193,7 @@ renamed AS (
          CASE pollutant WHEN 'Biossido di Azoto' THEN 'NO2' WHEN 'Biossido Zolfo' THEN 'SO2'
                         WHEN 'Ozono' THEN 'O3' WHEN 'Ossido di Carbonio' THEN 'CO' ELSE pollutant END AS pollutant,
          ts, value,
-         pollutant IN ('Biossido di Azoto', 'Biossido Zolfo', 'Ozono', 'Ossido di Carbonio') AS was_renamed
+         coalesce(pollutant IN ('Biossido di Azoto', 'Biossido Zolfo', 'Ozono', 'Ossido di Carbonio'), false) AS was_renamed
   FROM combined
 ),
 renamed_table AS (

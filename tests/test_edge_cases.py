@@ -178,6 +178,15 @@ def test_rename_keeps_the_acronym_row(spark):
     assert sorted(again.collect()) == sorted(renamed.collect())
 
 
+def test_rename_keeps_values_without_a_pollutant(spark):
+    table = spark.createDataFrame([("S", None, T0, 26), (None, "Ozono", T0, 3), ("S", "PM10", T0, 4)],
+                                  "station string, pollutant string, ts timestamp, value bigint")
+    renamed, dropped = FD.rename_pollutants(table)
+    got = {(r["station"], r["pollutant"]): r["value"] for r in renamed.collect()}
+    assert got == {("S", None): 26, (None, "O3"): 3, ("S", "PM10"): 4}
+    assert dropped.isEmpty()
+
+
 def test_backfill_stops_at_the_first_empty_window(spark):
     rows = [(1, p, "S", "2022-07-29", str(p), "1") for p in (1, 2, 3)] + [(3, p, "S", "2022-07-30", str(p), "1")
                                                                          for p in (1, 2)]
