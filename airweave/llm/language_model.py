@@ -25,6 +25,7 @@ repeatedly. ``doc_id`` only spreads the rows, and may be null.
 
 from __future__ import annotations
 
+from array import array
 from typing import NamedTuple
 
 import numpy as np
@@ -42,9 +43,9 @@ ORDER = 2
 MIX = 100.0
 # Added to the count of every single token.
 ADDED = 0.1
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 # So many parts' n-grams are added up in one range of hashes.
-PARTS_PER_RANGE = 4
+PARTS_PER_RANGE = 8
 
 
 class Grams(NamedTuple):
@@ -78,6 +79,22 @@ def list_grams(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, list[Gra
     return rows, found
 
 
+def own_counts(gram: Grams, training: np.ndarray) -> np.ndarray:
+    """How often each n-gram starts at a token for which ``training`` holds."""
+    starts = gram.places[training & (gram.places >= 0)]
+    return np.bincount(starts, minlength=len(gram.keys))
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers as bytes, all first bytes before all second ones: small numbers then compress well."""
+    return values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(values: pa.ChunkedArray) -> list[np.ndarray]:
+    planes = [np.frombuffer(value.as_buffer(), dtype=np.uint8).reshape(8, -1) for value in values]
+    return [np.ascontiguousarray(plane.T).view(np.int64).ravel() for plane in planes]
+
+
 def _range_edges(keys: np.ndarray, ranges: int) -> np.ndarray:
     """Where each of ``ranges`` equal ranges of hashes starts in the sorted ``keys``, and their end."""
     starts = [(i << 64) // ranges for i in range(ranges)]
@@ -117,11 +134,11 @@ class Automaton:
             states = np.arange(len(gram.keys)) + first_state if length < len(grams) else shorter
             targets.append(states[seen])
         self.arcs = dict(zip(np.concatenate(keys).tolist(), range(sum(map(len, keys))), strict=True))
-        self.weights = np.concatenate(weights).tolist()
+        self.weights = array("d", np.concatenate(weights).tobytes())
         # States are stored times the number of tokens, ready to be added to a token.
-        self.targets = (np.concatenate(targets) * size).tolist()
-        self.failures = (np.concatenate(failures) * size).tolist()
-        self.prices = np.concatenate(prices).tolist()
+        self.targets = array("q", (np.concatenate(targets) * size).tobytes())
+        self.failures = array("q", (np.concatenate(failures) * size).tobytes())
+        self.prices = array("d", np.concatenate(prices).tobytes())
         self.size = size
 
     def score(self, tokens: list[int]) -> float:
@@ -156,24 +173,25 @@ def score_texts(docs: DataFrame, trains: str, order: int = ORDER, part_bytes: in
         training = table["trains"].to_numpy()[rows]
         messages = []
         for length, gram in enumerate(found, 1):
-            inside = gram.places >= 0
-            counts = np.bincount(gram.places[inside], training[inside], len(gram.keys)).astype(np.int32)
+            counts = own_counts(gram, training)
             edges = _range_edges(gram.keys, ranges)
             for number, (start, end) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-                messages.append((length, number, gram.keys[start:end].view(np.int64), counts[start:end]))
+                # Sorted keys are sent as steps from one to the next.
+                steps = np.diff(gram.keys[start:end], prepend=np.uint64(0))
+                messages.append((length, number, _packed(steps.view(np.int64)), _packed(counts[start:end])))
         lengths, numbers, keys, counts = zip(*messages, strict=True)
         part = pa.repeat(table["part"][0], len(messages))
         return pa.table({"part": part, "length": lengths, "number": numbers, "keys": keys, "counts": counts}, ASKED)
 
     def answer(table: pa.Table) -> pa.Table:
-        keys = pc.list_flatten(table["keys"]).to_numpy()
-        _, places = np.unique(keys, return_inverse=True)
-        totals = np.bincount(places, pc.list_flatten(table["counts"]).to_numpy()).astype(np.int64)
-        ends = np.cumsum(pc.list_value_length(table["keys"]).to_numpy())
-        per_part = np.split(totals[places], ends[:-1])
+        keys, counts = [np.cumsum(steps) for steps in _unpacked(table["keys"])], _unpacked(table["counts"])
+        _, places = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.bincount(places, np.concatenate(counts)).astype(np.int64)
+        per_part = np.split(totals[places], np.cumsum([len(part) for part in keys])[:-1])
+        elsewhere = [_packed(total - own) for total, own in zip(per_part, counts, strict=True)]
         n = table.num_rows
         known = {"n_tokens": [int(totals.sum())] * n, "n_distinct": [int(np.count_nonzero(totals))] * n}
-        return pa.table({**{c: table[c] for c in ("part", "length", "number")}, "totals": per_part, **known}, ANSWERED)
+        return pa.table({**{c: table[c] for c in ("part", "length", "number")}, "elsewhere": elsewhere, **known}, ANSWERED)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         rows, found = list_grams(table["text"], order)
@@ -181,9 +199,10 @@ def score_texts(docs: DataFrame, trains: str, order: int = ORDER, part_bytes: in
         lengths = answers["length"].to_numpy()
         single = answers.filter(pa.array(lengths == 1))
         n_tokens, n_distinct = (pc.sum(single[name]).as_py() for name in ("n_tokens", "n_distinct"))
+        training = table["trains"].to_numpy()[rows]
         counts = [
-            pc.list_flatten(answers["totals"].filter(pa.array(lengths == length))).to_numpy()
-            for length in range(1, order + 1)
+            own_counts(gram, training) + np.concatenate(_unpacked(answers["elsewhere"].filter(pa.array(lengths == length))))
+            for length, gram in enumerate(found, 1)
         ]
         automaton = Automaton(found, counts, n_tokens, n_distinct)
         tokens = found[0].places
@@ -204,9 +223,9 @@ def score_texts(docs: DataFrame, trains: str, order: int = ORDER, part_bytes: in
             }
         )
 
-    asked = dealt.groupBy("part").applyInArrow(ask, "part long, length int, number long, keys array<long>, counts array<int>")
+    asked = dealt.groupBy("part").applyInArrow(ask, "part long, length int, number long, keys binary, counts binary")
     answered = asked.groupBy("length", "number").applyInArrow(
-        answer, "part long, length int, number long, totals array<long>, n_tokens long, n_distinct long"
+        answer, "part long, length int, number long, elsewhere binary, n_tokens long, n_distinct long"
     )
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, trains boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -214,8 +233,8 @@ def score_texts(docs: DataFrame, trains: str, order: int = ORDER, part_bytes: in
 
 
 _NAMES = [("part", pa.int64()), ("length", pa.int32()), ("number", pa.int64())]
-ASKED = pa.schema([*_NAMES, ("keys", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32()))])
-ANSWERED = pa.schema([*_NAMES, ("totals", pa.list_(pa.int64())), ("n_tokens", pa.int64()), ("n_distinct", pa.int64())])
+ASKED = pa.schema([*_NAMES, ("keys", pa.binary()), ("counts", pa.binary())])
+ANSWERED = pa.schema([*_NAMES, ("elsewhere", pa.binary()), ("n_tokens", pa.int64()), ("n_distinct", pa.int64())])
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
