@@ -40,7 +40,7 @@ from airweave.llm.tokens import followed_by, name_hashes, split_words
 # Tokens in an n-gram.
 ORDER = 2
 # How many observations the probability behind the shorter context is worth.
-MIX = 100.0
+MIX = 300.0
 # Added to the count of every single token.
 ADDED = 0.1
 PART_BYTES = 4 << 20
