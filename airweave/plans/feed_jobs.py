@@ -9,6 +9,8 @@ lines and pairs go to quarantine. Every job can be rerun without effect.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from airweave.operators import feeds as FD
 from airweave.plans.warehouse import Warehouse, quarantine
 from airweave.sources import bulletins as B
 from airweave.sources import observations as O
+from airweave.sources import requests as RQ
+from airweave.sources.fetch import land_responses
 
 
 def _table(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
@@ -148,3 +152,51 @@ def combine_feeds_job(spark: SparkSession, warehouse: Warehouse, t: dict[str, Da
     refresh_bulletins_job(spark, warehouse, t["bulletin_rows"])
     backfill_observations_job(spark, warehouse, t["observation_responses"], t["datastreams"])
     poll_observations_job(spark, warehouse, t["observation_responses"], t["datastreams"])
+
+
+def _land(spark: SparkSession, requests: DataFrame, transport: Callable[[str], bytes], landing: str) -> DataFrame:
+    """The answers to ``requests`` (with ``fetch_seq`` and ``url``), each fetched and landed once, with their requests.
+
+    An address names its window, so it also identifies the answer in the landing table. A new
+    landing folder asks for everything anew.
+    """
+    plan = requests.withColumn("request_id", F.col("url"))
+    landed = land_responses(spark, plan.select("request_id", "url"), transport, landing)
+    answers = landed.select("request_id", "body").dropDuplicates(["request_id"])
+    return plan.join(answers, "request_id").drop("request_id", "url")
+
+
+def load_planned_bulletins_job(spark: SparkSession, warehouse: Warehouse, windows: DataFrame, base: str, stations: str,
+                               transport: Callable[[str], bytes], landing: str, tz: str = "UTC",
+                               hour24: str = "same_day") -> None:
+    """Fetch every planned backfill window and load the answers, newest window first, first write wins.
+
+    The first answer without lines ends the history: older windows are landed but not loaded.
+    Windows whose request failed are asked again by the next run; unreadable answers go to
+    quarantine. A run that finds nothing new changes nothing.
+    """
+    backfill = RQ.bulletin_requests(windows.where(F.col("kind") == "backfill"), base, stations)
+    requests = RQ.with_url(backfill).withColumn("fetch_seq", F.col("i").cast("bigint"))
+    answers = _land(spark, requests, transport, landing)
+    lines, unread = B.parse_bulletin_answers(answers)
+    first_empty = lines.groupBy("fetch_seq").agg(F.max("pos").alias("lines")).where(F.col("lines") == 0).agg(
+        F.min("fetch_seq").alias("cut"))
+    kept = lines.join(first_empty, F.col("cut").isNull() | (F.col("fetch_seq") < F.col("cut")), "left_semi")
+    load_bulletins_job(spark, warehouse, kept, tz, hour24, "bulletin_backfill")
+    quarantine(spark, warehouse, "bulletin_answer", unread.join(requests, "fetch_seq").select("url", "reason"), "url")
+
+
+def load_planned_observations_job(spark: SparkSession, warehouse: Warehouse, windows: DataFrame, catalogue: DataFrame,
+                                  base: str, transport: Callable[[str], bytes], landing: str) -> None:
+    """Fetch every planned datastream year and load the answers, last write wins.
+
+    Answers count in the order of the plan: by datastream, then year. Empty and unreadable
+    ones load nothing and stop nothing; those at the service's row cap are flagged in quarantine.
+    """
+    requests = RQ.with_url(RQ.observation_backfill_requests(windows, base))
+    # A number that grows with datastream and year, whatever else is planned.
+    planned = requests.withColumn("fetch_seq", F.col("datastream_id") * 10_000 + F.year("window_start"))
+    answers = _land(spark, planned, transport, landing).select(
+        "fetch_seq", "datastream_id", "mode", "window_start", "window_end",
+        F.expr("try_validate_utf8(CAST(body AS STRING))").alias("body"))
+    backfill_observations_job(spark, warehouse, answers, catalogue)

@@ -8,6 +8,7 @@ in the project's load order, and return the table read back.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from airweave.session import checkpoint_root, configure, work_dir
 from airweave.sources import bulletins as B
 from airweave.sources import observations as O
 from airweave.sources import planning as PL
+from airweave.sources import requests as RQ
 from airweave.sources.tables import scan_tables
 
 
@@ -218,6 +220,22 @@ def plan_observation_windows(spark: SparkSession, root: str) -> DataFrame:
     return PL.observation_windows(t["datastreams"].crossJoin(as_of), F.col("as_of_ts"))
 
 
+BULLETIN_BASE = "https://bulletin.invalid/csv"
+OBSERVATION_BASE = "https://observation.invalid/v1.1"
+# Numbers of the stations whose bulletins are asked for.
+STATION_NUMBERS = "2,4,6,8,9,15,22,23"
+
+
+def plan_feed_requests(spark: SparkSession, root: str, bulletin_base: str = BULLETIN_BASE,
+                       observation_base: str = OBSERVATION_BASE, stations: str = STATION_NUMBERS) -> DataFrame:
+    """Every request that both feeds need, backfills, refresh and polls, before any URL encoding."""
+    catalogue = _tables(spark, root, "datastreams")["datastreams"]
+    parts = [RQ.bulletin_requests(plan_bulletin_windows(spark, root), bulletin_base, stations),
+             RQ.observation_backfill_requests(plan_observation_windows(spark, root), observation_base),
+             RQ.observation_poll_requests(catalogue, observation_base)]
+    return reduce(DataFrame.unionByName, [part.select(*RQ.REQUEST_COLUMNS) for part in parts])
+
+
 # ------------------------------------------------------------------ combined table
 
 def combine_feeds(spark: SparkSession, root: str) -> DataFrame:

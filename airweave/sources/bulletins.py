@@ -8,6 +8,11 @@ readable line; everything else is rejected with a reason.
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +89,36 @@ def normalize_bulletin(rows: DataFrame, tz: str = "UTC", hour24: str = "same_day
     return accepted, rejects
 
 
+def _csv_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for seq, body in zip(batch["fetch_seq"], batch["body"]):
+            records = csv.reader(io.StringIO(bytes(body).decode("cp1252", "replace"), newline=""))
+            header = next(records, [])
+            if not set(CSV_HEADER) <= set(header):
+                rows.append((seq, None, *[None] * len(CSV_HEADER)))
+                continue
+            # One row in front tells that the answer was readable, whether or not lines follow.
+            rows.append((seq, 0, *[None] * len(CSV_HEADER)))
+            places = [header.index(name) for name in CSV_HEADER]
+            lines = ([record[i] or None if i < len(record) else None for i in places] for record in records if record)
+            rows += [(seq, pos, *line) for pos, line in enumerate(lines, 1)]
+        yield pd.DataFrame(rows, columns=["fetch_seq", "pos", *CSV_HEADER.values()]).astype({"pos": "Int64"})
+
+
+def parse_bulletin_answers(answers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fetched CSV bodies (``fetch_seq, body``) as bulletin lines, and the answers that aren't bulletins.
+
+    Lines are numbered by ``pos`` from 1, every field as text, empty ones NULL. Each readable
+    answer also has a row with ``pos`` 0, so an answer without lines is still seen. An answer
+    without the feed's header, such as an error page, is rejected.
+    """
+    schema = "fetch_seq BIGINT, pos BIGINT, " + ", ".join(f"{name} STRING" for name in CSV_HEADER.values())
+    rows = answers.select("fetch_seq", "body").mapInPandas(_csv_records, schema).checkpoint(eager=True)
+    unread = rows.where(F.col("pos").isNull()).select("fetch_seq", F.lit("not a bulletin").alias("reason"))
+    return rows.where(F.col("pos").isNotNull()), unread
+
+
 def fetch_summary(rows: DataFrame) -> DataFrame:
     """One row per fetch: its requested window, span in days and number of data lines."""
     return rows.groupBy("fetch_seq").agg(

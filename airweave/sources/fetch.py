@@ -89,18 +89,3 @@ def land_responses(spark: SparkSession, requests: DataFrame, transport: Callable
     fetched = fetch_responses(todo, transport, tasks).checkpoint(eager=True)
     fetched.where("ok").write.mode("append").parquet(landing)
     return spark.read.schema(LANDED_SCHEMA).parquet(landing)
-
-
-def observation_request_url(base: str, datastream_id: F.Column, start: F.Column, end: F.Column,
-                            top: int) -> F.Column:
-    """The observation service address of one datastream window (time filter and ascending order)."""
-    return F.format_string(
-        f"{base}/Datastreams(%d)/Observations?$filter=phenomenonTime%%20gt%%20%s%%20and%%20phenomenonTime%%20lt%%20%s"
-        f"&$orderby=phenomenonTime%%20asc&$top={top}",
-        datastream_id, F.date_format(start, "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.date_format(end, "yyyy-MM-dd'T'HH:mm:ss'Z'"))
-
-
-def bulletin_request_url(base: str, station: F.Column, start: F.Column, end: F.Column) -> F.Column:
-    """The bulletin CSV address of one station and date window."""
-    return F.format_string(f"{base}?stazione=%s&dt_inizio=%s&dt_fine=%s", station,
-                           F.date_format(start, "yyyy-MM-dd"), F.date_format(end, "yyyy-MM-dd"))

@@ -8,8 +8,6 @@ window. Observations are requested per datastream and calendar year from
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +50,3 @@ def observation_windows(catalogue: DataFrame, as_of: Column, first_year: int = F
     end = F.make_timestamp(F.col("y") + 1, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     return planned.where(start < F.col("as_of")).select(
         "datastream_id", "station", "pollutant", start.alias("window_start"), end.alias("window_end"))
-
-
-def literal_instant(value: datetime) -> Column:
-    return F.lit(value).cast("timestamp")
