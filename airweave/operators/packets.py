@@ -144,10 +144,13 @@ def ingest_table(messages: DataFrame, nodes: DataFrame, versions: DataFrame) ->
     fitted slot of an accepted packet. Materialise this once and split it
     with :func:`split_ingest`.
     """
-    checked = bind_packets(packet_messages(messages), node_lookup(nodes, versions)).withColumn(
-        "reason", J.col(INGEST_REASON))
+    return judge_packets(bind_packets(packet_messages(messages), node_lookup(nodes, versions)))
+
+
+def judge_packets(bound: DataFrame) -> DataFrame:
+    """Bound packets with their ``reason`` and, when accepted, their header fields and readings."""
     accepted = "reason IS NULL"
-    return checked.selectExpr(
+    return bound.withColumn("reason", J.col(INGEST_REASON)).selectExpr(
         "seq", "kind", "node_id", "node_name", "received_at", "reason",
         f"CASE WHEN body_reason IS NOT NULL THEN {BODY_DETAIL} END AS detail",
         f"CASE WHEN {accepted} THEN {SENSOR_TS} END AS sensor_ts",
@@ -157,6 +160,23 @@ def ingest_table(messages: DataFrame, nodes: DataFrame, versions: DataFrame) ->
     )
 
 
+def recover_table(messages: DataFrame, nodes: DataFrame, versions: DataFrame) -> DataFrame:
+    """Packets that came before their node was registered, judged as if they had come right after.
+
+    Same columns as :func:`ingest_table`. The fitted slots are those that the node's first valid
+    registration lists. Packets are matched with the nodes registered later before replays are
+    dropped, so only these few are shuffled.
+    """
+    later = node_lookup(nodes, versions).where("known_from IS NOT NULL")
+    named = with_body(messages.where(F.col("kind") == "packet")).withColumn("node_name", J.col(NODE_NAME))
+    early = named.join(later, "node_name").where("seq < known_from").dropDuplicates(["seq"])
+    bound = early.selectExpr(
+        "*", "true AS known", f"{BODY_REASON} AS body_reason",
+        "filter(coalesce(versions, array()), v -> v.valid_from_seq = known_from) AS fitted",
+    ).withColumn("slot_values", J.col(SLOT_VALUES))
+    return judge_packets(bound)
+
+
 def split_ingest(table: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(headers, readings, rejects)`` of an :func:`ingest_table`."""
     accepted = table.where("reason IS NULL")

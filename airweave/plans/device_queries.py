@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airweave.functions import json as J
+from airweave.operators import calibration as C
+from airweave.operators import neighbours as N
 from airweave.operators import packets as P
 from airweave.operators import readings as RD
 from airweave.operators import registry as R
@@ -316,6 +318,20 @@ def _ingest_output(spark: SparkSession, warehouse) -> DataFrame:
         F.col("packet_id").alias("seq"), "node_name", "sensor_ts", "slot", "sensor_description", "r1", "r2", "volt")
 
 
+def recover_early_packets(spark: SparkSession, root: str) -> DataFrame:
+    """Readings of packets that came before their node was registered, from the tables they were added to."""
+    t = _tables(spark, root, "device_messages", "node_registry", "sensor_versions")
+    warehouse = Warehouse(work_dir(spark, "early-packets"))
+    D.seed_registry(spark, warehouse, t["node_registry"], t["sensor_versions"])
+    D.apply_registry_job(spark, warehouse, t["device_messages"])
+    # Twice: the second run finds every recovered packet stored.
+    for _ in range(2):
+        D.recover_packets_job(spark, warehouse, t["device_messages"])
+    first = warehouse.read(spark, "node").select("node_name", F.col("first_seq").alias("registered_seq"))
+    return _ingest_output(spark, warehouse).join(first, "node_name").select(
+        "seq", "node_name", "registered_seq", "sensor_ts", "slot", "sensor_description", "r1", "r2", "volt")
+
+
 def append_packets(spark: SparkSession, root: str) -> DataFrame:
     """The packet table after appending accepted deliveries to the stored headers."""
     t = _tables(spark, root, "device_messages", *STORED)
@@ -460,6 +476,24 @@ def messages_to_hourly(spark: SparkSession, root: str) -> DataFrame:
     return RD.readings_hourly(readings, headers, sensors, nodes)
 
 
+def compare_neighbours(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Each node's daily mean temperature beside that of its ``k`` nearest nodes."""
+    t = _tables(spark, root, "node_registry", "packet_headers")
+    return N.compare_neighbours(t["node_registry"], t["packet_headers"], k)
+
+
+def calibration_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly sensor averages paired with the official concentration at the same place and hour."""
+    t = _tables(spark, root, "observation_responses", "datastreams")
+    hourly = messages_to_hourly(spark, root).checkpoint(eager=True)
+    return C.calibration_pairs(hourly, t["observation_responses"], t["datastreams"])
+
+
+def calibrate_sensors(spark: SparkSession, root: str, split: datetime = C.DEFAULT_SPLIT) -> DataFrame:
+    """A calibration line for every sensor beside a station, and its error on later hours."""
+    return C.calibrate_sensors(calibration_pairs(spark, root), split)
+
+
 def cascade_delete_nodes(spark: SparkSession, root: str, names: tuple[str, ...] = ("aqn-central",)) -> DataFrame:
     """Delete the named nodes with their sensors, packets and readings; row counts per table."""
     from airweave.plans.maintenance import cascade_delete
@@ -468,6 +502,17 @@ def cascade_delete_nodes(spark: SparkSession, root: str, names: tuple[str, ...]
     return cascade_delete(spark, t, list(names), work_dir(spark, "cascade"))
 
 
+def rebuild_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Fill all tables with stored rows, rebuild them from the raw inputs, and count what they hold per day."""
+    from airweave.plans.maintenance import daily_counts, fill_tables, rebuild_job
+
+    t = _tables(spark, root, "device_messages", *STORED, "bulletin_rows", "observation_responses", "datastreams")
+    warehouse = Warehouse(work_dir(spark, "rebuilt"))
+    fill_tables(spark, warehouse, t)
+    rebuild_job(spark, warehouse, t)
+    return daily_counts(spark, warehouse)
+
+
 def create_tables(spark: SparkSession, root: str, reset: bool = False) -> DataFrame:
     """Create the stored tables in a fresh folder, load the stored registry, and describe them."""
     from airweave.plans.warehouse import describe_tables

@@ -1,4 +1,4 @@
-"""Table maintenance: cascading deletes of nodes and everything hanging off them."""
+"""Table maintenance: cascading deletes and id changes, and rebuilding the tables from raw inputs."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airweave.plans import device_jobs as DJ
+from airweave.plans import feed_jobs as FJ
+from airweave.plans.warehouse import Warehouse, append_new, create_tables
 
 
 def cascade_plan(tables: dict[str, DataFrame], names: list[str]) -> dict[str, DataFrame]:
@@ -78,3 +81,39 @@ def cascade_rekey(tables: dict[str, DataFrame], node_ids: DataFrame | None = Non
         "packet_headers": remap(remap(tables["packet_headers"], "node_id", node_ids), "id", packet_ids),
         "packet_readings": remap(remap(tables["packet_readings"], "sensor_id", sensor_ids), "packet_id", packet_ids),
     }
+
+
+def fill_tables(spark: SparkSession, warehouse: Warehouse, t: dict[str, DataFrame]) -> None:
+    """Load the five tables with the stored registry and facts, and with both station feeds."""
+    create_tables(spark, warehouse.root)
+    DJ.seed_registry(spark, warehouse, t["node_registry"], t["sensor_versions"])
+    headers = t["packet_headers"].withColumn("sensor_date", F.to_date("sensor_ts"))
+    append_new(spark, warehouse, "packet", headers, ["id"])
+    dates = headers.select(F.col("id").alias("packet_id"), "sensor_date")
+    append_new(spark, warehouse, "packet_data", t["packet_readings"].join(dates, "packet_id", "left"),
+               ["packet_id", "sensor_id"])
+    FJ.combine_feeds_job(spark, warehouse, t)
+
+
+def rebuild_job(spark: SparkSession, warehouse: Warehouse, t: dict[str, DataFrame]) -> None:
+    """Drop and recreate the tables, then load them from the registry snapshot and the raw inputs only.
+
+    Every day and month of the old facts goes, also those that the raw inputs do not reach.
+    The job can be run again from the start if it was stopped.
+    """
+    create_tables(spark, warehouse.root, reset=True)
+    DJ.seed_registry(spark, warehouse, t["node_registry"], t["sensor_versions"])
+    DJ.message_log_job(spark, warehouse, t["device_messages"])
+    FJ.backfill_observations_job(spark, warehouse, t["observation_responses"], t["datastreams"])
+
+
+# The day each table's rows belong to; registry tables have none.
+DAY_OF = {"node": "CAST(NULL AS DATE)", "sensor": "CAST(NULL AS DATE)", "packet": "sensor_date",
+          "packet_data": "sensor_date", "observation": "to_date(ts)"}
+
+
+def daily_counts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """``table_name, day, row_count`` of every table and day that holds rows."""
+    counts = [warehouse.read(spark, table).groupBy(F.expr(day).alias("day")).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(table).alias("table_name"), "day", "row_count") for table, day in DAY_OF.items()]
+    return reduce(DataFrame.unionByName, counts)
