@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Variant type names of JSON numbers (decimals appear as DECIMAL(p,s)).
-_NUMBER_TYPES = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT')"
+_NUMBER_TYPES = "'^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)'"
 
 
 def col(sql: str) -> Column:
@@ -55,8 +55,7 @@ def has_key(obj: str, key: str) -> str:
 
 def is_number(value: str) -> str:
     """True when the variant holds a JSON number; NULL input gives false."""
-    kind = f"schema_of_variant({value})"
-    return f"coalesce({kind} IN {_NUMBER_TYPES} OR startswith({kind}, 'DECIMAL'), false)"
+    return f"coalesce(schema_of_variant({value}) RLIKE {_NUMBER_TYPES}, false)"
 
 
 def is_string(value: str) -> str:

@@ -1,7 +1,7 @@
 """Rounding rules of the stored columns.
 
-Whole-second timestamp columns round half up; integer columns round half
-away from zero through an exact decimal, since a plain cast would truncate.
+Integer columns round half away from zero through an exact decimal, since a
+plain cast would truncate.
 """
 
 from __future__ import annotations
@@ -15,21 +15,6 @@ def round_half_away(value: Column) -> Column:
     return F.round(value, 0).try_cast("bigint")
 
 
-def epoch_ms_to_second(ms: Column) -> Column:
-    """Epoch milliseconds (exact decimal) to a timestamp rounded half up to a whole second."""
-    return F.timestamp_seconds(F.floor((ms + F.lit(500)) / F.lit(1000)))
-
-
-def round_to_second(ts: Column) -> Column:
-    """A timestamp rounded half up to a whole second."""
-    return F.timestamp_seconds(F.floor((F.unix_micros(ts) + F.lit(500000)) / F.lit(1000000)))
-
-
 def exact_decimal(value: Column) -> Column:
     """A double or integer measure as ``decimal(38,10)``, so sums do not depend on order."""
     return value.cast("decimal(38,10)")
-
-
-def exact_mean(value: Column) -> Column:
-    """Mean of the non-NULL values as DOUBLE, summed exactly; all NULL gives NULL."""
-    return (F.sum(exact_decimal(value)) / F.count(value)).cast("double")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from airweave.functions import json as J
 from airweave.operators.registry import bindable_at_sql, node_id_sql, version_id_sql
 from airweave.sources.messages import BODY_DETAIL, BODY_REASON, SLOT_PATTERN_SQL, once_per_seq, with_body
+from airweave.sources.tables import saved
 
 # Header keys that never go to the packet's free attributes (case-sensitive).
 HEADER_KEYS = ["timestamp", "node_id", "P", "T", "RH"]
@@ -29,60 +30,88 @@ NODE_NAME = J.string_value(J.field("m", "node_id"))
 DEVICE_MS = J.number_as_decimal(J.field("m", "timestamp"), 6)
 # First and last epoch millisecond of the years 1 to 9999; a time outside them is no device time.
 FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_499
-SENSOR_TS = (f"CASE WHEN {DEVICE_MS} BETWEEN {FIRST_MS} AND {LAST_MS} "
-             f"THEN timestamp_seconds(floor(({DEVICE_MS} + 500) / 1000)) END")
+SENSOR_TS = (f"CASE WHEN device_ms BETWEEN {FIRST_MS} AND {LAST_MS} "
+             f"THEN timestamp_seconds(floor((device_ms + 500) / 1000)) END")
 HEADER_VALUES = {name: J.number_as_double(J.field("m", key)) for name, key in (("p", "P"), ("t", "T"), ("rh", "RH"))}
 # Why a packet object has no usable header, or NULL.
-HEADER_REASON = (f"CASE WHEN {NODE_NAME} IS NULL THEN 'missing key' "
-                 f"WHEN NOT {J.is_number(J.field('m', 'timestamp'))} THEN 'missing key' "
+HEADER_REASON = (f"CASE WHEN node_name IS NULL THEN 'missing key' "
+                 f"WHEN device_ms IS NULL AND NOT {J.is_number(J.field('m', 'timestamp'))} THEN 'missing key' "
                  f"WHEN NOT ({J.has_key('m', 'P')} AND {J.has_key('m', 'T')} AND {J.has_key('m', 'RH')}) "
                  f"THEN 'missing key' WHEN ({SENSOR_TS}) IS NULL THEN 'bad timestamp' END")
 
 
-def slot_value(digits: str, suffix: str) -> str:
-    """The packet value of one slot measure, such as ``S3_R2``."""
-    return f"element_at(m, concat('S', {digits}, {J.quote(suffix)}))"
+# A node has up to eight slots. Their values are read from the body in one typed pass, which is far
+# cheaper than a lookup and a cast for each; other slot numbers are looked up in the parsed object.
+USUAL_SLOTS = range(1, 9)
+NUMBERS = "from_json(body, '" + ", ".join(
+    f"S{k}_{name} DOUBLE" for k in USUAL_SLOTS for name in ("R1", "R2", "Voltage")) + "')"
+EXACT_R2 = "from_json(body, '" + ", ".join(f"S{k}_R2 DECIMAL(38,10)" for k in USUAL_SLOTS) + "')"
+# Texts such as "NaN" would be read as doubles, so only finite values count.
+_FINITE = "CASE WHEN abs({0}) < double('Infinity') THEN {0} END"
+MEASURES = "array(" + ", ".join(
+    f"named_struct('r1', {_FINITE.format(f'numbers.S{k}_R1')}, 'r2', {_FINITE.format(f'numbers.S{k}_R2')}, "
+    f"'exact_r2', exact.S{k}_R2, 'volt', {_FINITE.format(f'numbers.S{k}_Voltage')})" for k in USUAL_SLOTS) + ")"
 
 
-# The fitted versions with their three raw slot values, looked up once per packet.
+def _looked_up(suffix: str) -> str:
+    return f"element_at(m, concat('S', v.digits, '{suffix}'))"
+
+
+OTHER_MEASURES = (f"named_struct('r1', {J.number_as_double(_looked_up('_R1'))}, 'r2', {J.number_as_double(_looked_up('_R2'))}, "
+                  f"'exact_r2', {J.number_as_decimal(_looked_up('_R2'))}, 'volt', {J.number_as_double(_looked_up('_Voltage'))})")
+
+# The fitted versions with their slot's values ``n``, each NULL unless a JSON number; r2 is also kept exact, for rounding.
 SLOT_VALUES = ("transform(fitted, v -> named_struct('slot', v.slot, 'sensor_id', v.sensor_id, "
                "'sensor_description', v.description, "
-               f"'r1', {slot_value('v.digits', '_R1')}, 'r2', {slot_value('v.digits', '_R2')}, "
-               f"'volt', {slot_value('v.digits', '_Voltage')}))")
+               f"'n', CASE WHEN v.place > 0 THEN measures[v.place - 1] ELSE {OTHER_MEASURES} END))")
 
 # Every fitted slot has numeric S{k}_R1, S{k}_R2 and S{k}_Voltage.
-SLOTS_COMPLETE = ("forall(slot_values, s -> " + " AND ".join(
-    J.is_number(f"s.{name}") for name in ("r1", "r2", "volt")) + ")")
+SLOTS_COMPLETE = "forall(slot_values, s -> s.n.r1 IS NOT NULL AND s.n.r2 IS NOT NULL AND s.n.volt IS NOT NULL)"
 
 # First failing rule of packet ingest: invalid body, unknown node, missing key.
 INGEST_REASON = (f"CASE WHEN body_reason IS NOT NULL THEN body_reason WHEN NOT known THEN 'unknown node' "
-                 f"WHEN ({HEADER_REASON}) IS NOT NULL THEN {HEADER_REASON} "
-                 f"WHEN NOT {SLOTS_COMPLETE} THEN 'missing key' END")
+                 f"ELSE coalesce({HEADER_REASON}, CASE WHEN NOT {SLOTS_COMPLETE} THEN 'missing key' END) END")
 
 # One struct per fitted slot: label as it ends, r1, r2 rounded half away from zero, volt.
 READINGS = ("transform(slot_values, s -> named_struct('slot', s.slot, 'sensor_id', s.sensor_id, "
-            "'sensor_description', s.sensor_description, "
-            f"'r1', {J.number_as_double('s.r1')}, "
-            f"'r2', try_cast(round({J.number_as_decimal('s.r2')}, 0) AS BIGINT), "
-            f"'volt', {J.number_as_double('s.volt')}))")
+            "'sensor_description', s.sensor_description, 'r1', s.n.r1, "
+            "'r2', try_cast(round(s.n.exact_r2, 0) AS BIGINT), 'volt', s.n.volt))")
+
+
+# Logs in fewer partitions than this may be dealt out anew; larger ones are read in enough tasks anyway.
+SMALL_LOG_PARTITIONS = 32
+
+
+def spread(messages: DataFrame) -> DataFrame:
+    """A small log dealt to all cores: one that was written as a single row group would be parsed by one task."""
+    wanted = min(messages.sparkSession.sparkContext.defaultParallelism, SMALL_LOG_PARTITIONS)
+    return messages if messages.rdd.getNumPartitions() >= wanted else messages.repartition(wanted)
 
 
 def packet_messages(messages: DataFrame) -> DataFrame:
-    """Packet messages once per seq, with the parsed body ``m`` and a body ``reason``."""
-    return with_body(once_per_seq(messages, ("packet",))).withColumn("body_reason", J.col(BODY_REASON))
+    """Packet messages with the parsed body ``m``, ``measures`` of the usual slots, ``node_name`` and ``device_ms``.
+
+    ``body_reason`` tells why a body can't be used. Replays are still in: copies of a seq are
+    equal, so :func:`once_per_seq` drops them later, when only the few columns that are needed
+    have to be shuffled instead of the bodies.
+    """
+    packets = with_body(spread(messages.where(F.col("kind") == "packet")))
+    return packets.selectExpr(
+        "*", f"{NUMBERS} AS numbers", f"{EXACT_R2} AS exact", f"{BODY_REASON} AS body_reason",
+        f"{NODE_NAME} AS node_name", f"{DEVICE_MS} AS device_ms",
+    ).withColumn("measures", J.col(MEASURES)).drop("numbers", "exact")
 
 
 def extract_packet_headers(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each packet's node name, device time and P, T, RH, and the packets without them."""
-    packets = packet_messages(messages).withColumn("reason", J.col(f"coalesce(body_reason, {HEADER_REASON})"))
-    good = packets.where("reason IS NULL").selectExpr(
-        "seq", f"{NODE_NAME} AS node_name", f"{SENSOR_TS} AS sensor_ts", "received_at AS insert_ts",
-        *[f"{sql} AS {name}" for name, sql in HEADER_VALUES.items()])
-    rejects = packets.where("reason IS NOT NULL").selectExpr(
-        "seq", "kind", "reason",
-        f"CASE WHEN body_reason IS NOT NULL THEN {BODY_DETAIL} ELSE 'node_id, timestamp, P, T or RH missing or timestamp out of range' END "
-        "AS detail")
-    return good, rejects
+    packets = once_per_seq(packet_messages(messages).selectExpr(
+        "seq", "kind", f"coalesce(body_reason, {HEADER_REASON}) AS reason", "node_name",
+        f"{SENSOR_TS} AS sensor_ts", "received_at AS insert_ts",
+        *[f"{sql} AS {name}" for name, sql in HEADER_VALUES.items()],
+        f"CASE WHEN body_reason IS NOT NULL THEN {BODY_DETAIL} "
+        "ELSE 'node_id, timestamp, P, T or RH missing or timestamp out of range' END AS detail"))
+    good = packets.where("reason IS NULL").select("seq", "node_name", "sensor_ts", "insert_ts", *HEADER_VALUES)
+    return good, packets.where("reason IS NOT NULL").select("seq", "kind", "reason", "detail")
 
 
 def daily_uptime(messages: DataFrame, cadence_seconds: int = 10) -> DataFrame:
@@ -97,9 +126,9 @@ def daily_uptime(messages: DataFrame, cadence_seconds: int = 10) -> DataFrame:
     per_day = 86400 // cadence_seconds
     seconds = F.unix_seconds(F.col("sensor_ts"))
     # Parsed before replays are dropped (copies parse alike), so only (seq, node, time) is shuffled.
-    parsed = with_body(messages.where(F.col("kind") == "packet")).selectExpr(
-        "seq", f"{NODE_NAME} AS node_name", f"{SENSOR_TS} AS sensor_ts")
-    timed = parsed.where(F.col("node_name").isNotNull() & F.col("sensor_ts").isNotNull()).dropDuplicates(["seq"])
+    parsed = packet_messages(messages).selectExpr("seq", "node_name", f"{SENSOR_TS} AS sensor_ts")
+    # Filtered afterwards: below the parse, every condition would parse the body again.
+    timed = parsed.dropDuplicates(["seq"]).where(F.col("node_name").isNotNull() & F.col("sensor_ts").isNotNull())
     slots = timed.groupBy("node_name", F.to_date("sensor_ts").alias("day"),
                           F.floor(seconds / cadence_seconds).alias("slot")).agg(F.count(F.lit(1)).alias("packets"))
     return slots.groupBy("node_name", "day").agg(
@@ -115,9 +144,11 @@ def node_lookup(nodes: DataFrame, versions: DataFrame) -> DataFrame:
     seq of the first valid registration. The history array holds one node's
     versions, bounded by the replacements that node has had.
     """
+    digits = f"regexp_extract(slot, {SLOT_PATTERN_SQL}, 1)"
+    usual = ", ".join(f"'{k}'" for k in USUAL_SLOTS)
     history = versions.where("node_name IS NOT NULL").selectExpr(
         "node_name",
-        f"named_struct('slot', slot, 'digits', regexp_extract(slot, {SLOT_PATTERN_SQL}, 1), "
+        f"named_struct('slot', slot, 'digits', {digits}, 'place', array_position(array({usual}), {digits}), "
         f"'sensor_id', {version_id_sql()}, 'stored_id', stored_id, 'valid_from_seq', valid_from_seq, "
         "'valid_to_seq', valid_to_seq, 'active', active, 'description', description) AS v",
     ).groupBy("node_name").agg(F.collect_list("v").alias("versions"))
@@ -128,8 +159,7 @@ def node_lookup(nodes: DataFrame, versions: DataFrame) -> DataFrame:
 
 def bind_packets(packets: DataFrame, lookup: DataFrame) -> DataFrame:
     """Attach node id, known flag and the versions fitted at each packet's seq."""
-    named = packets.withColumn("node_name", J.col(NODE_NAME))
-    return named.join(lookup, "node_name", "left").selectExpr(
+    return packets.join(lookup, "node_name", "left").selectExpr(
         "*", "node_id IS NOT NULL AND (known_from IS NULL OR known_from < seq) AS known",
         f"filter(coalesce(versions, array()), v -> {bindable_at_sql('seq', 'v')}) AS fitted",
     ).drop("versions").withColumn("slot_values", J.col(SLOT_VALUES))
@@ -144,7 +174,8 @@ def ingest_table(messages: DataFrame, nodes: DataFrame, versions: DataFrame) ->
     fitted slot of an accepted packet. Materialise this once and split it
     with :func:`split_ingest`.
     """
-    return judge_packets(bind_packets(packet_messages(messages), node_lookup(nodes, versions)))
+    lookup = saved(node_lookup(nodes, versions), "node-lookup")
+    return once_per_seq(judge_packets(bind_packets(packet_messages(messages), lookup)))
 
 
 def judge_packets(bound: DataFrame) -> DataFrame:
@@ -164,17 +195,13 @@ def recover_table(messages: DataFrame, nodes: DataFrame, versions: DataFrame) ->
     """Packets that came before their node was registered, judged as if they had come right after.
 
     Same columns as :func:`ingest_table`. The fitted slots are those that the node's first valid
-    registration lists. Packets are matched with the nodes registered later before replays are
-    dropped, so only these few are shuffled.
+    registration lists.
     """
-    later = node_lookup(nodes, versions).where("known_from IS NOT NULL")
-    named = with_body(messages.where(F.col("kind") == "packet")).withColumn("node_name", J.col(NODE_NAME))
-    early = named.join(later, "node_name").where("seq < known_from").dropDuplicates(["seq"])
-    bound = early.selectExpr(
-        "*", "true AS known", f"{BODY_REASON} AS body_reason",
-        "filter(coalesce(versions, array()), v -> v.valid_from_seq = known_from) AS fitted",
+    later = saved(node_lookup(nodes, versions).where("known_from IS NOT NULL"), "late-nodes")
+    early = packet_messages(messages).join(later, "node_name").where("seq < known_from").selectExpr(
+        "*", "true AS known", "filter(coalesce(versions, array()), v -> v.valid_from_seq = known_from) AS fitted",
     ).withColumn("slot_values", J.col(SLOT_VALUES))
-    return judge_packets(bound)
+    return once_per_seq(judge_packets(early))
 
 
 def split_ingest(table: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -20,11 +20,11 @@ from airweave.operators import readings as RD
 from airweave.operators import registry as R
 from airweave.operators import validation as V
 from airweave.plans import device_jobs as D
-from airweave.plans.warehouse import Warehouse, append_new
+from airweave.plans.warehouse import Warehouse, append_new, quarantine
 from airweave.plans.warehouse import create_tables as create_tables_at
 from airweave.session import checkpoint_root, configure, work_dir
 from airweave.sources import messages as M
-from airweave.sources.tables import scan_tables
+from airweave.sources.tables import saved, scan_tables
 
 STORED = ("node_registry", "sensor_versions", "packet_headers", "packet_readings")
 
@@ -35,6 +35,11 @@ def _tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]
     return scan_tables(spark, root, *names)
 
 
+def _report(spark: SparkSession, source: str, rejects: DataFrame, warehouse: Warehouse | None) -> None:
+    """Write rejected messages with their reason to the quarantine of ``warehouse``, or of a new one."""
+    quarantine(spark, warehouse or Warehouse(work_dir(spark, "rejects")), source, rejects, "seq")
+
+
 # ------------------------------------------------------------------ stored tables
 
 def readings_detail(spark: SparkSession, root: str) -> DataFrame:
@@ -104,23 +109,26 @@ def check_references(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ packet messages
 
-def parse_packets(spark: SparkSession, root: str) -> DataFrame:
-    """Packet messages decoded into one row per top-level key."""
-    fields, _ = M.parse_packets(_tables(spark, root, "device_messages")["device_messages"])
+def parse_packets(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Packet messages decoded into one row per top-level key; the others are quarantined."""
+    fields, rejects = M.parse_packets(_tables(spark, root, "device_messages")["device_messages"])
+    _report(spark, "packet", rejects, warehouse)
     return fields
 
 
-def extract_packet_headers(spark: SparkSession, root: str) -> DataFrame:
-    """Node name, device time and P, T, RH of every readable packet."""
-    headers, _ = P.extract_packet_headers(_tables(spark, root, "device_messages")["device_messages"])
+def extract_packet_headers(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Node name, device time and P, T, RH of every readable packet; the others are quarantined."""
+    headers, rejects = P.extract_packet_headers(_tables(spark, root, "device_messages")["device_messages"])
+    _report(spark, "packet", rejects, warehouse)
     return headers
 
 
 def residual_attrs(spark: SparkSession, root: str) -> DataFrame:
     """The free attributes of every packet whose body is a JSON object."""
     packets = P.packet_messages(_tables(spark, root, "device_messages")["device_messages"])
-    return packets.where("m IS NOT NULL").selectExpr(
-        "seq", f"to_json({P.RESIDUAL_ATTRS}) AS attrs", f"CAST(size({P.RESIDUAL_ATTRS}) AS INT) AS key_count")
+    attrs = M.once_per_seq(packets.selectExpr(
+        "seq", f"to_json({P.RESIDUAL_ATTRS}) AS attrs", f"CAST(size({P.RESIDUAL_ATTRS}) AS INT) AS key_count"))
+    return attrs.where("attrs IS NOT NULL")
 
 
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -147,7 +155,9 @@ def approx_active_nodes_daily(spark: SparkSession, root: str) -> DataFrame:
     rows = _tables(spark, root, "device_messages")["device_messages"].where(F.col("kind") == "packet")
     parsed = rows.selectExpr(f"{J.parse_object('body')} AS m").selectExpr(
         f"{J.string_value(J.field('m', 'node_id'))} AS node", f"{J.number_as_decimal(J.field('m', 'timestamp'), 6)} AS ms")
-    usable = parsed.where(F.col("node").isNotNull() & F.col("ms").between(P.FIRST_MS, P.LAST_MS))
+    # A generator between parse and filter: below it, every condition would parse the body again.
+    once = parsed.selectExpr("inline(array(struct(node, ms)))")
+    usable = once.where(F.col("node").isNotNull() & F.col("ms").between(P.FIRST_MS, P.LAST_MS))
     day = F.to_date(F.timestamp_seconds(F.floor(F.col("ms") / 1000)))
     return usable.groupBy(day.alias("day")).agg(
         F.approx_count_distinct("node", 0.01).alias("nodes"), F.count(F.lit(1)).alias("packets"))
@@ -160,9 +170,10 @@ def node_uptime_daily(spark: SparkSession, root: str, cadence_seconds: int = 10)
 
 # ------------------------------------------------------------------ registry
 
-def parse_control_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Registration and replacement messages with typed fields."""
-    accepted, _ = M.parse_control_messages(_tables(spark, root, "device_messages")["device_messages"])
+def parse_control_messages(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Registration and replacement messages with typed fields; unreadable ones are quarantined."""
+    accepted, rejects = M.parse_control_messages(_tables(spark, root, "device_messages")["device_messages"])
+    _report(spark, "control", rejects, warehouse)
     return accepted
 
 
@@ -245,11 +256,14 @@ def sensors_to_retire(spark: SparkSession, root: str) -> DataFrame:
         "seq", "node_name", "sensor_id", "slot", "description")
 
 
-def resolve_nodes(spark: SparkSession, root: str) -> DataFrame:
-    """Each packet's node looked up by exact name, and whether it is known at the packet's seq."""
+def resolve_nodes(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Each packet's node looked up by exact name, and whether it is known at the packet's seq.
+
+    Packets of nodes that aren't are also quarantined.
+    """
     t = _tables(spark, root, "device_messages", "node_registry")
-    packets = P.packet_messages(t["device_messages"]).where(F.col("m").isNotNull()).select(
-        "seq", J.col(P.NODE_NAME).alias("node_name"))
+    packets = M.once_per_seq(P.packet_messages(t["device_messages"]).selectExpr(
+        "seq", "node_name", "body_reason")).where("body_reason IS NULL")
     nodes0 = R.initial_nodes(t["node_registry"])
     validated = R.validate_control(M.parse_control(t["device_messages"]), nodes0, ("register",))
     first_valid = validated.where(F.col("reason").isNull()).groupBy("node_name").agg(
@@ -257,37 +271,41 @@ def resolve_nodes(spark: SparkSession, root: str) -> DataFrame:
     stored = t["node_registry"].where(F.col("node_name").isNotNull()).groupBy("node_name").agg(
         F.min("id").alias("stored_id"))
     lookup = stored.join(first_valid, "node_name", "full")
-    out = packets.join(lookup, "node_name", "left")
+    out = packets.join(saved(lookup, "known-nodes"), "node_name", "left")
     known = F.col("stored_id").isNotNull() | F.coalesce(F.col("registered_from") < F.col("seq"), F.lit(False))
-    return out.select("seq", "node_name", "stored_id", known.alias("known"))
+    resolved = out.select("seq", "node_name", "stored_id", known.alias("known"))
+    _report(spark, "packet", resolved.where("NOT known").select(
+        "seq", F.lit("unknown node").alias("reason"), F.col("node_name").alias("detail")), warehouse)
+    return resolved
 
 
 def _bound_packets(t: dict[str, DataFrame]) -> DataFrame:
+    """Packets of known nodes with the sensor versions fitted at their seq; replays are still in."""
     nodes, versions, _, _ = _registry_after(t, t["device_messages"])
-    nodes = nodes.checkpoint(eager=True)
-    versions = versions.checkpoint(eager=True)
-    return P.bind_packets(P.packet_messages(t["device_messages"]), P.node_lookup(nodes, versions))
+    lookup = saved(P.node_lookup(nodes, versions), "node-lookup")
+    return P.bind_packets(P.packet_messages(t["device_messages"]), lookup).where("known")
 
 
 def bind_active_sensors(spark: SparkSession, root: str) -> DataFrame:
     """Each packet of a known node fanned out to the versions fitted at its seq."""
     t = _tables(spark, root, "device_messages", "node_registry", "sensor_versions")
-    bound = _bound_packets(t).where("known")
+    bound = M.once_per_seq(_bound_packets(t).select("seq", "node_name", "fitted"))
     return bound.selectExpr("seq", "node_name", "explode(fitted) AS v").selectExpr(
         "seq", "node_name", "v.slot AS slot", "v.stored_id AS stored_id", "v.valid_from_seq AS valid_from_seq")
 
 
-def unpivot_readings(spark: SparkSession, root: str) -> DataFrame:
-    """One reading per fitted slot of each bound packet; packets missing a fitted slot's values give none."""
+def unpivot_readings(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """One reading per fitted slot of each bound packet; packets missing a fitted slot's values are quarantined."""
     t = _tables(spark, root, "device_messages", "node_registry", "sensor_versions")
-    bound = _bound_packets(t).where("known")
-    complete = bound.where(P.SLOTS_COMPLETE)
-    return complete.selectExpr("seq", f"explode({P.READINGS}) AS r").selectExpr(
+    bound = M.once_per_seq(_bound_packets(t).selectExpr(
+        "seq", f"CASE WHEN {P.SLOTS_COMPLETE} THEN {P.READINGS} END AS readings"))
+    _report(spark, "packet", bound.where("readings IS NULL").select("seq", F.lit("missing key").alias("reason")), warehouse)
+    return bound.selectExpr("seq", "explode(readings) AS r").selectExpr(
         "seq", "r.slot AS slot", "r.r1 AS r1", "r.r2 AS r2", "r.volt AS volt")
 
 
 def _ingested(t: dict[str, DataFrame]):
-    nodes, versions, control_rejects, validated = _registry_after(t, t["device_messages"])
+    nodes, versions, _, validated = _registry_after(t, t["device_messages"])
     nodes = nodes.checkpoint(eager=True)
     versions = versions.checkpoint(eager=True)
     headers, readings, rejects = P.ingest(t["device_messages"], nodes, versions)
@@ -381,7 +399,7 @@ def node_packet_gaps(spark: SparkSession, root: str, min_gap_seconds: int = 600)
     t = _tables(spark, root, "device_messages", "node_registry", "sensor_versions")
     _, _, headers, _, _, _ = _ingested(t)
     times = headers.select("node_name", "sensor_ts").where(F.col("sensor_ts").isNotNull()).distinct().withColumn(
-        "hour", F.date_trunc("hour", "sensor_ts"))
+        "hour", F.date_trunc("hour", "sensor_ts")).repartition("node_name", "hour")
     within = times.withColumn(
         "prev", F.lag("sensor_ts").over(Window.partitionBy("node_name", "hour").orderBy("sensor_ts")))
     spans = times.groupBy("node_name", "hour").agg(F.min("sensor_ts").alias("first"), F.max("sensor_ts").alias("last"))
@@ -450,8 +468,9 @@ def registry_batch_replay(spark: SparkSession, root: str) -> DataFrame:
     lineage stays one batch long.
     """
     t = _tables(spark, root, "device_messages", "node_registry", "sensor_versions")
-    control = t["device_messages"].where(F.col("kind").isin(*M.CONTROL_KINDS)).withColumn(
-        "day", F.to_date("received_at"))
+    # Control messages are few: saved once, so that no day reads the whole log again.
+    control = saved(t["device_messages"].where(F.col("kind").isin(*M.CONTROL_KINDS)).withColumn(
+        "day", F.to_date("received_at")), "control-messages")
     days = [row["day"] for row in control.select("day").distinct().orderBy("day").collect()]
     nodes = R.initial_nodes(t["node_registry"]).checkpoint(eager=True)
     versions = R.initial_versions(t["sensor_versions"], t["node_registry"]).checkpoint(eager=True)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airweave.operators import feeds as FD
 from airweave.plans import feed_jobs as FJ
-from airweave.plans.warehouse import Warehouse
+from airweave.plans.warehouse import Warehouse, quarantine
 from airweave.session import checkpoint_root, configure, work_dir
 from airweave.sources import bulletins as B
 from airweave.sources import observations as O
@@ -38,11 +38,18 @@ def _observation(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     return warehouse.read(spark, "observation").select(*FD.KEY, "value")
 
 
+def _report(spark: SparkSession, source: str, rejects: DataFrame, warehouse: Warehouse | None) -> None:
+    """Write rejected lines or pairs with their reason to the quarantine of ``warehouse``, or of a new one."""
+    keyed = rejects.withColumn("key", F.concat_ws(":", "fetch_seq", "pos"))
+    quarantine(spark, warehouse or _warehouse(spark, "rejects"), source, keyed, "key")
+
+
 # ------------------------------------------------------------------ bulletins
 
-def normalize_bulletin(spark: SparkSession, root: str) -> DataFrame:
-    """Every readable bulletin line as station, pollutant, UTC timestamp and integer value."""
-    accepted, _ = B.normalize_bulletin(_tables(spark, root, "bulletin_rows")["bulletin_rows"])
+def normalize_bulletin(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Every readable bulletin line as station, pollutant, UTC timestamp and integer value; others are quarantined."""
+    accepted, rejects = B.normalize_bulletin(_tables(spark, root, "bulletin_rows")["bulletin_rows"])
+    _report(spark, "bulletin", rejects, warehouse)
     return accepted
 
 
@@ -116,10 +123,11 @@ def flatten_observations(spark: SparkSession, root: str) -> DataFrame:
     return O.flatten_observations(_tables(spark, root, "observation_responses")["observation_responses"])
 
 
-def label_datastreams(spark: SparkSession, root: str) -> DataFrame:
-    """Observation pairs with the station and pollutant of their datastream."""
+def label_datastreams(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Observation pairs with the station and pollutant of their datastream; uncatalogued ones are quarantined."""
     t = _tables(spark, root, "observation_responses", "datastreams")
-    labelled, _ = O.label_datastreams(O.flatten_pairs(t["observation_responses"]), t["datastreams"])
+    labelled, rejects = O.label_datastreams(O.flatten_pairs(t["observation_responses"]), t["datastreams"])
+    _report(spark, "observation", rejects, warehouse)
     return labelled.select("fetch_seq", "pos", "datastream_id", "station", "pollutant", "phenomenon_time", "result")
 
 

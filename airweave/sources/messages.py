@@ -19,7 +19,7 @@ CONTROL_KINDS = ("register", "replace")
 MESSAGE_KINDS = ("packet", "register", "replace")
 
 # Why a body cannot be used (NULL when it is a JSON object), and a finer detail.
-BODY_REASON = f"CASE WHEN body IS NULL OR {J.parse_variant('body')} IS NULL OR m IS NULL THEN 'invalid body' END"
+BODY_REASON = "CASE WHEN m IS NULL THEN 'invalid body' END"
 BODY_DETAIL = (f"CASE WHEN body IS NULL THEN 'null body' WHEN {J.parse_variant('body')} IS NULL THEN 'invalid json' "
                f"ELSE 'not an object' END")
 
