@@ -74,7 +74,7 @@ def compare_neighbours(nodes: DataFrame, headers: DataFrame, k: int = 3) -> Data
     """
     measured = packet_measures(headers).where("t IS NOT NULL AND ts IS NOT NULL")
     daily = measured.groupBy("node_id", F.to_date("ts").alias("day")).agg(
-        (F.sum(exact_decimal(F.col("t"))) / F.count("t")).cast("double").alias("t_mean")).checkpoint(eager=True)
+        (F.sum(exact_decimal(F.col("t"))).cast("double") / F.count("t")).alias("t_mean")).checkpoint(eager=True)
     others = daily.select(F.col("node_id").alias("neighbour_id"), "day", F.col("t_mean").alias("other_mean"))
     beside = nearest_nodes(nodes, k).join(others, "neighbour_id").groupBy("node_id", "day").agg(
         F.count(F.lit(1)).alias("neighbours"), F.avg("other_mean").alias("neighbour_mean"))
