@@ -130,13 +130,14 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def shared_shingles(sets: DataFrame) -> DataFrame:
     """``node, n, rarest, scan_cost``: each distinct set with those of its rarest shingles that another set has there too.
 
+    ``rarest`` holds each one's place in the set and the shingle, in order;
     ``scan_cost`` is the length of these shingles' lists.
     """
     nodes = written(sets.where("n > 1").dropDuplicates(["node"]).select("node", "n", "rarest"), "similar-nodes")
-    entries = nodes.selectExpr("node", "n", "explode(rarest) AS shingle")
+    entries = nodes.selectExpr("node", "n", "posexplode(rarest) AS (place, shingle)")
     shared = entries.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
     return entries.join(shared, "shingle").groupBy("node", "n").agg(
-        F.collect_list("shingle").alias("rarest"), F.sum("often").alias("scan_cost")
+        F.sort_array(F.collect_list(F.struct("place", "shingle"))).alias("rarest"), F.sum("often").alias("scan_cost")
     )
 
 
@@ -151,16 +152,23 @@ def light_boundary(nodes: DataFrame, percent: int) -> int:
     return min(_BOUNDARIES, key=lambda x: found[str(x)] or 0)
 
 
-def shared_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """``list, node, n``: members of the lists of two or more sets; of lists with equal members one stays."""
-    nodes = written(shared_shingles(sets), "similar-shared")
-    light = light_boundary(nodes, percent)
-    pairs = """flatten(transform(rarest, (a, i) -> transform(slice(rarest, i + 2, size(rarest)),
-        b -> xxhash64(least(a, b), greatest(a, b)))))"""
+def list_entries(nodes: DataFrame, light: int, percent: int) -> DataFrame:
+    """The rows of ``nodes`` once for each ``list`` that the set enters.
+
+    ``first`` and ``last`` are the indexes in ``rarest`` of the list's shingles.
+    """
+    pairs = """flatten(transform(rarest, (a, i) -> transform(slice(rarest, i + 2, size(rarest)), (b, j) -> struct(
+        xxhash64(least(a.shingle, b.shingle), greatest(a.shingle, b.shingle)) AS list, i AS first, i + j + 1 AS last))))"""
+    singles = "transform(rarest, (a, i) -> struct(a.shingle AS list, i AS first, i AS last))"
     # A set of one shingle has no pair. It can only equal another such set, which is the same node.
-    small = nodes.where(f"n <= {light}").selectExpr(f"explode({pairs}) AS list", "node", "n")
-    large = nodes.where(f"100 * n >= {percent * light}").selectExpr("explode(rarest) AS list", "node", "n")
-    entries = small.unionByName(large)
+    small = nodes.where(f"n <= {light}").selectExpr(f"inline({pairs})", "*")
+    large = nodes.where(f"100 * n >= {percent * light}").selectExpr(f"inline({singles})", "*")
+    return small.unionByName(large)
+
+
+def shared_lists(nodes: DataFrame, light: int, percent: int) -> DataFrame:
+    """``list, node, n``: members of the lists of two or more sets; of lists with equal members one stays."""
+    entries = list_entries(nodes, light, percent).select("list", "node", "n")
     members = entries.groupBy("list").agg(
         F.min("node").alias("low"), F.max("node").alias("high"), F.bit_xor(F.xxhash64("node")).alias("mix")
     )
@@ -207,7 +215,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """``doc_id, key, n_shingles, component_id`` of every row of ``docs(doc_id, text)``; ``key`` is its ``row_key``."""
     docs = docs.select("doc_id", row_key("doc_id", "text").alias("key"), "text")
     sets = written(shingle_sets(docs, words, percent), "similar-sets")
-    lists = written(shared_lists(sets, percent), "similar-lists")
+    nodes = written(shared_shingles(sets), "similar-shared")
+    light = light_boundary(nodes, percent)
+    lists = written(shared_lists(nodes, light, percent), "similar-lists")
     # One text for every set that is in a list.
     chosen = sets.join(lists.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
     texts = written(docs.join(chosen, "key").select("node", "text").dropDuplicates(["node"]), "similar-texts")
@@ -226,7 +236,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         roots = joined_components(roots, links)
         lists = written(lists.join(mixed.select("list"), "list", "left_semi").transform(placed(roots)), "similar-lists")
 
-    more = written(similar(pairs_across(lists, sets, percent), texts, words, percent), "similar-links")
+    mixed = lists.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    open_nodes = lists.join(mixed, "list", "left_semi").select("node", "root").distinct()
+    sketches = sets.select("node", "sketch").dropDuplicates(["node"])
+    entries = list_entries(nodes.join(open_nodes, "node").join(sketches, "node"), light, percent)
+    more = written(similar(pairs_across(entries, percent), texts, words, percent), "similar-links")
     roots = roots if more.isEmpty() else joined_components(roots, more)
     named = sets.join(roots, "node", "left").selectExpr("doc_id", "key", "n", "coalesce(root, node) AS root")
     smallest = named.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("smallest"))
@@ -248,14 +262,22 @@ def placed(roots: DataFrame) -> Callable[[DataFrame], DataFrame]:
     )
 
 
-def pairs_across(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: sets of one list in different components that may be similar by their sizes and sketches."""
-    mixed = lists.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    sketches = sets.select("node", "sketch").dropDuplicates(["node"])
-    members = written(lists.join(mixed.select("list"), "list", "left_semi").join(sketches, "node"), "similar-mixed")
-    other = members.selectExpr("list", "node AS node2", "n AS n2", "root AS root2", "sketch AS sketch2")
+def pairs_across(entries: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: sets of one list in different components that may be similar by their sizes, places and sketches.
+
+    The first shingles that two similar sets share stand early in both, and
+    earlier still in the smaller one. A pair is taken from the list of these alone,
+    so it comes once, however many lists the two sets share.
+    """
+    early = f"rarest[last].place < n - ceil({2 * percent} * n / {100 + percent}) + 2"
+    earlier = "transform(filter(slice(rarest, 1, last), (x, i) -> i != first), x -> x.shingle)"
+    members = entries.selectExpr("list", "node", "n", "root", "sketch", f"{early} AS early", f"{earlier} AS earlier")
+    mixed = members.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    members = members.join(mixed.select("list"), "list", "left_semi")
+    other = members.selectExpr(*[f"{c} AS {c}2" for c in members.columns if c != "list"], "list")
     differ = " + ".join(f"bit_count(sketch[{i}] ^ sketch2[{i}])" for i in range(SKETCH_WORDS))
-    near = f"100 * least(n, n2) >= {percent} * greatest(n, n2) AND {100 + percent} * ({differ}) <= {100 - percent} * (n + n2)"
+    near = f"""100 * least(n, n2) >= {percent} * greatest(n, n2) AND (early OR n > n2) AND (early2 OR n < n2)
+        AND {100 + percent} * ({differ}) <= {100 - percent} * (n + n2) AND NOT arrays_overlap(earlier, earlier2)"""
     return members.join(other, "list").where(f"root < root2 AND {near}").selectExpr("node AS a", "node2 AS b").distinct()
 
 

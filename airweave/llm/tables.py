@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from airweave.session import work_dir
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``folder``."""
@@ -17,11 +19,17 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     """``frame`` written once to the shared work folder and read back.
 
     Later jobs start from the files, so nothing is computed twice and a lost
-    executor costs only its running tasks.
+    executor costs only its running tasks. The shuffle files of the write go when
+    it ends, as nothing reads them again.
     """
     spark = frame.sparkSession
     path = work_dir(spark, name)
-    frame.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        frame.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -141,27 +141,43 @@ def test_benchmark_windows_short_items_and_cuts(spark, documents):
     assert kept == {1: f"{prose(30, 1)} ! {prose(9, 2)}", 2: "a  b", 3: texts[2], 4: None}
 
 
+def plain_components(texts, words, percent):
+    """``doc_id: (n_shingles, component_id)`` by comparing all pairs of texts."""
+    sets = []
+    for text in texts:
+        found = (text or "").lower().split()
+        width = min(words, len(found))
+        sets.append({tuple(found[i : i + width]) for i in range(len(found) - width + 1)} if found else set())
+    root = list(range(1, len(texts) + 1))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and root[i] != root[j] and 100 * len(a & b) >= percent * len(a | b):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    return {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, root, strict=True), 1)}
+
+
 def test_similar_texts_form_components(documents):
     base = prose(100, 20).split()
     chain = [" ".join([*base[:-i], *prose(i, i).split()]) if i else " ".join(base) for i in (0, 4, 8, 12)]
     texts = [*chain, prose(60, 21), None, "", "Two words", "two  WORDS", chain[0]]
     rows = similarity.near_duplicates(documents(texts), words=4, percent=85).collect()
-
-    def shingles(text):
-        words = (text or "").lower().split()
-        width = min(4, len(words))
-        return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)} if words else set()
-
-    sets = [shingles(t) for t in texts]
-    root = list(range(1, len(texts) + 1))
-    for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and 100 * len(a & b) >= 85 * len(a | b):
-                    root[i] = root[j] = min(root[i], root[j])
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {
-        i: (len(s), r) for i, (s, r) in enumerate(zip(sets, root, strict=True), 1)
-    }
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain_components(texts, 4, 85)
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_copies_around_the_threshold_are_told_apart(documents, percent):
+    draw = random.Random(percent)
+    texts = []
+    for size in (12, 60, 200):
+        base = prose(size, size).split()
+        for _ in range(60):
+            copy = base[: size - draw.randint(0, size // 8)]
+            for _ in range(draw.randint(0, size // 20 + 1)):
+                copy[draw.randrange(len(copy))] = draw.choice(base)
+            texts.append(" ".join(copy))
+    rows = similarity.near_duplicates(documents(texts), words=4, percent=percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain_components(texts, 4, percent)
 
 
 def test_archives_give_pages_back(spark, tmp_path):
