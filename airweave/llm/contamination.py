@@ -200,9 +200,8 @@ def remove_benchmark_text(
             yield pd.DataFrame(rows, columns=["keep", "text"])
 
     cut = F.pandas_udf(clean, "keep boolean, text string")
-    names = docs.columns
-    marked = docs.select("*", cut("text").alias("_cut"))
-    return marked.where("_cut.keep").select(*[F.col("_cut.text").alias("text") if n == "text" else F.col(n) for n in names])
+    marked = docs.select(F.struct("*").alias("doc"), cut("text").alias("cut")).where("cut.keep")
+    return marked.select(*[F.col("cut.text") if n == "text" else F.col("doc").getField(n).alias(n) for n in docs.columns])
 
 
 def _without_hits(automaton: SuffixAutomaton, text: str | None, max_coverage: float) -> tuple[bool, str | None]:

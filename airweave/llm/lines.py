@@ -78,10 +78,10 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with later repeated runs of lines deleted from ``text``, and the columns ``_lines`` and ``_removed``.
+    """``doc, n_lines, n_removed``: each row of ``docs`` with later repeated runs of lines deleted from its ``text``.
 
-    The two columns count the non-blank lines before, and those deleted. Blank
-    lines stay where they are.
+    ``doc`` is a struct of all its columns, whatever their names. The counts are of
+    the non-blank lines before, and of those deleted. Blank lines stay where they are.
     """
     docs = docs.select(F.struct("*").alias("doc"), row_key("doc_id", "text").alias("key"), "doc_id", "text")
     runs = repeated_runs(docs.select("doc_id", "key", "text"))
@@ -97,7 +97,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     result = joined.select("doc", cutter(F.struct("text", "runs")).alias("cut"))
     names = [f.name for f in docs.schema["doc"].dataType]
     columns = [F.col("cut.text") if n == "text" else F.col("doc").getField(n).alias(n) for n in names]
-    return result.select(*columns, F.col("cut.lines").alias("_lines"), F.col("cut.removed").alias("_removed"))
+    return result.select(F.struct(*columns).alias("doc"), "cut.lines", "cut.removed").toDF("doc", "n_lines", "n_removed")
 
 
 def _without_lines(text: str | None, runs: list | None) -> tuple[str | None, int, int]:
@@ -112,4 +112,4 @@ def _without_lines(text: str | None, runs: list | None) -> tuple[str | None, int
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without runs of lines that stand elsewhere before, and its count of lines."""
     found = without_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return found.selectExpr("doc_id", "_lines AS n_lines", "_removed AS n_removed", "text")
+    return found.select("doc.doc_id", "n_lines", "n_removed", "doc.text")

@@ -12,8 +12,8 @@ Two texts link when their sets of shingles have a Jaccard similarity of
   the boundary enter both.
 * Sets of one component need no further comparison. So in each of a few turns a
   set is compared with one member of the largest component in its lists, another
-  one each time, while that halves the pairs left. These, all pairs of one list in
-  different components, are then compared in full. A large group of near copies
+  one each time, while that halves the pairs left. The sets still in lists with
+  several components then meet in the inverted lists of single shingles, each pair once. A large group of near copies
   costs a few comparisons for each copy, and no link that joins two components is
   missed.
 * A parity sketch of each set bounds from below in how many shingles two sets
@@ -153,22 +153,18 @@ def light_boundary(nodes: DataFrame, percent: int) -> int:
 
 
 def list_entries(nodes: DataFrame, light: int, percent: int) -> DataFrame:
-    """The rows of ``nodes`` once for each ``list`` that the set enters.
-
-    ``first`` and ``last`` are the indexes in ``rarest`` of the list's shingles.
-    """
-    pairs = """flatten(transform(rarest, (a, i) -> transform(slice(rarest, i + 2, size(rarest)), (b, j) -> struct(
-        xxhash64(least(a.shingle, b.shingle), greatest(a.shingle, b.shingle)) AS list, i AS first, i + j + 1 AS last))))"""
-    singles = "transform(rarest, (a, i) -> struct(a.shingle AS list, i AS first, i AS last))"
+    """``list, node, n``: every list that a set of ``nodes`` enters."""
+    pairs = """flatten(transform(rarest, (a, i) -> transform(slice(rarest, i + 2, size(rarest)),
+        b -> xxhash64(a.shingle, b.shingle))))"""
     # A set of one shingle has no pair. It can only equal another such set, which is the same node.
-    small = nodes.where(f"n <= {light}").selectExpr(f"inline({pairs})", "*")
-    large = nodes.where(f"100 * n >= {percent * light}").selectExpr(f"inline({singles})", "*")
+    small = nodes.where(f"n <= {light}").selectExpr(f"explode({pairs}) AS list", "node", "n")
+    large = nodes.where(f"100 * n >= {percent * light}").selectExpr("explode(rarest.shingle) AS list", "node", "n")
     return small.unionByName(large)
 
 
 def shared_lists(nodes: DataFrame, light: int, percent: int) -> DataFrame:
     """``list, node, n``: members of the lists of two or more sets; of lists with equal members one stays."""
-    entries = list_entries(nodes, light, percent).select("list", "node", "n")
+    entries = list_entries(nodes, light, percent)
     members = entries.groupBy("list").agg(
         F.min("node").alias("low"), F.max("node").alias("high"), F.bit_xor(F.xxhash64("node")).alias("mix")
     )
@@ -191,6 +187,10 @@ def similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
                 keep.append(100 * both >= percent * (len(small) + len(large) - both))
             yield batch.loc[keep, ["a", "b"]]
 
+    # Few pairs may be left, so only their texts are sent.
+    pairs = written(pairs, "similar-pairs")
+    used = pairs.selectExpr("a AS node").unionByName(pairs.selectExpr("b AS node")).distinct()
+    texts = texts.join(used, "node", "left_semi")
     with_b = pairs.join(texts.selectExpr("node AS b", "text AS text_b"), "b")
     with_both = with_b.join(texts.selectExpr("node AS a", "text AS text_a"), "a")
     return with_both.select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long")
@@ -237,10 +237,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         lists = written(lists.join(mixed.select("list"), "list", "left_semi").transform(placed(roots)), "similar-lists")
 
     mixed = lists.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    open_nodes = lists.join(mixed, "list", "left_semi").select("node", "root").distinct()
+    unsettled = lists.join(mixed, "list", "left_semi").select("node", "root").distinct()
     sketches = sets.select("node", "sketch").dropDuplicates(["node"])
-    entries = list_entries(nodes.join(open_nodes, "node").join(sketches, "node"), light, percent)
-    more = written(similar(pairs_across(entries, percent), texts, words, percent), "similar-links")
+    unsettled = written(nodes.join(unsettled, "node").join(sketches, "node"), "similar-unsettled")
+    more = written(similar(pairs_across(unsettled, percent), texts, words, percent), "similar-links")
     roots = roots if more.isEmpty() else joined_components(roots, more)
     named = sets.join(roots, "node", "left").selectExpr("doc_id", "key", "n", "coalesce(root, node) AS root")
     smallest = named.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("smallest"))
@@ -262,23 +262,24 @@ def placed(roots: DataFrame) -> Callable[[DataFrame], DataFrame]:
     )
 
 
-def pairs_across(entries: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: sets of one list in different components that may be similar by their sizes, places and sketches.
+def pairs_across(nodes: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: sets of ``nodes`` in different components that may be similar by their sizes, places and sketches.
 
-    The first shingles that two similar sets share stand early in both, and
-    earlier still in the smaller one. A pair is taken from the list of these alone,
-    so it comes once, however many lists the two sets share.
+    The first shingle that two similar sets share stands early in both, and earlier
+    still in the smaller one. A pair is taken from the list of this shingle alone, so
+    it comes once, however many shingles the two sets share.
     """
-    early = f"rarest[last].place < n - ceil({2 * percent} * n / {100 + percent}) + 2"
-    earlier = "transform(filter(slice(rarest, 1, last), (x, i) -> i != first), x -> x.shingle)"
-    members = entries.selectExpr("list", "node", "n", "root", "sketch", f"{early} AS early", f"{earlier} AS earlier")
-    mixed = members.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    members = members.join(mixed.select("list"), "list", "left_semi")
-    other = members.selectExpr(*[f"{c} AS {c}2" for c in members.columns if c != "list"], "list")
+    entries = nodes.selectExpr("node", "n", "root", "sketch", "rarest", "posexplode(rarest) AS (i, entry)").selectExpr(
+        "entry.shingle AS list", "node", "n", "root", "sketch", "slice(rarest.shingle, 1, i) AS earlier",
+        f"entry.place <= n - ceil({2 * percent} * n / {100 + percent}) AS early",
+    )
+    mixed = entries.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    members = written(entries.join(mixed.select("list"), "list", "left_semi"), "similar-mixed")
+    other = members.selectExpr("list", *[f"{c} AS {c}2" for c in members.columns if c != "list"])
     differ = " + ".join(f"bit_count(sketch[{i}] ^ sketch2[{i}])" for i in range(SKETCH_WORDS))
     near = f"""100 * least(n, n2) >= {percent} * greatest(n, n2) AND (early OR n > n2) AND (early2 OR n < n2)
         AND {100 + percent} * ({differ}) <= {100 - percent} * (n + n2) AND NOT arrays_overlap(earlier, earlier2)"""
-    return members.join(other, "list").where(f"root < root2 AND {near}").selectExpr("node AS a", "node2 AS b").distinct()
+    return members.join(other, "list").where(f"root < root2 AND {near}").selectExpr("node AS a", "node2 AS b")
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

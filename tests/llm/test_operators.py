@@ -94,7 +94,7 @@ def test_short_texts_go_when_repeated_as_a_whole(documents):
 def test_later_runs_of_lines_are_deleted(documents):
     run = "\n".join(prose(5, i) for i in range(10, 16))
     texts = ["first\n" + run, "other\n" + run + "\nend", "other two\nfirst", None, "", "b\nc\nd\ne\nb\nc\nd\ne"]
-    rows = {r.doc_id: r for r in lines.without_repeated_lines(documents(texts)).collect()}
+    rows = {r.doc_id: r for r in lines.without_repeated_lines(documents(texts)).select("doc.*").collect()}
     assert [rows[i].text for i in range(1, 7)] == [texts[0], "other\nend", texts[2], None, "", "b\nc\nd\ne"]
 
 
@@ -108,14 +108,25 @@ def test_every_later_pair_of_lines_is_deleted(documents):
             gone |= {i, i + 1} if pair in seen else set()
             seen.add(pair)
         expected.append("\n".join(line for i, line in enumerate(text) if i not in gone))
-    rows = lines.without_repeated_lines(documents(["\n".join(text) for text in texts])).collect()
+    rows = lines.without_repeated_lines(documents(["\n".join(text) for text in texts])).select("doc.*").collect()
     assert [row.text for row in sorted(rows, key=lambda row: row.doc_id)] == expected
 
 
+def test_columns_of_any_name_are_kept(spark, documents):
+    docs = documents(["a\nb\nc", "a\nb\nd", None]).selectExpr("*", "1 AS doc", "2 AS cut", "3 AS key", "4 AS n_removed", "5 AS keep")
+    cut = lines.without_repeated_lines(docs).select("doc.*")
+    benchmark = spark.createDataFrame([("x", prose(12, 1))], "item_id string, text string")
+    clean = contamination.remove_benchmark_text(cut, benchmark)
+    assert clean.columns == docs.columns
+    assert sorted(tuple(r) for r in clean.collect()) == [
+        (1, "a\nb\nc", 1, 2, 3, 4, 5), (2, "d", 1, 2, 3, 4, 5), (3, None, 1, 2, 3, 4, 5)
+    ]
+
+
 def test_later_long_lines_and_texts_of_one_line_are_deleted(documents):
     long, unspaced = prose(50, 1), "文字" * 150
     texts = [f"a\n{long}\nb", long, f"c\n{long}\nd", unspaced, f"e\n{unspaced}", "short text", "short text", "f\nshort text"]
-    rows = {r.doc_id: r for r in lines.without_repeated_lines(documents(texts)).collect()}
+    rows = {r.doc_id: r for r in lines.without_repeated_lines(documents(texts)).select("doc.*").collect()}
     assert [rows[i].text for i in range(1, 9)] == [texts[0], "", "c\nd", unspaced, "e", "short text", "", texts[7]]
 
 
