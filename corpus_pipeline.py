@@ -26,8 +26,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without runs of lines that stand elsewhere before; those with nothing left go."""
-    cut = without_repeated_lines(docs).where("_removed = 0 OR _removed < _lines").drop("_lines", "_removed")
-    return with_length(cut)
+    cut = without_repeated_lines(docs).where("n_removed = 0 OR n_removed < n_lines")
+    return with_length(cut.select("doc.*"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
