@@ -269,12 +269,14 @@ def pairs_across(nodes: DataFrame, percent: int) -> DataFrame:
     still in the smaller one. A pair is taken from the list of this shingle alone, so
     it comes once, however many shingles the two sets share.
     """
-    entries = nodes.selectExpr("node", "n", "root", "sketch", "rarest", "posexplode(rarest) AS (i, entry)").selectExpr(
-        "entry.shingle AS list", "node", "n", "root", "sketch", "slice(rarest.shingle, 1, i) AS earlier",
-        f"entry.place <= n - ceil({2 * percent} * n / {100 + percent}) AS early",
+    early = f"entry.place <= n - ceil({2 * percent} * n / {100 + percent}) AS early"
+    entries = nodes.selectExpr("node", "n", "root", "explode(rarest) AS entry").selectExpr("*", "entry.shingle AS list", early)
+    # Only lists of several components matter. They are found before the rows carry more than numbers.
+    mixed = entries.groupBy("list").agg(F.expr("min(root) != max(root) AND bool_or(early) AS mixed")).where("mixed")
+    left = entries.join(mixed, "list", "left_semi").groupBy("node").agg(F.sort_array(F.collect_list("entry")).alias("rarest"))
+    members = nodes.drop("rarest").join(left, "node").selectExpr("*", "posexplode(rarest) AS (i, entry)").selectExpr(
+        "entry.shingle AS list", "node", "n", "root", "sketch", "slice(rarest.shingle, 1, i) AS earlier", early
     )
-    mixed = entries.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    members = written(entries.join(mixed.select("list"), "list", "left_semi"), "similar-mixed")
     other = members.selectExpr("list", *[f"{c} AS {c}2" for c in members.columns if c != "list"])
     differ = " + ".join(f"bit_count(sketch[{i}] ^ sketch2[{i}])" for i in range(SKETCH_WORDS))
     near = f"""100 * least(n, n2) >= {percent} * greatest(n, n2) AND (early OR n > n2) AND (early2 OR n < n2)
