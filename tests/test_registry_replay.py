@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from airweave.plans import device_queries as dq
+from airweave.schemas import DEVICE_MESSAGES, INPUT_SCHEMAS
 from compare import assert_same, rows
 from replay import replay
 
@@ -153,3 +154,16 @@ def test_sensor_history_as_of(spark, logs, folder):
     want = [{"node_name": v.node_name, "slot": v.slot, "description": v.description, "stored_id": v.stored_id,
              "valid_from_seq": v.valid_from_seq} for v in registry.versions if v.active and v.node_name is not None]
     assert_same(rows(dq.sensor_history_as_of(spark, root).collect()), rows(want))
+
+
+def test_batch_replay_plans_each_day_from_the_size_of_the_state(spark, tmp_path):
+    # Made-up registrations of one node on six days.
+    days = [(day, datetime(2024, 3, day), "register", json.dumps(
+        {"node_id": "n", "description": "d", "lat": 46.0, "lon": 11.0, "S1_ID": f"label {day}", "attrs": {}}))
+        for day in range(1, 7)]
+    spark.createDataFrame(days, DEVICE_MESSAGES).write.parquet(f"{tmp_path}/device_messages.parquet")
+    for name in ("node_registry", "sensor_versions"):
+        spark.createDataFrame([], INPUT_SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    versions = dq.registry_batch_replay(spark, str(tmp_path))
+    assert [v["description"] for v in versions.collect()] == ["label 6"]
+    assert int(str(versions._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1_000_000
