@@ -39,3 +39,11 @@ def test_readings_are_parsed_once(spark, log):
     readings = dq.unpivot_readings(spark, log)
     assert sorted((r["seq"], r["r2"]) for r in readings.collect()) == [(8, 3), (9, 3_000_000_000)]
     assert "parseJson" not in optimized(readings)
+
+
+def test_early_packets_are_parsed_before_they_are_filtered(spark, log):
+    t = dq._tables(spark, log, "device_messages", "node_registry", "sensor_versions")
+    nodes, versions, _, _ = dq._registry_after(t, t["device_messages"])
+    early = P.recover_table(t["device_messages"], nodes, versions)
+    assert [r["seq"] for r in early.collect()] == [1]
+    assert not [line for line in optimized(early).splitlines() if "Filter" in line and "parseJson" in line]
