@@ -47,3 +47,10 @@ def test_early_packets_are_parsed_before_they_are_filtered(spark, log):
     early = P.recover_table(t["device_messages"], nodes, versions)
     assert [r["seq"] for r in early.collect()] == [1]
     assert not [line for line in optimized(early).splitlines() if "Filter" in line and "parseJson" in line]
+
+
+def test_judged_packets_are_stored_in_columns(spark, log, tmp_path):
+    t = dq._tables(spark, log, "device_messages", "node_registry", "sensor_versions")
+    readings = D.message_log_job(spark, Warehouse(f"{tmp_path}/stored"), t["device_messages"])
+    assert readings.count() == 2
+    assert "LogicalRDD" not in optimized(readings)
