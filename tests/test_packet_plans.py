@@ -54,3 +54,11 @@ def test_judged_packets_are_stored_in_columns(spark, log, tmp_path):
     readings = D.message_log_job(spark, Warehouse(f"{tmp_path}/stored"), t["device_messages"])
     assert readings.count() == 2
     assert "LogicalRDD" not in optimized(readings)
+
+
+def test_rows_for_a_new_table_are_not_compared(spark, tmp_path):
+    stored = Warehouse(f"{tmp_path}/none").read(spark, "packet_data")
+    rows = spark.range(3).selectExpr("id AS packet_id")
+    new = without_keys(rows, stored, ["packet_id"])
+    assert new.count() == 3
+    assert "Join" not in optimized(new)
