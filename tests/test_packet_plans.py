@@ -62,3 +62,10 @@ def test_rows_for_a_new_table_are_not_compared(spark, tmp_path):
     new = without_keys(rows, stored, ["packet_id"])
     assert new.count() == 3
     assert "Join" not in optimized(new)
+
+
+def test_hourly_measures_are_shuffled_without_labels(spark, log):
+    hourly = dq.messages_to_hourly(spark, log)
+    assert [(r["node_name"], r["sensor_description"], r["signal_res"]) for r in hourly.collect()] == [("n", "label", 1.5)]
+    grouped = [line for line in optimized(hourly).splitlines() if "Aggregate [" in line]
+    assert len(grouped) == 1 and "node_name" not in grouped[0].split("]")[0]
