@@ -69,3 +69,14 @@ def test_hourly_measures_are_shuffled_without_labels(spark, log):
     assert [(r["node_name"], r["sensor_description"], r["signal_res"]) for r in hourly.collect()] == [("n", "label", 1.5)]
     grouped = [line for line in optimized(hourly).splitlines() if "Aggregate [" in line]
     assert len(grouped) == 1 and "node_name" not in grouped[0].split("]")[0]
+
+
+def test_hourly_partials_are_written_once(spark, log, tmp_path, monkeypatch):
+    t = dq._tables(spark, log, "device_messages")
+    warehouse = Warehouse(f"{tmp_path}/stored")
+    D.message_log_job(spark, warehouse, t["device_messages"])
+    # A checkpoint would write all partials a second time.
+    monkeypatch.delattr(type(t["device_messages"]), "checkpoint")
+    SD.refresh_partials(spark, warehouse, None)
+    partials = spark.read.parquet(warehouse.path("hourly_partial")).collect()
+    assert [(p["signal_res_n"], float(p["signal_res_sum"])) for p in partials] == [(2, 3.0)]
