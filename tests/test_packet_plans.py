@@ -80,3 +80,8 @@ def test_hourly_partials_are_written_once(spark, log, tmp_path, monkeypatch):
     SD.refresh_partials(spark, warehouse, None)
     partials = spark.read.parquet(warehouse.path("hourly_partial")).collect()
     assert [(p["signal_res_n"], float(p["signal_res_sum"])) for p in partials] == [(2, 3.0)]
+
+
+def test_hours_for_calibration_are_not_sorted(spark, log):
+    assert "Sort [" in optimized(dq.messages_to_hourly(spark, log))
+    assert "Sort [" not in optimized(dq.messages_to_hourly(spark, log, ordered=False))
