@@ -85,3 +85,9 @@ def test_hourly_partials_are_written_once(spark, log, tmp_path, monkeypatch):
 def test_hours_for_calibration_are_not_sorted(spark, log):
     assert "Sort [" in optimized(dq.messages_to_hourly(spark, log))
     assert "Sort [" not in optimized(dq.messages_to_hourly(spark, log, ordered=False))
+
+
+def test_hours_for_calibration_are_stored_in_columns(spark, log):
+    pairs = dq.calibration_pairs(spark, log)
+    assert pairs.count() == 0
+    assert "LogicalRDD" not in pairs._jdf.queryExecution().analyzed().toString()
