@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airweave.llm.tables import read_table, row_key, written
+from airweave.llm.tables import TEXTS_AT_ONCE, read_table, row_key, written
 
 # A line is long from so many words, or so many characters where words are not spaced.
 LONG_WORDS = 50
@@ -70,7 +70,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, key long, passage long, start int, end int"
-    selected = written(line_hashes(docs).mapInPandas(select, schema), "line-passages")
+    selected = written(line_hashes(docs).mapInPandas(select, schema), "line-passages", TEXTS_AT_ONCE)
     place = "struct(doc_id, key, start, end)"
     first = selected.groupBy("passage").agg(F.expr(f"min({place})").alias("first"), F.count("*").alias("n"))
     later = selected.join(first.where("n > 1"), "passage").where(f"NOT {place} <=> first")

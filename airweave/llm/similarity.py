@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from airweave.llm.components import connected_components
 from airweave.llm.shingles import shingle_set
-from airweave.llm.tables import read_table, row_key, written
+from airweave.llm.tables import TEXTS_AT_ONCE, read_table, row_key, written
 
 # Shingles whose counts are shared with all tasks, the most common first.
 COUNTED_SHINGLES = 200_000
@@ -62,26 +62,32 @@ def common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray
     """
 
     def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[np.ndarray] = []
+        held = np.empty(_COUNT_AT_ONCE, np.int64)
         size = 0
         for batch in batches:
             for text in batch["text"]:
-                held.append(shingle_set(text, words))
-                size += len(held[-1])
-                if size >= _COUNT_AT_ONCE:
-                    yield _repeated(held)
-                    held, size = [], 0
-        if held:
-            yield _repeated(held)
+                found = shingle_set(text, words).view(np.int64)
+                while len(found):
+                    part, found = np.split(found, [_COUNT_AT_ONCE - size])
+                    held[size : size + len(part)] = part
+                    size += len(part)
+                    if size == _COUNT_AT_ONCE:
+                        yield _repeated(held)
+                        size = 0
+        yield _repeated(held[:size])
 
     counts = docs.select("text").mapInPandas(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "shingle").limit(COUNTED_SHINGLES).toPandas().sort_values("shingle")
+    top = written(counts.orderBy(F.desc("n"), "shingle").limit(COUNTED_SHINGLES), "similar-common", TEXTS_AT_ONCE)
+    top = top.toPandas().sort_values("shingle")
     return top["shingle"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
 
 
-def _repeated(sets: list[np.ndarray]) -> pd.DataFrame:
-    shingles, counts = np.unique(np.concatenate(sets).view(np.int64), return_counts=True)
-    return pd.DataFrame({"shingle": shingles[counts > 1], "n": counts[counts > 1]})
+def _repeated(shingles: np.ndarray) -> pd.DataFrame:
+    """Those of ``shingles`` that stand there twice or more, and how often. Sorts them in place."""
+    shingles.sort()
+    same = shingles[1:] == shingles[:-1]
+    edges = np.flatnonzero(np.diff(same, prepend=False, append=False))
+    return pd.DataFrame({"shingle": shingles[edges[::2]], "n": edges[1::2] - edges[::2] + 1})
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
@@ -214,7 +220,7 @@ def list_components(lists: DataFrame, turn: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, key, n_shingles, component_id`` of every row of ``docs(doc_id, text)``; ``key`` is its ``row_key``."""
     docs = docs.select("doc_id", row_key("doc_id", "text").alias("key"), "text")
-    sets = written(shingle_sets(docs, words, percent), "similar-sets")
+    sets = written(shingle_sets(docs, words, percent), "similar-sets", TEXTS_AT_ONCE)
     nodes = written(shared_shingles(sets), "similar-shared")
     light = light_boundary(nodes, percent)
     lists = written(shared_lists(nodes, light, percent), "similar-lists")

@@ -3,10 +3,12 @@
 import os
 import random
 
+import pandas as pd
 import pytest
 
 from airweave.llm import bpe, chat, contamination, lines, pages, quality, similarity, substrings, suffixes, warc
 from airweave.llm.page_templates import labelled_pages
+from airweave.llm.tables import written
 
 
 def prose(words, seed):
@@ -191,6 +193,17 @@ def test_copies_around_the_threshold_are_told_apart(documents, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain_components(texts, 4, percent)
 
 
+def test_python_workers_get_texts_in_small_batches(documents):
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"n": [len(batch)]})
+
+    docs = documents(["a"] * 100).coalesce(1)
+    found = written(docs.mapInPandas(sizes, "n long"), "batch-sizes", 30).collect()
+    assert sum(r.n for r in found) == 100
+    assert max(r.n for r in found) == 30
+
+
 def test_archives_give_pages_back(spark, tmp_path):
     table = [(1, "u1", "<p>é</p>"), (2, "u\n2", "<p>é</p>"), (3, None, None), (4, "u4", "x" * 2_000_000), (5, "", "")]
     index = warc.write_archives(spark.createDataFrame(table, "page_id long, url string, html string"), str(tmp_path / "a"))
