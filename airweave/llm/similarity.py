@@ -10,12 +10,12 @@ Two texts link when their sets of shingles have a Jaccard similarity of
   large (heavy) ones in inverted lists of single rare shingles. The boundary is
   the size at which the estimated entries and comparisons are fewest. Sets near
   the boundary enter both.
-* Sets of one component need no further comparison. So in each of a few turns a
-  set is compared with one member of the largest component in its lists, another
-  one each time, while that halves the pairs left. The sets still in lists with
-  several components then meet in the inverted lists of single shingles, each pair once. A large group of near copies
-  costs a few comparisons for each copy, and no link that joins two components is
-  missed.
+* Sets of one component need no further comparison. So each list has a
+  hub, a member of its largest component and another one in each turn, and a set is
+  compared with the hub that its sketch is nearest to, while that still finds many
+  links. The sets still in lists with several components then meet in the inverted
+  lists of single shingles. A large group of near copies costs a few comparisons for
+  each copy, and no link that joins two components is missed.
 * A parity sketch of each set bounds from below in how many shingles two sets
   differ. It rules out most dissimilar pairs without their texts.
 
@@ -26,6 +26,7 @@ nothing. A component is named by its smallest ``doc_id``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -49,9 +50,21 @@ REMEMBERED_SETS = 10_000
 # 64-bit words of a parity sketch.
 SKETCH_WORDS = 8
 
+# Words of the second sketch of a set that is too large for the first to tell it from others.
+WIDE_WORDS = 128
+
 # Shingles counted at once within a task.
 _COUNT_AT_ONCE = 4_000_000
 
+# In how many bits two sketches differ.
+_DIFFER = " + ".join(f"bit_count(sketch[{i}] ^ sketch2[{i}])" for i in range(SKETCH_WORDS))
+
+# The lists draw their hubs in so many ways: more bring a set more hubs to choose from.
+HUB_DRAWS = 8
+
+# A shingle that two sets share is looked for among so many before it.
+_LOOK_BACK = 4
+
 _BOUNDARIES = [1, 8, 16, 24, 32, 48, 64, 96, 128, 192, 256, 512, 1024]
 
 
@@ -90,21 +103,22 @@ def _repeated(shingles: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"shingle": shingles[edges[::2]], "n": edges[1::2] - edges[::2] + 1})
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+def parity_sketch(shingles: np.ndarray, size: int = SKETCH_WORDS) -> np.ndarray:
     """Whether an odd number of ``shingles`` falls to each bit.
 
     A shingle that two sets share changes both sketches alike, so the sketches
     differ in no more bits than the sets do in shingles.
     """
-    bits = 64 * SKETCH_WORDS
+    bits = 64 * size
     counts = np.bincount((shingles.view(np.uint64) % np.uint64(bits)).astype(np.int64), minlength=bits)
     return np.packbits(counts & 1).view(np.int64)
 
 
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, key, node, n, rarest, sketch`` of every row of ``docs(doc_id, key, text)``.
+    """``doc_id, key, node, n, rarest, sketch, wide`` of every row of ``docs(doc_id, key, text)``.
 
     ``node`` identifies the set and ``rarest`` are the shingles by which similar sets meet.
+    ``wide`` is a longer sketch of a large set, else null.
     """
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, words))
 
@@ -116,33 +130,49 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 found = shingle_set(text, words).view(np.int64)
                 n = len(found)
                 if not n:
-                    rows.append((None, 0, [], None))
+                    rows.append((None, 0, [], None, None))
                     continue
                 at = np.minimum(np.searchsorted(shingles, found), max(len(shingles) - 1, 0))
                 known = shingles[at] == found if len(shingles) else np.zeros(n, bool)
                 often = np.where(known, counts[at], 1) if len(shingles) else np.ones(n, np.int64)
                 rarest = np.lexsort((found, often))[: n - -(-percent * n // 100) + 2]
                 node = int.from_bytes(blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
-                rows.append((node, n, found[rarest], parity_sketch(found)))
-            names = ["node", "n", "rarest", "sketch"]
+                wide = parity_sketch(found, WIDE_WORDS) if n > 64 * SKETCH_WORDS else None
+                rows.append((node, n, found[rarest], parity_sketch(found), wide))
+            names = ["node", "n", "rarest", "sketch", "wide"]
             described = pd.DataFrame(rows, columns=names).astype({"node": "Int64"})
             yield pd.concat([batch[["doc_id", "key"]].reset_index(drop=True), described], axis=1)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, key long, node long, n long, rarest array<long>, sketch array<long>"
+    schema = f"doc_id {id_type}, key long, node long, n long, rarest array<long>, sketch array<long>, wide array<long>"
     return docs.select("doc_id", "key", "text").mapInPandas(describe, schema)
 
 
-def shared_shingles(sets: DataFrame) -> DataFrame:
-    """``node, n, rarest, scan_cost``: each distinct set with those of its rarest shingles that another set has there too.
+def size_band(percent: int) -> str:
+    """SQL for the band of size ``n``, 0 to 63: similar sets are in the same band or in neighbouring ones."""
+    # A little wider than the ratio, so that rounding never parts two similar sets.
+    width = 0.001 - 1.001 * math.log(percent / 100)
+    return f"CAST(floor(ln(n) / {width!r}D) % 64 AS INT)"
+
 
+# Members of a list and the bands of their sizes; whether a set of ``band`` may have a similar one among them.
+_MEMBERS = ["count(*) AS often", "bit_or(shiftleft(1L, band)) AS bands"]
+_HAS_NEAR_SIZE = """often > bit_count(bands)
+    OR (bands & (shiftleft(1L, (band + 1) % 64) | shiftleft(1L, (band + 63) % 64))) != 0"""
+
+
+def shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``node, n, rarest, scan_cost``: each distinct set with those of its rarest shingles by which it may meet a similar one.
+
+    Another set of about the same size has such a shingle among its rarest, too. Most
+    shingles that unrelated texts share by chance go here, as their sizes differ.
     ``rarest`` holds each one's place in the set and the shingle, in order;
     ``scan_cost`` is the length of these shingles' lists.
     """
     nodes = written(sets.where("n > 1").dropDuplicates(["node"]).select("node", "n", "rarest"), "similar-nodes")
-    entries = nodes.selectExpr("node", "n", "posexplode(rarest) AS (place, shingle)")
-    shared = entries.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
-    return entries.join(shared, "shingle").groupBy("node", "n").agg(
+    entries = nodes.selectExpr("node", "n", f"{size_band(percent)} AS band", "posexplode(rarest) AS (place, shingle)")
+    shared = entries.groupBy("shingle").agg(*map(F.expr, _MEMBERS)).where("often > 1")
+    return entries.join(shared, "shingle").where(_HAS_NEAR_SIZE).groupBy("node", "n").agg(
         F.sort_array(F.collect_list(F.struct("place", "shingle"))).alias("rarest"), F.sum("often").alias("scan_cost")
     )
 
@@ -178,7 +208,17 @@ def shared_lists(nodes: DataFrame, light: int, percent: int) -> DataFrame:
     return entries.join(chosen.select("list"), "list", "left_semi")
 
 
-def similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``pairs(a, b)`` but for those whose sets the wide ones of ``sketches(node, n, wide)`` tell apart."""
+    large = sketches.where("wide IS NOT NULL")
+    for end in ("a", "b"):
+        pairs = pairs.join(large.selectExpr(f"node AS {end}", f"n AS n_{end}", f"wide AS wide_{end}"), end, "left")
+    differ = "aggregate(zip_with(wide_a, wide_b, (x, y) -> bit_count(x ^ y)), 0, (sum, x) -> sum + x)"
+    near = f"{100 + percent} * {differ} <= {100 - percent} * (n_a + n_b)"
+    return pairs.where(f"wide_a IS NULL OR wide_b IS NULL OR {near}").select("a", "b")
+
+
+def similar(pairs: DataFrame, texts: DataFrame, sketches: DataFrame, words: int, percent: int) -> DataFrame:
     """The rows of ``pairs(a, b)`` whose sets are similar, by their texts in ``texts(node, text)``."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -194,21 +234,22 @@ def similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
             yield batch.loc[keep, ["a", "b"]]
 
     # Few pairs may be left, so only their texts are sent.
-    pairs = written(pairs, "similar-pairs")
+    pairs = written(possible(pairs, sketches, percent), "similar-pairs")
     used = pairs.selectExpr("a AS node").unionByName(pairs.selectExpr("b AS node")).distinct()
     texts = texts.join(used, "node", "left_semi")
     with_b = pairs.join(texts.selectExpr("node AS b", "text AS text_b"), "b")
     with_both = with_b.join(texts.selectExpr("node AS a", "text AS text_a"), "a")
-    return with_both.select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long")
+    compared = with_both.select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long")
+    return written(compared, "similar-links", TEXTS_AT_ONCE)
 
 
 def list_components(lists: DataFrame, turn: int) -> DataFrame:
     """``list, pairs, hub``: every list of ``lists(list, node, n, root)`` with several components.
 
     ``pairs`` counts its pairs across components, ``hub`` is a member of the largest
-    one, drawn anew each ``turn`` but alike for all lists.
+    one, drawn anew each ``turn``, in one of ``HUB_DRAWS`` ways.
     """
-    drawn = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "root", "n"))
+    drawn = F.min(F.struct(F.xxhash64("node", F.lit(turn), F.col("list") % HUB_DRAWS).alias("draw"), "node", "root", "n"))
     parts = lists.groupBy("list", "root").agg(F.count("*").alias("size"), drawn.alias("hub"))
     whole = parts.groupBy("list").agg(
         F.expr("(sum(size) * sum(size) - sum(size * size)) DIV 2 AS pairs"),
@@ -217,37 +258,58 @@ def list_components(lists: DataFrame, turn: int) -> DataFrame:
     return whole.where("pairs > 0")
 
 
+def near_sketches(percent: int) -> str:
+    """SQL for whether sets of sizes ``n, n2`` may be similar by their sizes and their sketches."""
+    return f"""100 * least(n, n2) >= {percent} * greatest(n, n2)
+        AND {100 + percent} * ({_DIFFER}) <= {100 - percent} * (n + n2)"""
+
+
+def nearest_hubs(lists: DataFrame, mixed: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: for each set ``b`` the hub ``a`` of another component in its lists that its sketch is nearest to."""
+    met = lists.join(mixed, "list").where(f"root != hub.root AND 100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)")
+    met = met.selectExpr("node", "n", "hub.node AS node2", "hub.n AS n2").distinct().join(sketches, "node")
+    met = met.join(sketches.selectExpr("node AS node2", "sketch AS sketch2"), "node2").where(near_sketches(percent))
+    return met.groupBy("node").agg(F.expr(f"min(struct({_DIFFER} AS differ, node2)).node2 AS a")).selectExpr("a", "node AS b")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, key, n_shingles, component_id`` of every row of ``docs(doc_id, text)``; ``key`` is its ``row_key``."""
     docs = docs.select("doc_id", row_key("doc_id", "text").alias("key"), "text")
     sets = written(shingle_sets(docs, words, percent), "similar-sets", TEXTS_AT_ONCE)
-    nodes = written(shared_shingles(sets), "similar-shared")
+    nodes = written(shared_shingles(sets, percent), "similar-shared")
     light = light_boundary(nodes, percent)
     lists = written(shared_lists(nodes, light, percent), "similar-lists")
     # One text for every set that is in a list.
-    chosen = sets.join(lists.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
+    chosen = sets.join(lists.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
+        F.min("key").alias("key"), *(F.first(name).alias(name) for name in ("n", "sketch", "wide"))
+    )
+    chosen = written(chosen, "similar-chosen")
     texts = written(docs.join(chosen, "key").select("node", "text").dropDuplicates(["node"]), "similar-texts")
+    sketches = chosen.drop("key")
 
     lists = lists.withColumn("root", F.col("node"))
     roots = docs.sparkSession.createDataFrame([], "node long, root long")
-    left = 0
+    most = 0
     for turn in count():
         mixed = written(list_components(lists, turn), "similar-hubs")
-        left, before = mixed.agg(F.sum("pairs")).first()[0] or 0, left
-        if left <= lists.count() or turn and 2 * left > before:
+        if (mixed.agg(F.sum("pairs")).first()[0] or 0) <= lists.count():
             break
-        sizes = f"100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)"
-        hubs = lists.join(mixed, "list").where(f"root != hub.root AND {sizes}").groupBy("node").agg(F.min("hub").alias("hub"))
-        links = written(similar(hubs.selectExpr("hub.node AS a", "node AS b"), texts, words, percent), "similar-links")
+        links = similar(nearest_hubs(lists, mixed, sketches.select("node", "sketch"), percent), texts, sketches, words, percent)
+        found = links.count()
         roots = joined_components(roots, links)
         lists = written(lists.join(mixed.select("list"), "list", "left_semi").transform(placed(roots)), "similar-lists")
+        most = max(most, found)
+        if 4 * found <= most:
+            break
 
     mixed = lists.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     unsettled = lists.join(mixed, "list", "left_semi").select("node", "root").distinct()
-    sketches = sets.select("node", "sketch").dropDuplicates(["node"])
-    unsettled = written(nodes.join(unsettled, "node").join(sketches, "node"), "similar-unsettled")
-    more = written(similar(pairs_across(unsettled, percent), texts, words, percent), "similar-links")
-    roots = roots if more.isEmpty() else joined_components(roots, more)
+    unsettled = written(nodes.join(unsettled, "node").join(sketches.select("node", "sketch"), "node"), "similar-unsettled")
+    pairs = written(pairs_across(unsettled, percent), "similar-across")
+    # Most pairs lie between the same few components, and the nearest sets join them.
+    for choose in (nearest_pairs, lambda left: left):
+        roots = joined_components(roots, similar(choose(pairs).select("a", "b"), texts, sketches, words, percent))
+        pairs = pairs_left(pairs, roots)
     named = sets.join(roots, "node", "left").selectExpr("doc_id", "key", "n", "coalesce(root, node) AS root")
     smallest = named.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     return named.join(smallest, "root", "left").selectExpr(
@@ -257,6 +319,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 def joined_components(roots: DataFrame, links: DataFrame) -> DataFrame:
     """``node, root`` after ``links(a, b)`` join the components of ``roots(node, root)``."""
+    if links.isEmpty():
+        return roots
     known = roots.selectExpr("node AS a", "root AS b")
     return written(connected_components(known.unionByName(links)), "similar-roots")
 
@@ -269,11 +333,11 @@ def placed(roots: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
 
 def pairs_across(nodes: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: sets of ``nodes`` in different components that may be similar by their sizes, places and sketches.
+    """``a, b, root, root2, differ``: sets of ``nodes`` in different components that may be similar by their sizes, places and sketches.
 
     The first shingle that two similar sets share stands early in both, and earlier
-    still in the smaller one. A pair is taken from the list of this shingle alone, so
-    it comes once, however many shingles the two sets share.
+    still in the smaller one. A pair is taken from the list of this shingle, and from
+    a later one only if the few shingles before it are not shared.
     """
     early = f"entry.place <= n - ceil({2 * percent} * n / {100 + percent}) AS early"
     entries = nodes.selectExpr("node", "n", "root", "explode(rarest) AS entry").selectExpr("*", "entry.shingle AS list", early)
@@ -281,13 +345,27 @@ def pairs_across(nodes: DataFrame, percent: int) -> DataFrame:
     mixed = entries.groupBy("list").agg(F.expr("min(root) != max(root) AND bool_or(early) AS mixed")).where("mixed")
     left = entries.join(mixed, "list", "left_semi").groupBy("node").agg(F.sort_array(F.collect_list("entry")).alias("rarest"))
     members = nodes.drop("rarest").join(left, "node").selectExpr("*", "posexplode(rarest) AS (i, entry)").selectExpr(
-        "entry.shingle AS list", "node", "n", "root", "sketch", "slice(rarest.shingle, 1, i) AS earlier", early
+        "entry.shingle AS list", "node", "n", "root", "sketch", f"slice(rarest.shingle, greatest(i + 1 - {_LOOK_BACK}, 1), least(i, {_LOOK_BACK})) AS earlier", early
     )
     other = members.selectExpr("list", *[f"{c} AS {c}2" for c in members.columns if c != "list"])
-    differ = " + ".join(f"bit_count(sketch[{i}] ^ sketch2[{i}])" for i in range(SKETCH_WORDS))
-    near = f"""100 * least(n, n2) >= {percent} * greatest(n, n2) AND (early OR n > n2) AND (early2 OR n < n2)
-        AND {100 + percent} * ({differ}) <= {100 - percent} * (n + n2) AND NOT arrays_overlap(earlier, earlier2)"""
-    return members.join(other, "list").where(f"root < root2 AND {near}").selectExpr("node AS a", "node2 AS b")
+    near = f"""{near_sketches(percent)} AND (early OR n > n2) AND (early2 OR n < n2)
+        AND NOT arrays_overlap(earlier, earlier2)"""
+    found = members.join(other, "list").where(f"root < root2 AND {near}")
+    return found.selectExpr("node AS a", "node2 AS b", "root", "root2", f"{_DIFFER} AS differ").distinct()
+
+
+def nearest_pairs(pairs: DataFrame) -> DataFrame:
+    """``a, b``: for each component of ``pairs(a, b, root, root2, differ)`` the pair with the nearest sketches."""
+    ends = pairs.selectExpr("inline(array(struct(root AS root, differ, a, b), struct(root2 AS root, differ, a, b)))")
+    return ends.groupBy("root").agg(F.expr("min(struct(differ, a, b)) AS pair")).select("pair.a", "pair.b").distinct()
+
+
+def pairs_left(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows of ``pairs(a, b, root, root2, differ)`` that still lie in different components, by their present roots."""
+    for end, root in (("a", "root"), ("b", "root2")):
+        pairs = pairs.drop(root).join(roots.selectExpr(f"node AS {end}", f"root AS {root}"), end, "left")
+        pairs = pairs.withColumn(root, F.coalesce(root, end))
+    return pairs.where("root != root2")
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -193,6 +193,15 @@ def test_copies_around_the_threshold_are_told_apart(documents, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain_components(texts, 4, percent)
 
 
+def test_long_texts_are_told_apart_by_their_sketches(spark):
+    texts = [prose(3000, 1), prose(3000, 1) + " more", prose(3000, 2)]
+    sets = [similarity.shingle_set(text, 4) for text in texts]
+    rows = [(i, len(s), similarity.parity_sketch(s, similarity.WIDE_WORDS).tolist()) for i, s in enumerate(sets)]
+    sketches = spark.createDataFrame([*rows, (3, 9, None)], "node long, n long, wide array<long>")
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2), (0, 3)], "a long, b long")
+    assert sorted(tuple(r) for r in similarity.possible(pairs, sketches, 85).collect()) == [(0, 1), (0, 3)]
+
+
 def test_python_workers_get_texts_in_small_batches(documents):
     def sizes(batches):
         for batch in batches:
