@@ -199,7 +199,8 @@ def remove_benchmark_text(
             rows = [_without_hits(automaton.value, text, max_coverage) for text in batch]
             yield pd.DataFrame(rows, columns=["keep", "text"])
 
-    cut = F.pandas_udf(clean, "keep boolean, text string")
+    # Else the filter on the result would have Spark scan each text twice, in Python workers of its own.
+    cut = F.pandas_udf(clean, "keep boolean, text string").asNondeterministic()
     marked = docs.select(F.struct("*").alias("doc"), cut("text").alias("cut")).where("cut.keep")
     return marked.select(*[F.col("cut.text") if n == "text" else F.col("doc").getField(n).alias(n) for n in docs.columns])
 

@@ -93,7 +93,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["text", "lines", "removed"])
 
     joined = docs.join(deleted, "key", "left")
-    cutter = F.pandas_udf(cut, "text string, lines long, removed long")
+    # Else a filter on the result would have Spark cut each text twice, in Python workers of its own.
+    cutter = F.pandas_udf(cut, "text string, lines long, removed long").asNondeterministic()
     result = joined.select("doc", cutter(F.struct("text", "runs")).alias("cut"))
     names = [f.name for f in docs.schema["doc"].dataType]
     columns = [F.col("cut.text") if n == "text" else F.col("doc").getField(n).alias(n) for n in names]

@@ -202,6 +202,14 @@ def test_long_texts_are_told_apart_by_their_sketches(spark):
     assert sorted(tuple(r) for r in similarity.possible(pairs, sketches, 85).collect()) == [(0, 1), (0, 3)]
 
 
+def test_texts_go_through_python_once_when_results_are_filtered(spark, documents):
+    docs = documents([prose(30, 1), prose(30, 2)])
+    cut = lines.without_repeated_lines(docs).where("n_removed < n_lines")
+    clean = contamination.remove_benchmark_text(docs, spark.createDataFrame([("a", prose(12, 3))], "item_id string, text string"))
+    for frame in (cut, clean):
+        assert frame._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_python_workers_get_texts_in_small_batches(documents):
     def sizes(batches):
         for batch in batches:
