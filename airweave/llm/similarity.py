@@ -62,6 +62,9 @@ _DIFFER = " + ".join(f"bit_count(sketch[{i}] ^ sketch2[{i}])" for i in range(SKE
 # The lists draw their hubs in so many ways: more bring a set more hubs to choose from.
 HUB_DRAWS = 8
 
+# The bitmap by which rows are picked has so many rows of 64 bits at most; a power of two.
+KEY_BUCKETS = 1 << 20
+
 # A shingle that two sets share is looked for among so many before it.
 _LOOK_BACK = 4
 
@@ -155,10 +158,9 @@ def size_band(percent: int) -> str:
     return f"CAST(floor(ln(n) / {width!r}D) % 64 AS INT)"
 
 
-# Members of a list and the bands of their sizes; whether a set of ``band`` may have a similar one among them.
-_MEMBERS = ["count(*) AS often", "bit_or(shiftleft(1L, band)) AS bands"]
-_HAS_NEAR_SIZE = """often > bit_count(bands)
-    OR (bands & (shiftleft(1L, (band + 1) % 64) | shiftleft(1L, (band + 63) % 64))) != 0"""
+# Whether a set of ``band``, a single bit, may have a similar one among the ``often`` members of a list with ``bands``.
+_HAS_NEAR_SIZE = """often > bit_count(bands) OR (bands & (shiftleft(band, 1) | shiftrightunsigned(band, 63)
+    | shiftrightunsigned(band, 1) | shiftleft(band, 63))) != 0"""
 
 
 def shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
@@ -169,10 +171,14 @@ def shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
     ``rarest`` holds each one's place in the set and the shingle, in order;
     ``scan_cost`` is the length of these shingles' lists.
     """
-    nodes = written(sets.where("n > 1").dropDuplicates(["node"]).select("node", "n", "rarest"), "similar-nodes")
-    entries = nodes.selectExpr("node", "n", f"{size_band(percent)} AS band", "posexplode(rarest) AS (place, shingle)")
-    shared = entries.groupBy("shingle").agg(*map(F.expr, _MEMBERS)).where("often > 1")
-    return entries.join(shared, "shingle").where(_HAS_NEAR_SIZE).groupBy("node", "n").agg(
+    nodes = sets.where("n > 1").dropDuplicates(["node"])
+    band = f"shiftleft(1L, {size_band(percent)}) AS band"
+    entries = nodes.selectExpr("node", "n", band, "posexplode(rarest) AS (place, shingle)")
+    # Windows shuffle the entries once; counts by shingle, joined to them, would be as many rows again.
+    counted = entries.selectExpr(
+        "*", "count(*) OVER (PARTITION BY shingle) AS often", "bit_or(band) OVER (PARTITION BY shingle) AS bands"
+    )
+    return counted.where(f"often > 1 AND ({_HAS_NEAR_SIZE})").groupBy("node", "n").agg(
         F.sort_array(F.collect_list(F.struct("place", "shingle"))).alias("rarest"), F.sum("often").alias("scan_cost")
     )
 
@@ -200,17 +206,31 @@ def list_entries(nodes: DataFrame, light: int, percent: int) -> DataFrame:
 
 def shared_lists(nodes: DataFrame, light: int, percent: int) -> DataFrame:
     """``list, node, n``: members of the lists of two or more sets; of lists with equal members one stays."""
-    entries = list_entries(nodes, light, percent)
-    members = entries.groupBy("list").agg(
-        F.min("node").alias("low"), F.max("node").alias("high"), F.bit_xor(F.xxhash64("node")).alias("mix")
-    )
-    chosen = members.where("low != high").groupBy("low", "high", "mix").agg(F.min("list").alias("list"))
-    return entries.join(chosen.select("list"), "list", "left_semi")
+    whole = "OVER (PARTITION BY list)"
+    # Nodes are hashes, so their parity tells lists with different members apart. Both uses need the same
+    # columns of the entries and the same filter, which the join asks for, so Spark shuffles them once.
+    entries = list_entries(nodes, light, percent).where("list IS NOT NULL").selectExpr(
+        "*", f"min(node) {whole} AS low", f"max(node) {whole} AS high", f"bit_xor(node) {whole} AS mix", f"min(n) {whole} AS least"
+    ).where("low != high")
+    chosen = entries.groupBy("low", "high", "mix", "least").agg(F.min("list").alias("list"))
+    return entries.join(chosen.select("list"), "list", "left_semi").select("list", "node", "n")
+
+
+def likely(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key``, a hash, is in ``wanted``, and a few others.
+
+    All tasks get a bitmap of the wanted keys, of bounded size. It stops nearly all
+    other rows where they are read, so a join with ``wanted`` shuffles few.
+    """
+    bucket, bit = f"{key} & {KEY_BUCKETS - 1}", f"shiftleft(1L, CAST(shiftrightunsigned({key}, 58) AS INT))"
+    bits = wanted.selectExpr(f"{bucket} AS _bucket", f"{bit} AS _bit").groupBy("_bucket").agg(F.bit_or("_bit").alias("_bits"))
+    return rows.join(F.broadcast(bits), F.expr(f"{bucket} = _bucket AND _bits & {bit} != 0"), "left_semi")
 
 
 def possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The rows of ``pairs(a, b)`` but for those whose sets the wide ones of ``sketches(node, n, wide)`` tell apart."""
-    large = sketches.where("wide IS NOT NULL")
+    ends = pairs.selectExpr("explode(array(a, b)) AS node")
+    large = likely(sketches.where("wide IS NOT NULL"), ends, "node")
     for end in ("a", "b"):
         pairs = pairs.join(large.selectExpr(f"node AS {end}", f"n AS n_{end}", f"wide AS wide_{end}"), end, "left")
     differ = "aggregate(zip_with(wide_a, wide_b, (x, y) -> bit_count(x ^ y)), 0, (sum, x) -> sum + x)"
@@ -218,8 +238,16 @@ def possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return pairs.where(f"wide_a IS NULL OR wide_b IS NULL OR {near}").select("a", "b")
 
 
-def similar(pairs: DataFrame, texts: DataFrame, sketches: DataFrame, words: int, percent: int) -> DataFrame:
-    """The rows of ``pairs(a, b)`` whose sets are similar, by their texts in ``texts(node, text)``."""
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``node, text`` of every row of ``wanted(node, key)``, from ``docs(key, text)``."""
+    return likely(docs, wanted, "key").join(wanted, "key").dropDuplicates(["key"]).select("node", "text")
+
+
+def similar(pairs: DataFrame, docs: DataFrame, chosen: DataFrame, words: int, percent: int) -> DataFrame:
+    """The rows of ``pairs(a, b)`` whose sets are similar, by the texts in ``docs(key, text)``.
+
+    ``chosen(node, key, n, wide)`` names a text for each set.
+    """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # A text is in many pairs of one task.
@@ -234,28 +262,32 @@ def similar(pairs: DataFrame, texts: DataFrame, sketches: DataFrame, words: int,
             yield batch.loc[keep, ["a", "b"]]
 
     # Few pairs may be left, so only their texts are sent.
-    pairs = written(possible(pairs, sketches, percent), "similar-pairs")
+    pairs = written(possible(written(pairs, "similar-near"), chosen, percent), "similar-pairs")
     used = pairs.selectExpr("a AS node").unionByName(pairs.selectExpr("b AS node")).distinct()
-    texts = texts.join(used, "node", "left_semi")
+    wanted = written(chosen.select("node", "key").join(used, "node", "left_semi"), "similar-wanted")
+    texts = written(texts_of(docs, wanted), "similar-texts")
     with_b = pairs.join(texts.selectExpr("node AS b", "text AS text_b"), "b")
     with_both = with_b.join(texts.selectExpr("node AS a", "text AS text_a"), "a")
     compared = with_both.select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long")
     return written(compared, "similar-links", TEXTS_AT_ONCE)
 
 
-def list_components(lists: DataFrame, turn: int) -> DataFrame:
-    """``list, pairs, hub``: every list of ``lists(list, node, n, root)`` with several components.
+def with_hubs(lists: DataFrame, turn: int) -> DataFrame:
+    """The rows of ``lists(list, node, n, root)`` whose list has several components, with ``others`` and ``hub``.
 
-    ``pairs`` counts its pairs across components, ``hub`` is a member of the largest
-    one, drawn anew each ``turn``, in one of ``HUB_DRAWS`` ways.
+    ``others`` counts the members of other components, ``hub`` is a member of the
+    largest one, drawn anew each ``turn``, in one of ``HUB_DRAWS`` ways.
     """
-    drawn = F.min(F.struct(F.xxhash64("node", F.lit(turn), F.col("list") % HUB_DRAWS).alias("draw"), "node", "root", "n"))
-    parts = lists.groupBy("list", "root").agg(F.count("*").alias("size"), drawn.alias("hub"))
-    whole = parts.groupBy("list").agg(
-        F.expr("(sum(size) * sum(size) - sum(size * size)) DIV 2 AS pairs"),
-        F.expr("max_by(hub, struct(size, root)) AS hub"),
+    draw = f"xxhash64(node, {turn}, list % {HUB_DRAWS})"
+    # The widest window comes first, so that the others find their rows together already.
+    sized = lists.selectExpr("*", "count(*) OVER (PARTITION BY list) AS members").selectExpr(
+        "*", "count(*) OVER (PARTITION BY list, root) AS size"
+    )
+    hubs = sized.where("size < members").selectExpr(
+        "list", "node", "n", "root", "members - size AS others",
+        f"max(struct(size, root, {draw} AS draw, node, n)) OVER (PARTITION BY list) AS hub",
     )
-    return whole.where("pairs > 0")
+    return hubs.withColumn("hub", F.expr("struct(hub.node, hub.root, hub.n)"))
 
 
 def near_sketches(percent: int) -> str:
@@ -264,9 +296,9 @@ def near_sketches(percent: int) -> str:
         AND {100 + percent} * ({_DIFFER}) <= {100 - percent} * (n + n2)"""
 
 
-def nearest_hubs(lists: DataFrame, mixed: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: for each set ``b`` the hub ``a`` of another component in its lists that its sketch is nearest to."""
-    met = lists.join(mixed, "list").where(f"root != hub.root AND 100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)")
+def nearest_hubs(lists: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: for each set ``b`` the hub ``a`` of another component in its ``lists`` that its sketch is nearest to."""
+    met = lists.where(f"root != hub.root AND 100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)")
     met = met.selectExpr("node", "n", "hub.node AS node2", "hub.n AS n2").distinct().join(sketches, "node")
     met = met.join(sketches.selectExpr("node AS node2", "sketch AS sketch2"), "node2").where(near_sketches(percent))
     return met.groupBy("node").agg(F.expr(f"min(struct({_DIFFER} AS differ, node2)).node2 AS a")).selectExpr("a", "node AS b")
@@ -284,31 +316,31 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.min("key").alias("key"), *(F.first(name).alias(name) for name in ("n", "sketch", "wide"))
     )
     chosen = written(chosen, "similar-chosen")
-    texts = written(docs.join(chosen, "key").select("node", "text").dropDuplicates(["node"]), "similar-texts")
-    sketches = chosen.drop("key")
+    docs, sketches = docs.select("key", "text"), chosen.select("node", "sketch")
 
     lists = lists.withColumn("root", F.col("node"))
-    roots = docs.sparkSession.createDataFrame([], "node long, root long")
+    roots = lists.select("node", "root").where("false")
     most = 0
     for turn in count():
-        mixed = written(list_components(lists, turn), "similar-hubs")
-        if (mixed.agg(F.sum("pairs")).first()[0] or 0) <= lists.count():
+        mixed = written(with_hubs(lists, turn), "similar-hubs")
+        # Each pair across components is counted at both its ends.
+        if (mixed.agg(F.sum("others")).first()[0] or 0) <= 2 * lists.count():
             break
-        links = similar(nearest_hubs(lists, mixed, sketches.select("node", "sketch"), percent), texts, sketches, words, percent)
+        links = similar(nearest_hubs(mixed, sketches, percent), docs, chosen, words, percent)
         found = links.count()
         roots = joined_components(roots, links)
-        lists = written(lists.join(mixed.select("list"), "list", "left_semi").transform(placed(roots)), "similar-lists")
+        lists = written(mixed.transform(placed(roots)), "similar-lists")
         most = max(most, found)
         if 4 * found <= most:
             break
 
     mixed = lists.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     unsettled = lists.join(mixed, "list", "left_semi").select("node", "root").distinct()
-    unsettled = written(nodes.join(unsettled, "node").join(sketches.select("node", "sketch"), "node"), "similar-unsettled")
+    unsettled = written(nodes.join(unsettled, "node").join(sketches, "node"), "similar-unsettled")
     pairs = written(pairs_across(unsettled, percent), "similar-across")
     # Most pairs lie between the same few components, and the nearest sets join them.
     for choose in (nearest_pairs, lambda left: left):
-        roots = joined_components(roots, similar(choose(pairs).select("a", "b"), texts, sketches, words, percent))
+        roots = joined_components(roots, similar(choose(pairs).select("a", "b"), docs, chosen, words, percent))
         pairs = pairs_left(pairs, roots)
     named = sets.join(roots, "node", "left").selectExpr("doc_id", "key", "n", "coalesce(root, node) AS root")
     smallest = named.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("smallest"))

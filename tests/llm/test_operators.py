@@ -202,6 +202,38 @@ def test_long_texts_are_told_apart_by_their_sketches(spark):
     assert sorted(tuple(r) for r in similarity.possible(pairs, sketches, 85).collect()) == [(0, 1), (0, 3)]
 
 
+def test_only_wanted_texts_are_fetched(spark, documents):
+    docs = documents(["a", "b", "c", "b"]).selectExpr("xxhash64(text) AS key", "text")
+    wanted = spark.createDataFrame([(7, "b"), (8, "c")], "node long, t string").selectExpr("node", "xxhash64(t) AS key")
+    found = similarity.texts_of(docs, wanted)
+    assert sorted(tuple(r) for r in found.collect()) == [(7, "b"), (8, "c")]
+    # The bitmap picks the texts before any shuffle.
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_entries_of_lists_are_shuffled_once(spark):
+    rows = [(node, n, [(0, 5), (1, 6), (2, 7)]) for node, n in ((1, 9), (2, 9), (3, 90), (4, 90))]
+    nodes = spark.createDataFrame(rows, "node long, n long, rarest array<struct<place int, shingle long>>")
+    before = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        # The whole plan is only known beforehand if Spark does not adapt it.
+        for name, value in zip(before, ("false", "-1"), strict=True):
+            spark.conf.set(name, value)
+        found = similarity.shared_lists(nodes, 32, 85)
+        assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+        assert {r.node for r in found.collect()} == {1, 2, 3, 4}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_hubs_stand_in_the_largest_component_of_a_list(spark):
+    rows = [(1, 1, 9, 1), (1, 2, 9, 1), (1, 3, 9, 3), (2, 1, 9, 1), (2, 2, 9, 1)]
+    found = similarity.with_hubs(spark.createDataFrame(rows, "list long, node long, n long, root long"), 0)
+    assert "Join" not in found._jdf.queryExecution().sparkPlan().toString()
+    assert sorted((r.list, r.node, r.others, r.hub.root) for r in found.collect()) == [(1, 1, 1, 1), (1, 2, 1, 1), (1, 3, 2, 1)]
+
+
 def test_texts_go_through_python_once_when_results_are_filtered(spark, documents):
     docs = documents([prose(30, 1), prose(30, 2)])
     cut = lines.without_repeated_lines(docs).where("n_removed < n_lines")
